@@ -8,15 +8,15 @@ through ``DECIMAL(38,10)``, which recovers exact decimal ties at these
 magnitudes.
 """
 
-CUSTOMER_MEASURES_SQL = """
-WITH joined AS (
+CUSTOMER_MEASURES_TEMPLATE = """
+WITH {prelude}joined AS (
     SELECT c.customer_key,
            concat(coalesce(c.first_name, ''), ' ', coalesce(c.last_name, '')) AS customer_name,
            c.country, c.birthdate,
            s.order_number, s.order_date, s.quantity, s.sales_amount, p.cost
     FROM fact_sales s
-    JOIN dim_customers c ON s.customer_key = c.customer_key
-    JOIN dim_products p ON s.product_key = p.product_key
+    JOIN {customers} c ON s.customer_key = c.customer_key
+    JOIN {products} p ON s.product_key = p.product_key
 ),
 base AS (
     SELECT customer_key, customer_name, country, birthdate,
@@ -99,6 +99,9 @@ c360 AS (
 )
 """
 
+CUSTOMER_MEASURES_SQL = CUSTOMER_MEASURES_TEMPLATE.format(
+    prelude="", customers="dim_customers", products="dim_products")
+
 CUSTOMER_360_SQL = CUSTOMER_MEASURES_SQL + "SELECT * FROM c360"
 
 RFM_SCORES_SQL = CUSTOMER_MEASURES_SQL + """

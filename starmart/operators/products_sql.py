@@ -5,12 +5,12 @@ window sums for company and running profit. Threshold labels compare the
 exact ratio by cross-multiplying, as the reports define them.
 """
 
-PRODUCT_MEASURES_SQL = """
-WITH joined AS (
+PRODUCT_MEASURES_TEMPLATE = """
+WITH {prelude}joined AS (
     SELECT p.product_key, p.category, p.product_name, p.maintenance AS requires_maintenance,
            p.cost, s.order_number, s.quantity, s.sales_amount
     FROM fact_sales s
-    JOIN dim_products p ON s.product_key = p.product_key
+    JOIN {products} p ON s.product_key = p.product_key
 ),
 base AS (
     SELECT product_key, category, product_name, requires_maintenance,
@@ -76,6 +76,8 @@ p360 AS (
 )
 """
 
+PRODUCT_MEASURES_SQL = PRODUCT_MEASURES_TEMPLATE.format(prelude="", products="dim_products")
+
 PRODUCT_360_SQL = PRODUCT_MEASURES_SQL + """
 SELECT product_key, category, product_name, requires_maintenance, order_count, total_units_sold,
        total_revenue, total_cost, total_profit, average_selling_price, average_unit_cost,

@@ -11,8 +11,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starmart.config import DEFAULTS
 from starmart.operators import customers as cu
+from starmart.operators import dimensions as dm
 from starmart.operators import logistics as lo
 from starmart.operators import products as pr
+from starmart.operators import quality as qa
+from starmart.operators import reports as rp
 from starmart.operators import trends as tr
 from starmart.sources import read_star, read_table
 
@@ -89,3 +92,106 @@ def pareto_tiers(spark: SparkSession, folder: str) -> DataFrame:
     return pr.product_curve(s.sales, s.products).select(
         "product_key", "category", "product_name", "requires_maintenance", "total_profit",
         "running_total_profit", "company_grand_profit", "pareto_tier")
+
+
+def pareto_tier_summary(spark: SparkSession, folder: str) -> DataFrame:
+    return rp.pareto_tier_summary(product_360(spark, folder))
+
+
+def category_performance(spark: SparkSession, folder: str) -> DataFrame:
+    return rp.category_performance(product_360(spark, folder))
+
+
+def margin_roi_correlation(spark: SparkSession, folder: str) -> DataFrame:
+    s = read_star(spark, folder)
+    return rp.margin_roi_correlation(pr.product_metrics(s.sales, s.products))
+
+
+def top_products_by_profit(spark: SparkSession, folder: str, k: int = 20) -> DataFrame:
+    return rp.top_products_by_profit(product_360(spark, folder), k)
+
+
+def persona_summary(spark: SparkSession, folder: str, as_of=DEFAULTS.as_of) -> DataFrame:
+    return rp.persona_summary(customer_360(spark, folder, as_of))
+
+
+def persona_country_matrix(spark: SparkSession, folder: str, as_of=DEFAULTS.as_of) -> DataFrame:
+    return rp.persona_country_matrix(customer_360(spark, folder, as_of))
+
+
+def top_customers_by_country(spark: SparkSession, folder: str, as_of=DEFAULTS.as_of, k: int = 10) -> DataFrame:
+    return rp.top_customers_by_country(customer_360(spark, folder, as_of), k)
+
+
+def validate_star(spark: SparkSession, folder: str) -> DataFrame:
+    s = read_star(spark, folder)
+    return qa.validate_star(s.sales, s.products, s.customers)
+
+
+def star_null_profile(spark: SparkSession, folder: str) -> DataFrame:
+    s = read_star(spark, folder)
+    return qa.star_null_profile({"fact_sales": s.sales, "dim_products": s.products,
+                                 "dim_customers": s.customers})
+
+
+def fact_duplicate_report(spark: SparkSession, folder: str) -> DataFrame:
+    return qa.fact_duplicate_report(read_table(spark, folder, "fact_sales"))
+
+
+def orphan_fact_lines(spark: SparkSession, folder: str) -> DataFrame:
+    s = read_star(spark, folder)
+    return qa.orphan_fact_lines(s.sales, s.products, s.customers)
+
+
+def country_spelling_variants(spark: SparkSession, folder: str) -> DataFrame:
+    return qa.country_spelling_variants(read_table(spark, folder, "dim_customers"))
+
+
+def quantity_anomalies_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    return qa.quantity_anomalies_by_month(read_table(spark, folder, "fact_sales"))
+
+
+def late_arriving_lines(spark: SparkSession, folder: str) -> DataFrame:
+    return qa.late_arriving_lines(read_table(spark, folder, "fact_sales"))
+
+
+def invalid_customer_dates(spark: SparkSession, folder: str, as_of=DEFAULTS.as_of) -> DataFrame:
+    return qa.invalid_customer_dates(read_table(spark, folder, "dim_customers"), as_of)
+
+
+def unsold_products(spark: SparkSession, folder: str) -> DataFrame:
+    s = read_star(spark, folder)
+    return qa.unsold_products(s.sales, s.products)
+
+
+def product_first_sale_lag(spark: SparkSession, folder: str) -> DataFrame:
+    s = read_star(spark, folder)
+    return qa.product_first_sale_lag(s.sales, s.products)
+
+
+def conform_product_dimension(spark: SparkSession, folder: str) -> DataFrame:
+    return dm.conform_product_dimension(read_table(spark, folder, "dim_products"))
+
+
+def conform_customer_dimension(spark: SparkSession, folder: str) -> DataFrame:
+    return dm.conform_customer_dimension(read_table(spark, folder, "dim_customers"))
+
+
+def customer_360_conformed(spark: SparkSession, folder: str, as_of=DEFAULTS.as_of) -> DataFrame:
+    s = read_star(spark, folder)
+    return cu.customer_360(s.sales, dm.conform_customer_dimension(s.customers),
+                           dm.conform_product_dimension(s.products), as_of)
+
+
+def product_360_conformed(spark: SparkSession, folder: str) -> DataFrame:
+    s = read_star(spark, folder)
+    return pr.product_360(s.sales, dm.conform_product_dimension(s.products))
+
+
+def customer_dimension_upsert(spark: SparkSession, folder: str) -> DataFrame:
+    return dm.customer_dimension_upsert(read_table(spark, folder, "dim_customers"),
+                                        read_table(spark, folder, "customer_updates"))
+
+
+def customer_dimension_history(spark: SparkSession, folder: str) -> DataFrame:
+    return dm.customer_dimension_history(read_table(spark, folder, "customer_updates"))

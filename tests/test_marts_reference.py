@@ -11,7 +11,9 @@ import os
 import pytest
 
 from compare import assert_same_rows
-from starmart.operators import customers_sql, logistics_sql, products_sql, trends_sql
+from starmart.operators import (
+    customers_sql, dimensions_sql, logistics_sql, products_sql, quality_sql, reports_sql, trends_sql,
+)
 from starmart.plans import jobs
 
 CASES = {
@@ -28,6 +30,34 @@ CASES = {
     "order_fulfillment": (jobs.order_fulfillment, logistics_sql.ORDER_FULFILLMENT_SQL),
     "logistics_by_country": (jobs.logistics_by_country, logistics_sql.LOGISTICS_BY_COUNTRY_SQL),
     "sla_breach_countries": (jobs.sla_breach_countries, logistics_sql.SLA_BREACH_COUNTRIES_SQL),
+    "pareto_tier_summary": (jobs.pareto_tier_summary, products_sql.PARETO_TIER_SUMMARY_SQL),
+    "category_performance": (jobs.category_performance, products_sql.CATEGORY_PERFORMANCE_SQL),
+    "margin_roi_correlation": (jobs.margin_roi_correlation, products_sql.MARGIN_ROI_CORRELATION_SQL),
+    "top_products_by_profit": (jobs.top_products_by_profit, reports_sql.TOP_PRODUCTS_BY_PROFIT_SQL),
+    "persona_summary": (jobs.persona_summary, reports_sql.PERSONA_SUMMARY_SQL),
+    "persona_country_matrix": (jobs.persona_country_matrix, reports_sql.PERSONA_COUNTRY_MATRIX_SQL),
+    "top_customers_by_country": (jobs.top_customers_by_country, reports_sql.TOP_CUSTOMERS_BY_COUNTRY_SQL),
+    "validate_star": (jobs.validate_star, quality_sql.VALIDATE_STAR_SQL),
+    "star_null_profile": (jobs.star_null_profile, quality_sql.STAR_NULL_PROFILE_SQL),
+    "fact_duplicate_report": (jobs.fact_duplicate_report, quality_sql.FACT_DUPLICATE_REPORT_SQL),
+    "orphan_fact_lines": (jobs.orphan_fact_lines, quality_sql.ORPHAN_FACT_LINES_SQL),
+    "country_spelling_variants": (jobs.country_spelling_variants, quality_sql.COUNTRY_SPELLING_VARIANTS_SQL),
+    "quantity_anomalies_by_month": (jobs.quantity_anomalies_by_month,
+                                    quality_sql.QUANTITY_ANOMALIES_BY_MONTH_SQL),
+    "late_arriving_lines": (jobs.late_arriving_lines, quality_sql.LATE_ARRIVING_LINES_SQL),
+    "invalid_customer_dates": (jobs.invalid_customer_dates, quality_sql.INVALID_CUSTOMER_DATES_SQL),
+    "unsold_products": (jobs.unsold_products, quality_sql.UNSOLD_PRODUCTS_SQL),
+    "product_first_sale_lag": (jobs.product_first_sale_lag, quality_sql.PRODUCT_FIRST_SALE_LAG_SQL),
+    "conform_product_dimension": (jobs.conform_product_dimension,
+                                  dimensions_sql.CONFORM_PRODUCT_DIMENSION_SQL),
+    "conform_customer_dimension": (jobs.conform_customer_dimension,
+                                   dimensions_sql.CONFORM_CUSTOMER_DIMENSION_SQL),
+    "customer_360_conformed": (jobs.customer_360_conformed, dimensions_sql.CUSTOMER_360_CONFORMED_SQL),
+    "product_360_conformed": (jobs.product_360_conformed, dimensions_sql.PRODUCT_360_CONFORMED_SQL),
+    "customer_dimension_upsert": (jobs.customer_dimension_upsert,
+                                  dimensions_sql.CUSTOMER_DIMENSION_UPSERT_SQL),
+    "customer_dimension_history": (jobs.customer_dimension_history,
+                                   dimensions_sql.CUSTOMER_DIMENSION_HISTORY_SQL),
 }
 
 
@@ -44,3 +74,4 @@ def test_query_matches_reference(spark, data_root, name):
     job, sql = CASES[name]
     for folder in _folders(data_root):
         assert_same_rows(job(spark, folder), folder, sql)
+
