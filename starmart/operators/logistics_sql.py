@@ -44,3 +44,63 @@ SELECT country, late_shipment_rate, total_late_orders, total_orders,
 FROM countries
 WHERE late_shipment_rate IS NOT NULL AND late_shipment_rate > 0
 """
+
+LATE_RATE_BY_COUNTRY_MONTH_SQL = """
+WITH lines AS (
+    SELECT s.order_number, c.country, s.order_date, s.shipping_date - s.order_date AS days
+    FROM fact_sales s JOIN dim_customers c ON s.customer_key = c.customer_key
+    WHERE c.country IS NOT NULL
+),
+orders AS (
+    SELECT order_number, country, max(days) AS days_to_ship,
+           max(CASE WHEN days > 7 THEN 1 ELSE 0 END) AS is_late_order,
+           CAST(date_trunc('month', min(order_date)) AS DATE) AS month_start
+    FROM lines GROUP BY order_number, country
+)
+SELECT country, month_start, CAST(count(*) AS BIGINT) AS orders,
+       CAST(sum(is_late_order) AS BIGINT) AS late_orders,
+       CAST(round(CAST(sum(is_late_order) / count(*) AS DECIMAL(38,10)), 6) AS DOUBLE) AS late_rate,
+       CAST(round(CAST(sum(days_to_ship) / NULLIF(count(days_to_ship), 0) AS DECIMAL(38,10)), 6) AS DOUBLE)
+           AS avg_days_to_ship
+FROM orders WHERE month_start IS NOT NULL
+GROUP BY country, month_start
+"""
+
+SLA_THRESHOLD_SWEEP_SQL = """
+WITH lines AS (
+    SELECT s.order_number, c.country, s.shipping_date - s.order_date AS days
+    FROM fact_sales s JOIN dim_customers c ON s.customer_key = c.customer_key
+    WHERE c.country IS NOT NULL
+),
+targets AS (SELECT unnest([3, 5, 7, 10, 14]) AS sla_days),
+orders AS (
+    SELECT l.order_number, l.country, t.sla_days, max(CASE WHEN l.days > t.sla_days THEN 1 ELSE 0 END) AS late
+    FROM lines l CROSS JOIN targets t
+    GROUP BY l.order_number, l.country, t.sla_days
+)
+SELECT country, CAST(sla_days AS INTEGER) AS sla_days, CAST(count(*) AS BIGINT) AS total_orders,
+       CAST(sum(late) AS BIGINT) AS total_late_orders,
+       CAST(round(CAST(sum(late) / count(*) AS DECIMAL(38,10)), 6) AS DOUBLE) AS late_shipment_rate
+FROM orders GROUP BY country, sla_days
+"""
+
+DUE_DATE_MISSES_SQL = """
+SELECT c.country,
+       CAST(count(*) AS BIGINT) AS shipped_lines,
+       CAST(count(*) FILTER (WHERE s.shipping_date > s.due_date) AS BIGINT) AS missed_lines,
+       CAST(round(CAST((count(*) FILTER (WHERE s.shipping_date > s.due_date)) / count(*) AS DECIMAL(38,10)), 6)
+            AS DOUBLE) AS miss_rate,
+       CAST(max(s.shipping_date - s.due_date) FILTER (WHERE s.shipping_date > s.due_date) AS INTEGER)
+           AS max_days_past_due
+FROM fact_sales s JOIN dim_customers c ON s.customer_key = c.customer_key
+WHERE s.shipping_date IS NOT NULL AND s.due_date IS NOT NULL
+GROUP BY c.country
+"""
+
+UNSHIPPED_BACKLOG_SQL = """
+SELECT order_number, CAST(count(*) AS BIGINT) AS open_lines, CAST(sum(quantity) AS BIGINT) AS open_units,
+       min(order_date) AS oldest_order_date, CAST(DATE '2025-01-01' - min(order_date) AS INTEGER) AS age_days
+FROM fact_sales
+WHERE shipping_date IS NULL AND order_date <= DATE '2025-01-01'
+GROUP BY order_number
+"""

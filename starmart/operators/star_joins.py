@@ -23,10 +23,10 @@ from pyspark.sql import functions as F
 from starmart.operators.physical import join_small
 
 
-def product_cost_lookup(products: DataFrame) -> DataFrame:
-    """One row per product key: copies, copies with a cost, and the sum of those costs."""
+def product_cost_lookup(products: DataFrame, attributes: tuple[str, ...] = ()) -> DataFrame:
+    """One row per product key (and ``attributes``): copies, copies with a cost, and their cost sum."""
     return (products.where(F.col("product_key").isNotNull())
-            .groupBy("product_key")
+            .groupBy("product_key", *attributes)
             .agg(F.count(F.lit(1)).alias("_product_rows"),
                  F.count("cost").alias("_cost_rows"),
                  F.sum("cost").alias("_cost_sum")))
@@ -39,15 +39,19 @@ def line_profit(amount: str = "sales_amount", quantity: str = "quantity"):
                    a * F.col("_cost_rows") - q * F.col("_cost_sum")))
 
 
-def lines_with_products(sales: DataFrame, products: DataFrame) -> DataFrame:
+def lines_with_products(sales: DataFrame, products: DataFrame,
+                        attributes: tuple[str, ...] = ()) -> DataFrame:
     """Order lines that join at least one product row, with copy-scaled units, revenue and profit.
 
-    Adds ``units_x``, ``revenue_x`` and ``profit_x``: the line's quantity, amount
-    and profit summed over all of its joined product rows.
+    Adds ``lines_x``, ``units_x``, ``revenue_x`` and ``profit_x``: the number of
+    joined product rows and the line's quantity, amount and profit summed over
+    them. With ``attributes`` (such as ``category``) a line yields one row per
+    distinct attribute value among its product rows.
     """
-    lookup = product_cost_lookup(products)
+    lookup = product_cost_lookup(products, attributes)
     joined = join_small(sales, lookup, "product_key")
     return (joined
+            .withColumn("lines_x", F.col("_product_rows"))
             .withColumn("units_x", F.col("quantity").cast("long") * F.col("_product_rows"))
             .withColumn("revenue_x", F.col("sales_amount") * F.col("_product_rows"))
             .withColumn("profit_x", line_profit())
@@ -67,8 +71,11 @@ def customer_groups(customers: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("_customer_rows")))
 
 
-def customer_countries(customers: DataFrame) -> DataFrame:
-    """One row per (customer_key, non-null country) with its number of records."""
-    return (customers.where(F.col("customer_key").isNotNull() & F.col("country").isNotNull())
+def customer_countries(customers: DataFrame, keep_null_country: bool = False) -> DataFrame:
+    """One row per (customer_key, country) with its number of records; null countries optional."""
+    keep = F.col("customer_key").isNotNull()
+    if not keep_null_country:
+        keep = keep & F.col("country").isNotNull()
+    return (customers.where(keep)
             .groupBy("customer_key", "country")
             .agg(F.count(F.lit(1)).alias("_customer_rows")))

@@ -1,9 +1,10 @@
 """Monthly profit trends: month over month and year over year.
 
-The fact table is reduced to one row per month before any window runs, so the
-lag windows see at most a few hundred rows whatever the data volume; a
-single-partition window over that is the cheapest plan. The dense form builds
-its calendar from the one-row range of months, never from the data.
+The fact table is reduced to one row per month (or day, or category and year)
+before any window runs, so the windows see calendar-sized inputs -- a few
+hundred months or a few thousand days -- whatever the data volume; a
+single-partition window over that is the cheapest plan. Gap-free calendars are
+built from the one-row range of dates, never from the data.
 """
 
 from __future__ import annotations
@@ -69,3 +70,73 @@ def fill_calendar(calendar: DataFrame, months: DataFrame) -> DataFrame:
     joined = calendar.join(broadcast_if_small(marked), "month_start", "left")
     profit = F.when(F.col("_has_row").isNull(), F.lit(0).cast(MONEY_TOTAL)).otherwise(F.col("monthly_profit"))
     return joined.select("month_start", profit.alias("monthly_profit"))
+
+
+def category_monthly_profit(sales: DataFrame, products: DataFrame) -> DataFrame:
+    """Units, revenue and profit per (order month, product category) over dated lines."""
+    lines = lines_with_products(sales.where(F.col("order_date").isNotNull()), products, ("category",))
+    return (lines.groupBy(month_start("order_date").alias("month_start"), "category")
+            .agg(F.sum("units_x").cast("long").alias("units"),
+                 F.sum("revenue_x").cast(MONEY_TOTAL).alias("revenue"),
+                 F.sum("profit_x").cast(MONEY_TOTAL).alias("profit")))
+
+
+def category_yoy_growth(sales: DataFrame, products: DataFrame) -> DataFrame:
+    """Yearly profit per category with growth against the same category's previous calendar year.
+
+    The previous year is matched by value (year minus one), not by row, so a
+    missing year gives a null comparison. Both sides hold categories times years.
+    """
+    lines = lines_with_products(sales.where(F.col("order_date").isNotNull()), products, ("category",))
+    yearly = (lines.groupBy("category", F.year("order_date").alias("sales_year"))
+              .agg(F.sum("profit_x").cast(MONEY_TOTAL).alias("profit")))
+    before = yearly.select(F.col("category").alias("_category"),
+                           (F.col("sales_year") + 1).alias("_year"),
+                           F.col("profit").alias("previous_year_profit"))
+    joined = yearly.join(broadcast_if_small(before),
+                         yearly["category"].eqNullSafe(before["_category"])
+                         & (yearly["sales_year"] == before["_year"]), "left")
+    return joined.select(
+        "category", F.col("sales_year").cast("int"), "profit", "previous_year_profit",
+        ratio(F.col("profit") - F.col("previous_year_profit"), "previous_year_profit", 2, 100)
+        .alias("yoy_growth_pct"))
+
+
+def rolling_12_month_profit(sales: DataFrame, products: DataFrame) -> DataFrame:
+    """Trailing twelve-month profit and its monthly average over the gap-free calendar."""
+    months = monthly_profit(sales, products)
+    dense = fill_calendar(month_calendar(months), months)
+    trailing = Window.orderBy("month_start").rowsBetween(-11, Window.currentRow)
+    index = F.row_number().over(Window.orderBy("month_start"))
+    return (dense
+            .withColumn("months_in_window", F.least(index, F.lit(12)).cast("int"))
+            .withColumn("rolling_profit", F.sum("monthly_profit").over(trailing).cast(MONEY_TOTAL))
+            .withColumn("rolling_avg_profit", ratio("rolling_profit", "months_in_window", 2))
+            .select("month_start", "months_in_window", "rolling_profit", "rolling_avg_profit"))
+
+
+def day_calendar(days: DataFrame, column: str) -> DataFrame:
+    """Every date from the earliest to the latest value of ``column``."""
+    bounds = days.agg(F.min(column).alias("lo"), F.max(column).alias("hi"))
+    return bounds.select(F.explode(F.sequence("lo", "hi")).alias(column))
+
+
+def daily_revenue_moving_average(sales: DataFrame) -> DataFrame:
+    """Daily lines and revenue over a gap-free calendar with a trailing seven-day average.
+
+    Lines are reduced to one row per day before the calendar join, so the
+    window spans calendar days, never order lines.
+    """
+    daily = (sales.where(F.col("order_date").isNotNull())
+             .groupBy("order_date")
+             .agg(F.count(F.lit(1)).alias("lines"), F.sum("sales_amount").alias("revenue")))
+    dense = (day_calendar(daily, "order_date").join(broadcast_if_small(daily), "order_date", "left")
+             .select("order_date",
+                     F.coalesce("lines", F.lit(0)).cast("long").alias("lines"),
+                     F.coalesce("revenue", F.lit(0)).cast(MONEY_TOTAL).alias("revenue")))
+    trailing = Window.orderBy("order_date").rowsBetween(-6, Window.currentRow)
+    index = F.row_number().over(Window.orderBy("order_date"))
+    return (dense
+            .withColumn("days_in_window", F.least(index, F.lit(7)).cast("int"))
+            .withColumn("revenue_ma7", ratio(F.sum("revenue").over(trailing), "days_in_window", 2))
+            .select("order_date", "lines", "revenue", "days_in_window", "revenue_ma7"))

@@ -10,9 +10,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from starmart.config import DEFAULTS
+from starmart.operators import behaviour as bh
 from starmart.operators import customers as cu
 from starmart.operators import dimensions as dm
 from starmart.operators import logistics as lo
+from starmart.operators import mix as mx
 from starmart.operators import products as pr
 from starmart.operators import quality as qa
 from starmart.operators import reports as rp
@@ -195,3 +197,67 @@ def customer_dimension_upsert(spark: SparkSession, folder: str) -> DataFrame:
 
 def customer_dimension_history(spark: SparkSession, folder: str) -> DataFrame:
     return dm.customer_dimension_history(read_table(spark, folder, "customer_updates"))
+
+
+def category_monthly_profit(spark: SparkSession, folder: str) -> DataFrame:
+    s = read_star(spark, folder)
+    return tr.category_monthly_profit(s.sales, s.products)
+
+
+def category_yoy_growth(spark: SparkSession, folder: str) -> DataFrame:
+    s = read_star(spark, folder)
+    return tr.category_yoy_growth(s.sales, s.products)
+
+
+def rolling_12_month_profit(spark: SparkSession, folder: str) -> DataFrame:
+    s = read_star(spark, folder)
+    return tr.rolling_12_month_profit(s.sales, s.products)
+
+
+def daily_revenue_moving_average(spark: SparkSession, folder: str) -> DataFrame:
+    return tr.daily_revenue_moving_average(read_table(spark, folder, "fact_sales"))
+
+
+def late_rate_by_country_month(spark: SparkSession, folder: str, sla_days: int = DEFAULTS.sla_days) -> DataFrame:
+    s = read_star(spark, folder)
+    return lo.late_rate_by_country_month(s.sales, s.customers, sla_days)
+
+
+def sla_threshold_sweep(spark: SparkSession, folder: str, targets=(3, 5, 7, 10, 14)) -> DataFrame:
+    s = read_star(spark, folder)
+    return lo.sla_threshold_sweep(s.sales, s.customers, tuple(targets))
+
+
+def due_date_misses(spark: SparkSession, folder: str) -> DataFrame:
+    s = read_star(spark, folder)
+    return lo.due_date_misses(s.sales, s.customers)
+
+
+def unshipped_backlog(spark: SparkSession, folder: str, as_of=DEFAULTS.as_of) -> DataFrame:
+    return lo.unshipped_backlog(read_table(spark, folder, "fact_sales"), as_of)
+
+
+def customer_cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
+    return bh.customer_cohort_retention(read_table(spark, folder, "fact_sales"))
+
+
+def repeat_purchase_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    return bh.repeat_purchase_gaps(read_table(spark, folder, "fact_sales"))
+
+
+def new_vs_returning_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    return bh.new_vs_returning_revenue(read_table(spark, folder, "fact_sales"))
+
+
+def age_group_category_mix(spark: SparkSession, folder: str, as_of=DEFAULTS.as_of) -> DataFrame:
+    s = read_star(spark, folder)
+    return mx.age_group_category_mix(s.sales, s.customers, s.products, as_of)
+
+
+def maintenance_revenue_share(spark: SparkSession, folder: str) -> DataFrame:
+    s = read_star(spark, folder)
+    return mx.maintenance_revenue_share(s.sales, s.customers, s.products)
+
+
+def price_realization(spark: SparkSession, folder: str) -> DataFrame:
+    return mx.price_realization(read_table(spark, folder, "fact_sales"))

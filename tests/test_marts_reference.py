@@ -12,7 +12,8 @@ import pytest
 
 from compare import assert_same_rows
 from starmart.operators import (
-    customers_sql, dimensions_sql, logistics_sql, products_sql, quality_sql, reports_sql, trends_sql,
+    behaviour_sql, customers_sql, dimensions_sql, logistics_sql, mix_sql, products_sql, quality_sql,
+    reports_sql, trends_sql,
 )
 from starmart.plans import jobs
 
@@ -58,6 +59,22 @@ CASES = {
                                   dimensions_sql.CUSTOMER_DIMENSION_UPSERT_SQL),
     "customer_dimension_history": (jobs.customer_dimension_history,
                                    dimensions_sql.CUSTOMER_DIMENSION_HISTORY_SQL),
+    "category_monthly_profit": (jobs.category_monthly_profit, trends_sql.CATEGORY_MONTHLY_PROFIT_SQL),
+    "category_yoy_growth": (jobs.category_yoy_growth, trends_sql.CATEGORY_YOY_GROWTH_SQL),
+    "rolling_12_month_profit": (jobs.rolling_12_month_profit, trends_sql.ROLLING_12_MONTH_PROFIT_SQL),
+    "daily_revenue_moving_average": (jobs.daily_revenue_moving_average,
+                                     trends_sql.DAILY_REVENUE_MOVING_AVERAGE_SQL),
+    "late_rate_by_country_month": (jobs.late_rate_by_country_month,
+                                   logistics_sql.LATE_RATE_BY_COUNTRY_MONTH_SQL),
+    "sla_threshold_sweep": (jobs.sla_threshold_sweep, logistics_sql.SLA_THRESHOLD_SWEEP_SQL),
+    "due_date_misses": (jobs.due_date_misses, logistics_sql.DUE_DATE_MISSES_SQL),
+    "unshipped_backlog": (jobs.unshipped_backlog, logistics_sql.UNSHIPPED_BACKLOG_SQL),
+    "customer_cohort_retention": (jobs.customer_cohort_retention, behaviour_sql.CUSTOMER_COHORT_RETENTION_SQL),
+    "repeat_purchase_gaps": (jobs.repeat_purchase_gaps, behaviour_sql.REPEAT_PURCHASE_GAPS_SQL),
+    "new_vs_returning_revenue": (jobs.new_vs_returning_revenue, behaviour_sql.NEW_VS_RETURNING_REVENUE_SQL),
+    "age_group_category_mix": (jobs.age_group_category_mix, mix_sql.AGE_GROUP_CATEGORY_MIX_SQL),
+    "maintenance_revenue_share": (jobs.maintenance_revenue_share, mix_sql.MAINTENANCE_REVENUE_SHARE_SQL),
+    "price_realization": (jobs.price_realization, mix_sql.PRICE_REALIZATION_SQL),
 }
 
 
