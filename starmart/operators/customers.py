@@ -102,6 +102,7 @@ def rfm_scores(metrics: DataFrame, buckets: int = 5, **ranking) -> DataFrame:
     orders ascending, profit ascending with nulls first; ties break on the
     group key. ``ranking`` passes range-split settings through.
     """
+    ranking.setdefault("n", metrics.count())
     scored = add_ntile(metrics, [SortKey("recency_months", descending=True, nulls_first=False)]
                        + TIE_BREAK, "r_score", buckets, **ranking)
     scored = add_ntile(scored, [SortKey("total_orders")] + TIE_BREAK, "f_score", buckets, **ranking)

@@ -24,6 +24,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
 from starmart.config import DEFAULTS
 
@@ -79,7 +80,11 @@ def _assign_ranges(df: DataFrame, keys: list[SortKey], range_keys: int, n: int,
         return df.withColumn("_range", F.lit(0)), 1
     norm: list[Column] = []
     for k in keys[:range_keys]:
+        if not isinstance(df.schema[k.column].dataType, NumericType):
+            break
         norm.extend(k.normalized())
+    if not norm:
+        return df.withColumn("_range", F.lit(0)), 1
     names = [f"_k{i}" for i in range(len(norm))]
     per_range_sample = 64
     fraction = min(1.0, ranges * per_range_sample / n)
@@ -117,8 +122,9 @@ def global_position(df: DataFrame, keys: list[SortKey], out: str, n: int | None
                     max_ranges: int | None = None, seed: int = 17) -> tuple[DataFrame, int]:
     """Add ``out``, the 1-based position of each row in the total order ``keys``.
 
-    ``keys`` must be a total order (the last keys break every tie); the first
-    ``range_keys`` of them must be numeric. Returns the frame and the row count.
+    ``keys`` must be a total order (the last keys break every tie). Range
+    boundaries use the leading numeric keys among the first ``range_keys``.
+    Returns the frame and the row count.
     """
     rows_per_range = rows_per_range or DEFAULTS.rows_per_range
     max_ranges = max_ranges or DEFAULTS.max_ranges
