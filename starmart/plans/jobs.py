@@ -19,7 +19,7 @@ from starmart.operators import products as pr
 from starmart.operators import quality as qa
 from starmart.operators import reports as rp
 from starmart.operators import trends as tr
-from starmart.sources import read_star, read_table
+from starmart.sources import landed_csv, read_star, read_table
 
 
 def customer_360(spark: SparkSession, folder: str, as_of=DEFAULTS.as_of, **ranking) -> DataFrame:
@@ -261,3 +261,11 @@ def maintenance_revenue_share(spark: SparkSession, folder: str) -> DataFrame:
 
 def price_realization(spark: SparkSession, folder: str) -> DataFrame:
     return mx.price_realization(read_table(spark, folder, "fact_sales"))
+
+
+def ingest_landed_sales_csv(spark: SparkSession, folder: str) -> DataFrame:
+    return landed_csv.ingest_landed_sales_csv(read_table(spark, folder, "landed_sales_csv"))
+
+
+def csv_file_load_report(spark: SparkSession, folder: str) -> DataFrame:
+    return landed_csv.csv_file_load_report(read_table(spark, folder, "landed_sales_csv"))
