@@ -19,6 +19,7 @@ from starmart.operators import products as pr
 from starmart.operators import quality as qa
 from starmart.operators import reports as rp
 from starmart.operators import trends as tr
+from starmart.plans import publish
 from starmart.sources import landed_csv, read_star, read_table
 
 
@@ -269,3 +270,16 @@ def ingest_landed_sales_csv(spark: SparkSession, folder: str) -> DataFrame:
 
 def csv_file_load_report(spark: SparkSession, folder: str) -> DataFrame:
     return landed_csv.csv_file_load_report(read_table(spark, folder, "landed_sales_csv"))
+
+
+def publish_bi_marts(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    return publish.publish_bi_marts(spark, folder, root)
+
+
+def write_fact_by_order_month(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    return publish.write_fact_by_order_month(spark, folder, root)
+
+
+def backfill_order_month(spark: SparkSession, folder: str, month="2024-06-01",
+                         root: str | None = None) -> DataFrame:
+    return publish.backfill_order_month_job(spark, folder, month, root=root)
