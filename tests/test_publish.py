@@ -9,7 +9,8 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from starmart.plans import jobs, publish
+from compare import assert_same_rows
+from starmart.plans import jobs, publish, publish_sql
 from starmart.sources import SchemaMismatch, read_table
 
 
@@ -64,3 +65,9 @@ def test_backfill_replaces_only_its_month(spark, sf001, scratch):
     after = {r[0]: r[1] for r in publish.read_curated(spark, path).groupBy("order_month").count().collect()}
     changed = {k for k in set(before) | set(after) if before.get(k) != after.get(k)}
     assert {str(k) for k in changed} <= {month}
+
+
+@pytest.mark.parametrize("name", ["publish_bi_marts", "write_fact_by_order_month", "backfill_order_month"])
+def test_write_jobs_match_reference(spark, sf001, scratch, name):
+    sql = getattr(publish_sql, name.upper() + "_SQL")
+    assert_same_rows(getattr(jobs, name)(spark, sf001, root=scratch), sf001, sql)
