@@ -142,3 +142,29 @@ def customer_360(sales: DataFrame, customers: DataFrame, products: DataFrame,
     """One row per buying customer group with value, recency, RFM persona and country share."""
     scored = scored_customers(sales, customers, products, as_of, **ranking)
     return country_profit_share(scored).select(*CUSTOMER_360_COLUMNS)
+
+
+def persona_transitions(sales: DataFrame, customers: DataFrame, products: DataFrame,
+                        before: _dt.date | str = _dt.date(2024, 1, 1),
+                        after: _dt.date | str = _dt.date(2025, 1, 1), **ranking) -> DataFrame:
+    """Customers per (persona at ``before``, persona at ``after``) between two snapshots.
+
+    Each snapshot is the customer mart over lines ordered before its date, scored
+    as of that date. Groups are matched null-safely on the group key; a group
+    that only the later snapshot has gets a null earlier persona.
+    """
+    def snapshot(day, label):
+        dated = sales.where(F.col("order_date") < as_date(day))
+        scored = scored_customers(dated, customers, products, day, **ranking)
+        return scored.select(*GROUP_KEY, F.col("customer_persona").alias(label))
+
+    earlier = snapshot(before, "persona_before")
+    later = snapshot(after, "persona_after")
+    e = earlier.select(*[F.col(c).alias(f"_e_{c}") for c in GROUP_KEY], "persona_before")
+    match = [later[c].eqNullSafe(e[f"_e_{c}"]) for c in GROUP_KEY]
+    cond = match[0]
+    for m in match[1:]:
+        cond = cond & m
+    joined = later.join(e, cond, "left")
+    return (joined.groupBy("persona_before", "persona_after")
+            .agg(F.count(F.lit(1)).alias("customers")))

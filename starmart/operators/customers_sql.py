@@ -140,3 +140,24 @@ SELECT CAST(customer_key AS BIGINT) AS customer_key, birthdate, CAST(age AS INTE
             ELSE '70 and above' END AS age_group
 FROM ages
 """
+
+
+def _snapshot_sql(day: str) -> str:
+    """The customer measures over lines ordered before ``day``, scored as of ``day``."""
+    return (CUSTOMER_MEASURES_SQL
+            .replace("DATE '2025-01-01'", f"DATE '{day}'")
+            .replace("FROM fact_sales s", f"FROM (SELECT * FROM fact_sales WHERE order_date < DATE '{day}') s")
+            + "SELECT customer_key, customer_name, country, birthdate, customer_persona FROM c360")
+
+
+PERSONA_TRANSITIONS_SQL = f"""
+SELECT a.customer_persona AS persona_before, b.customer_persona AS persona_after,
+       CAST(count(*) AS BIGINT) AS customers
+FROM ({_snapshot_sql('2025-01-01')}) b
+LEFT JOIN ({_snapshot_sql('2024-01-01')}) a
+  ON a.customer_key IS NOT DISTINCT FROM b.customer_key
+ AND a.customer_name IS NOT DISTINCT FROM b.customer_name
+ AND a.country IS NOT DISTINCT FROM b.country
+ AND a.birthdate IS NOT DISTINCT FROM b.birthdate
+GROUP BY 1, 2
+"""

@@ -10,9 +10,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from starmart.config import DEFAULTS
+from starmart.operators import baskets as bk
 from starmart.operators import behaviour as bh
 from starmart.operators import customers as cu
 from starmart.operators import dimensions as dm
+from starmart.operators import estimates as es
 from starmart.operators import logistics as lo
 from starmart.operators import mix as mx
 from starmart.operators import products as pr
@@ -283,3 +285,42 @@ def write_fact_by_order_month(spark: SparkSession, folder: str, root: str | None
 def backfill_order_month(spark: SparkSession, folder: str, month="2024-06-01",
                          root: str | None = None) -> DataFrame:
     return publish.backfill_order_month_job(spark, folder, month, root=root)
+
+
+def approx_distinct_buyers_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    return es.approx_distinct_buyers_by_month(read_table(spark, folder, "fact_sales"))
+
+
+def approx_days_to_ship_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    s = read_star(spark, folder)
+    return es.approx_days_to_ship_quantiles(s.sales, s.customers)
+
+
+def approx_top_products_by_units(spark: SparkSession, folder: str) -> DataFrame:
+    return es.approx_top_products_by_units(read_table(spark, folder, "fact_sales"))
+
+
+def sampled_category_profit(spark: SparkSession, folder: str, seed: int | None = None) -> DataFrame:
+    s = read_star(spark, folder)
+    return es.sampled_category_profit(s.sales, s.products, seed=seed)
+
+
+def frequent_product_pairs(spark: SparkSession, folder: str, min_support: float = 0.0005) -> DataFrame:
+    return bk.frequent_product_pairs(read_table(spark, folder, "fact_sales"), min_support)
+
+
+def frequent_itemsets(spark: SparkSession, folder: str, min_support: float = 0.001) -> DataFrame:
+    return bk.frequent_itemsets(read_table(spark, folder, "fact_sales"), min_support)
+
+
+def association_rules(spark: SparkSession, folder: str, min_support: float = 0.001) -> DataFrame:
+    return bk.association_rules(read_table(spark, folder, "fact_sales"), min_support)
+
+
+def copurchase_product_components(spark: SparkSession, folder: str, min_pair_orders: int = 3) -> DataFrame:
+    return bk.copurchase_product_components(read_table(spark, folder, "fact_sales"), min_pair_orders)
+
+
+def persona_transitions(spark: SparkSession, folder: str, before="2024-01-01", after="2025-01-01") -> DataFrame:
+    s = read_star(spark, folder)
+    return cu.persona_transitions(s.sales, s.customers, s.products, before, after)

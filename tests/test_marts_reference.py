@@ -12,7 +12,7 @@ import pytest
 
 from compare import assert_same_rows
 from starmart.operators import (
-    behaviour_sql, customers_sql, dimensions_sql, logistics_sql, mix_sql, products_sql, quality_sql,
+    baskets_sql, behaviour_sql, customers_sql, dimensions_sql, logistics_sql, mix_sql, products_sql, quality_sql,
     reports_sql, trends_sql,
 )
 from starmart.plans import jobs
@@ -75,6 +75,10 @@ CASES = {
     "age_group_category_mix": (jobs.age_group_category_mix, mix_sql.AGE_GROUP_CATEGORY_MIX_SQL),
     "maintenance_revenue_share": (jobs.maintenance_revenue_share, mix_sql.MAINTENANCE_REVENUE_SHARE_SQL),
     "price_realization": (jobs.price_realization, mix_sql.PRICE_REALIZATION_SQL),
+    "frequent_product_pairs": (jobs.frequent_product_pairs, baskets_sql.FREQUENT_PRODUCT_PAIRS_SQL),
+    "frequent_itemsets": (jobs.frequent_itemsets, baskets_sql.FREQUENT_ITEMSETS_SQL),
+    "association_rules": (jobs.association_rules, baskets_sql.ASSOCIATION_RULES_SQL),
+    "persona_transitions": (jobs.persona_transitions, customers_sql.PERSONA_TRANSITIONS_SQL),
 }
 
 
