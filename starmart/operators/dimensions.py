@@ -117,11 +117,28 @@ def customer_dimension_upsert(customers: DataFrame, updates: DataFrame) -> DataF
 
 
 def customer_dimension_history(updates: DataFrame) -> DataFrame:
-    """One row per distinct change with its validity interval and current and deleted flags."""
-    events = change_events(updates)
-    order = Window.partitionBy("customer_key").orderBy("changed_at", "change_id")
+    """One row per distinct change with its validity interval and current and deleted flags.
+
+    The next change of a customer is found in two bounded steps instead of one
+    window over all of a customer's changes: a ``lead`` inside each (customer,
+    day), then, for the last change of a day, the first change of the
+    customer's next day with changes, from a window over one row per (customer,
+    day). No window partition is larger than one customer's changes in one day.
+    """
+    events = change_events(updates).withColumn("_day", F.to_date("changed_at"))
+    order = F.struct("changed_at", "change_id")
+    within = Window.partitionBy("customer_key", "_day").orderBy("changed_at", "change_id")
+    days = (events.groupBy("customer_key", "_day")
+            .agg(F.min_by("changed_at", order).alias("_first_at"))
+            .withColumn("_next_day_first_at",
+                        F.lead("_first_at").over(Window.partitionBy("customer_key").orderBy("_day")))
+            .select("customer_key", "_day", "_next_day_first_at"))
     return (events
-            .withColumn("valid_to", F.lead("changed_at").over(order))
+            .withColumn("_next_in_day", F.lead("changed_at").over(within))
+            .withColumn("_last_in_day", F.lead("change_id").over(within).isNull())
+            .join(days, ["customer_key", "_day"])
+            .withColumn("valid_to", F.when(F.col("_last_in_day"), F.col("_next_day_first_at"))
+                        .otherwise(F.col("_next_in_day")))
             .withColumn("is_deleted", F.col("op") == "delete")
             .withColumn("is_current", F.col("valid_to").isNull() & (F.col("op") != "delete"))
             .withColumnRenamed("changed_at", "valid_from")
