@@ -17,6 +17,7 @@ from starmart.operators import dimensions as dm
 from starmart.operators import estimates as es
 from starmart.operators import logistics as lo
 from starmart.operators import mix as mx
+from starmart.operators import models as ml
 from starmart.operators import products as pr
 from starmart.operators import quality as qa
 from starmart.operators import reports as rp
@@ -324,3 +325,27 @@ def copurchase_product_components(spark: SparkSession, folder: str, min_pair_ord
 def persona_transitions(spark: SparkSession, folder: str, before="2024-01-01", after="2025-01-01") -> DataFrame:
     s = read_star(spark, folder)
     return cu.persona_transitions(s.sales, s.customers, s.products, before, after)
+
+
+def rfm_kmeans_segments(spark: SparkSession, folder: str, k: int = 5) -> DataFrame:
+    s = read_star(spark, folder)
+    return ml.rfm_kmeans_segments(s.sales, s.customers, s.products, k=k)
+
+
+def customer_churn_model(spark: SparkSession, folder: str) -> DataFrame:
+    s = read_star(spark, folder)
+    return ml.customer_churn_model(s.sales, s.customers, s.products)
+
+
+def customer_lifetime_value_model(spark: SparkSession, folder: str) -> DataFrame:
+    s = read_star(spark, folder)
+    return ml.customer_lifetime_value_model(s.sales, s.customers, s.products)
+
+
+def monthly_units_forecast(spark: SparkSession, folder: str, horizon: int = 6) -> DataFrame:
+    s = read_star(spark, folder)
+    return ml.monthly_units_forecast(s.sales, s.products, horizon)
+
+
+def product_recommendations(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
+    return ml.product_recommendations(read_table(spark, folder, "fact_sales"), k)
