@@ -26,10 +26,17 @@ def table_path(folder: str, name: str) -> str:
     return os.path.join(folder, f"{name}.parquet")
 
 
+# Stored types that read losslessly as the declared type: 32-bit integers as 64-bit keys, and
+# timestamps without a zone that a session reports as TIMESTAMP instead of TIMESTAMP_NTZ.
+COMPATIBLE = {("int", "bigint"), ("timestamp", "timestamp_ntz")}
+
+
 def check_schema(found: StructType, declared: StructType, what: str) -> None:
     got = [(f.name, f.dataType.simpleString()) for f in found.fields]
     want = [(f.name, f.dataType.simpleString()) for f in declared.fields]
-    if got != want:
+    same = len(got) == len(want) and all(
+        g[0] == w[0] and (g[1] == w[1] or (g[1], w[1]) in COMPATIBLE) for g, w in zip(got, want))
+    if not same:
         raise SchemaMismatch(f"{what}: stored schema {got} differs from declared {want}")
 
 

@@ -71,3 +71,15 @@ def test_backfill_replaces_only_its_month(spark, sf001, scratch):
 def test_write_jobs_match_reference(spark, sf001, scratch, name):
     sql = getattr(publish_sql, name.upper() + "_SQL")
     assert_same_rows(getattr(jobs, name)(spark, sf001, root=scratch), sf001, sql)
+
+
+def test_schema_check_accepts_lossless_reads_only():
+    from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType, TimestampType
+
+    from starmart.sources.star import check_schema
+    declared = StructType([StructField("k", LongType()), StructField("t", TimestampType())])
+    check_schema(StructType([StructField("k", IntegerType()), StructField("t", TimestampType())]), declared, "x")
+    with pytest.raises(SchemaMismatch):
+        check_schema(StructType([StructField("k", StringType()), StructField("t", TimestampType())]), declared, "x")
+    with pytest.raises(SchemaMismatch):
+        check_schema(StructType([StructField("t", TimestampType()), StructField("k", LongType())]), declared, "x")
