@@ -75,7 +75,7 @@ def customer_metrics(sales: DataFrame, customers: DataFrame, products: DataFrame
     totals = customer_key_totals(sales, products)
     groups = customer_groups(customers)
     copies = F.col("_customer_rows")
-    joined = join_small(totals, groups, "customer_key")
+    joined = join_small(totals, groups, "customer_key", source=customers)
     revenue = (F.col("revenue") * copies).cast(MONEY_TOTAL)
     lifespan = month_boundaries("first_order", "last_order")
     return (joined.select(

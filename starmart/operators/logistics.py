@@ -42,7 +42,7 @@ def _order_rollup(sales: DataFrame, customers: DataFrame, *extra) -> DataFrame:
 
     ``extra`` are functions of the line's days-to-ship column returning further aggregates.
     """
-    lines = join_small(sales, customer_countries(customers), "customer_key")
+    lines = join_small(sales, customer_countries(customers), "customer_key", source=customers)
     days = days_between("order_date", "shipping_date")
     return (lines.groupBy("order_number", "country")
             .agg(F.max(days).cast("int").alias("days_to_ship"),
@@ -124,7 +124,7 @@ def sla_threshold_sweep(sales: DataFrame, customers: DataFrame,
 def due_date_misses(sales: DataFrame, customers: DataFrame) -> DataFrame:
     """Per customer country (null its own group): lines shipped after their due date and the miss rate."""
     lines = join_small(sales.where(F.col("shipping_date").isNotNull() & F.col("due_date").isNotNull()),
-                       customer_countries(customers, keep_null_country=True), "customer_key")
+                       customer_countries(customers, keep_null_country=True), "customer_key", source=customers)
     past_due = F.datediff("shipping_date", "due_date")
     copies = F.col("_customer_rows")
     rolled = (lines.groupBy("country")

@@ -37,15 +37,21 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.persist(StorageLevel.MEMORY_AND_DISK)
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int | None = None) -> DataFrame:
-    """Hint a broadcast of ``df`` only when a count proves it has at most ``max_rows`` rows."""
+def broadcast_if_small(df: DataFrame, max_rows: int | None = None, source: DataFrame | None = None) -> DataFrame:
+    """Hint a broadcast of ``df`` only when a count proves it has at most ``max_rows`` rows.
+
+    ``source`` is a table that ``df`` was derived from without adding rows
+    (a filter or aggregation of it); counting the source is a scan with no
+    shuffle, and its row count bounds ``df``'s.
+    """
     bound = DEFAULTS.max_broadcast_rows if max_rows is None else max_rows
-    if df.limit(bound + 1).count() <= bound:
+    counted = df if source is None else source
+    if counted.limit(bound + 1).count() <= bound:
         return F.broadcast(df)
     return df
 
 
 def join_small(large: DataFrame, small: DataFrame, on, how: str = "inner",
-               max_rows: int | None = None) -> DataFrame:
+               max_rows: int | None = None, source: DataFrame | None = None) -> DataFrame:
     """Join a fact-sized table to a dimension-sized one, broadcasting the latter when proven small."""
-    return large.join(broadcast_if_small(small, max_rows), on, how)
+    return large.join(broadcast_if_small(small, max_rows, source), on, how)

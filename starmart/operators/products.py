@@ -54,7 +54,7 @@ def product_key_totals(sales: DataFrame) -> DataFrame:
 
 def product_metrics(sales: DataFrame, products: DataFrame) -> DataFrame:
     """Orders, units, revenue, cost of goods and profit per sold product group."""
-    joined = join_small(product_key_totals(sales), product_groups(products), "product_key")
+    joined = join_small(product_key_totals(sales), product_groups(products), "product_key", source=products)
     copies = F.col("_product_rows")
     return joined.select(
         "product_key", "category", "product_name", "requires_maintenance",

@@ -49,7 +49,7 @@ def lines_with_products(sales: DataFrame, products: DataFrame,
     distinct attribute value among its product rows.
     """
     lookup = product_cost_lookup(products, attributes)
-    joined = join_small(sales, lookup, "product_key")
+    joined = join_small(sales, lookup, "product_key", source=products)
     return (joined
             .withColumn("lines_x", F.col("_product_rows"))
             .withColumn("units_x", F.col("quantity").cast("long") * F.col("_product_rows"))
