@@ -8,7 +8,7 @@ coerced.
 from __future__ import annotations
 
 from pyspark.sql.types import (
-    BooleanType, DateType, DecimalType, IntegerType, LongType, StringType, StructField,
+    DateType, DecimalType, IntegerType, LongType, StringType, StructField,
     StructType, TimestampNTZType,
 )
 
@@ -94,7 +94,7 @@ TABLES = {
 CUSTOMER_ATTRIBUTES = ("first_name", "last_name", "country", "marital_status", "gender", "birthdate")
 
 __all__ = [
-    "BooleanType", "CSV_STANDARD_COLUMNS", "CUSTOMER_ATTRIBUTES", "CUSTOMER_UPDATES",
+    "CSV_STANDARD_COLUMNS", "CUSTOMER_ATTRIBUTES", "CUSTOMER_UPDATES",
     "DIM_CUSTOMERS", "DIM_PRODUCTS", "FACT_BUSINESS_COLUMNS", "FACT_SALES", "LANDED_SALES_CSV",
     "MONEY", "TABLES",
 ]

@@ -64,3 +64,27 @@ def read_star(spark: SparkSession, folder: str) -> Star:
         products=read_table(spark, folder, "dim_products"),
         customers=read_table(spark, folder, "dim_customers"),
     )
+
+
+def read_csv_table(spark: SparkSession, path: str, name: str, declared: StructType | None = None) -> DataFrame:
+    """Read a CSV export of table ``name`` (files with a header line) with its declared schema.
+
+    The header must name the declared columns in the declared order
+    (``enforceSchema`` off makes Spark check it); a quoted value may follow
+    spaces. Values that do not parse fail the read instead of becoming null.
+    """
+    declared = declared or TABLES[name]
+    return (spark.read.schema(declared)
+            .option("header", True)
+            .option("enforceSchema", False)
+            .option("ignoreLeadingWhiteSpace", True)
+            .option("mode", "FAILFAST")
+            .option("dateFormat", "yyyy-MM-dd")
+            .csv(path))
+
+
+def register_views(star: Star, prefix: str = "") -> None:
+    """Expose the star tables as session views (``fact_sales``, ``dim_products``, ``dim_customers``)."""
+    star.sales.createOrReplaceTempView(f"{prefix}fact_sales")
+    star.products.createOrReplaceTempView(f"{prefix}dim_products")
+    star.customers.createOrReplaceTempView(f"{prefix}dim_customers")
