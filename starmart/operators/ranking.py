@@ -4,10 +4,10 @@
 partition key, which sends every row to one task. Here the order is split into
 contiguous ranges whose boundaries are fixed as literals:
 
-1. sample the leading sort keys and pick boundaries on the driver (a bounded
-   sample, so the driver holds a few thousand rows whatever the table size);
+1. sample the leading sort keys and pick boundaries on the Spark driver (a bounded
+   sample, so the Spark driver holds a few thousand rows whatever the table size);
 2. give every row its range with a binary search over the literal boundaries;
-3. count (or sum) each range and prefix-sum that small table on the driver;
+3. count (or sum) each range and prefix-sum that small table on the Spark driver;
 4. number (or running-sum) rows inside each range and add the range's offset.
 
 The leading keys end with a near-unique key, so heavily tied metrics still
