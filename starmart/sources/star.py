@@ -46,6 +46,8 @@ def read_table(spark: SparkSession, folder: str, name: str, declared: StructType
     path = table_path(folder, name)
     stored = spark.read.parquet(path)
     check_schema(stored.schema, declared, path)
+    if stored.schema.simpleString() == declared.simpleString():
+        return stored
     return spark.read.schema(declared).parquet(path)
 
 
