@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from starmart.config import DEFAULTS
 from starmart.functions import as_date, days_between, month_start, ratio
-from starmart.operators.physical import join_small
+from starmart.operators.physical import broadcast_if_small, join_small
 from starmart.operators.star_joins import customer_countries
 
 ORDER_COLUMNS = ("order_number", "country", "days_to_ship", "is_late_order", "total_units_in_order")
@@ -145,3 +145,28 @@ def unshipped_backlog(sales: DataFrame, as_of=DEFAULTS.as_of) -> DataFrame:
                  F.sum("quantity").cast("long").alias("open_units"),
                  F.min("order_date").alias("oldest_order_date"))
             .withColumn("age_days", F.datediff(day, F.col("oldest_order_date"))))
+
+
+def normalized_countries(customers: DataFrame) -> DataFrame:
+    """Customer records with ``country`` replaced by one spelling per trimmed, lower-cased form.
+
+    The spelling kept is the form's most frequent raw value among customer
+    records, ties going to the smallest value. The mapping is built from the
+    distinct raw values, a table the size of the country list.
+    """
+    form = F.lower(F.regexp_replace(F.col("country"), r"^\s+|\s+$", ""))
+    spellings = (customers.where(F.col("country").isNotNull())
+                 .groupBy("country").agg(F.count(F.lit(1)).alias("_n"))
+                 .withColumn("_form", form))
+    choice = F.min_by(F.col("country"), F.struct(-F.col("_n"), F.col("country")))
+    mapping = (spellings.groupBy("_form").agg(choice.alias("_display"))
+               .join(spellings.select("country", "_form"), "_form")
+               .select(F.col("country").alias("_raw"), "_display"))
+    joined = customers.join(broadcast_if_small(mapping), customers["country"] == F.col("_raw"), "left")
+    return joined.withColumn("country", F.col("_display")).drop("_raw", "_display")
+
+
+def logistics_by_normalized_country(sales: DataFrame, customers: DataFrame,
+                                    sla_days: int = DEFAULTS.sla_days) -> DataFrame:
+    """Logistics by country after merging spellings that differ only in case or surrounding spaces."""
+    return logistics_by_country(sales, normalized_countries(customers), sla_days)

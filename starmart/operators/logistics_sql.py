@@ -104,3 +104,37 @@ FROM fact_sales
 WHERE shipping_date IS NULL AND order_date <= DATE '2025-01-01'
 GROUP BY order_number
 """
+
+LOGISTICS_BY_NORMALIZED_COUNTRY_SQL = r"""
+WITH spellings AS (
+    SELECT country, lower(regexp_replace(country, '^\s+|\s+$', '', 'g')) AS form, count(*) AS n
+    FROM dim_customers WHERE country IS NOT NULL GROUP BY country
+),
+chosen AS (
+    SELECT form, country AS display
+    FROM (SELECT *, row_number() OVER (PARTITION BY form ORDER BY n DESC, country) AS rn FROM spellings)
+    WHERE rn = 1
+),
+mapped AS (
+    SELECT d.customer_key, c.display AS country
+    FROM dim_customers d JOIN spellings s ON d.country = s.country JOIN chosen c ON s.form = c.form
+),
+lines AS (
+    SELECT f.order_number, m.country, f.shipping_date - f.order_date AS days, f.quantity
+    FROM fact_sales f JOIN mapped m ON f.customer_key = m.customer_key
+),
+orders AS (
+    SELECT order_number, country, max(days) AS days_to_ship,
+           max(CASE WHEN days > 7 THEN 1 ELSE 0 END) AS is_late_order, sum(quantity) AS total_units_in_order
+    FROM lines GROUP BY order_number, country
+)
+SELECT country,
+       CAST(round(CAST(sum(days_to_ship) / NULLIF(count(days_to_ship), 0) AS DECIMAL(38,10)), 6) AS DOUBLE)
+           AS avg_days_to_ship,
+       CAST(sum(is_late_order) AS BIGINT) AS total_late_orders,
+       CAST(round(CAST(sum(is_late_order) / count(*) AS DECIMAL(38,10)), 6) AS DOUBLE) AS late_shipment_rate,
+       CAST(count(*) AS BIGINT) AS total_orders,
+       CAST(sum(total_units_in_order) AS BIGINT) AS total_units_sold,
+       CAST(round(CAST(sum(total_units_in_order) / count(*) AS DECIMAL(38,10)), 6) AS DOUBLE) AS avg_units_per_order
+FROM orders GROUP BY country
+"""

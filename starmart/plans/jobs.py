@@ -349,3 +349,8 @@ def monthly_units_forecast(spark: SparkSession, folder: str, horizon: int = 6) -
 
 def product_recommendations(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
     return ml.product_recommendations(read_table(spark, folder, "fact_sales"), k)
+
+
+def logistics_by_normalized_country(spark: SparkSession, folder: str, sla_days: int = DEFAULTS.sla_days) -> DataFrame:
+    s = read_star(spark, folder)
+    return lo.logistics_by_normalized_country(s.sales, s.customers, sla_days)

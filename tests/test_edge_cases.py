@@ -21,6 +21,7 @@ D = dt.date
 T = dt.datetime(2024, 12, 31)
 
 MARTS = {
+    "logistics_by_normalized_country": logistics_sql.LOGISTICS_BY_NORMALIZED_COUNTRY_SQL,
     "customer_360": customers_sql.CUSTOMER_360_SQL,
     "product_360": products_sql.PRODUCT_360_SQL,
     "monthly_trends": trends_sql.MONTHLY_TRENDS_SQL,
@@ -84,6 +85,12 @@ CASES = {
         [line("O1", 1, 1, D(2024, 1, 5), 10, 2, D(2024, 1, 9)), line("O2", 1, 1, D(2024, 3, 5), 10, 1)],
         [product(1, 3), product(1, 4, name="P new"), product(1, 3)],
         [customer(1), customer(1, country="US"), customer(1)]),
+    "country_spelling_variants": (
+        [line("O1", 1, 1, D(2024, 1, 5), 10, 1, D(2024, 1, 15)), line("O2", 1, 2, D(2024, 1, 6), 10, 2, D(2024, 1, 8)),
+         line("O3", 1, 3, D(2024, 1, 7), 10, 3, D(2024, 1, 9)), line("O4", 1, 4, D(2024, 1, 8), 10, 1, D(2024, 1, 9))],
+        [product(1, 1)],
+        [customer(1, country="France"), customer(2, country=" France"), customer(3, country="france "),
+         customer(4, country="France"), customer(5, country="UK")]),
     "null_country_and_birthdate": (
         [line("O1", 1, 1, D(2024, 1, 5), 10, 1, D(2024, 1, 15)), line("O2", 1, 2, None, 10)],
         [product(1, 1)], [customer(1, country=None, born=None), customer(2, last=None, born=D(2000, 2, 29))]),

@@ -31,6 +31,8 @@ CASES = {
     "order_fulfillment": (jobs.order_fulfillment, logistics_sql.ORDER_FULFILLMENT_SQL),
     "logistics_by_country": (jobs.logistics_by_country, logistics_sql.LOGISTICS_BY_COUNTRY_SQL),
     "sla_breach_countries": (jobs.sla_breach_countries, logistics_sql.SLA_BREACH_COUNTRIES_SQL),
+    "logistics_by_normalized_country": (jobs.logistics_by_normalized_country,
+                                        logistics_sql.LOGISTICS_BY_NORMALIZED_COUNTRY_SQL),
     "pareto_tier_summary": (jobs.pareto_tier_summary, products_sql.PARETO_TIER_SUMMARY_SQL),
     "category_performance": (jobs.category_performance, products_sql.CATEGORY_PERFORMANCE_SQL),
     "margin_roi_correlation": (jobs.margin_roi_correlation, products_sql.MARGIN_ROI_CORRELATION_SQL),
