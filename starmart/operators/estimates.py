@@ -55,7 +55,7 @@ def approx_top_products_by_units(sales: DataFrame, cut_pct: float = 0.95) -> Dat
     """
     positive = sales.where(F.col("quantity") > 0)
     per_product = positive.groupBy("product_key").agg(F.sum("quantity").cast("long").alias("units"))
-    total = positive.agg(F.sum("quantity").cast("long").alias("_all"))
+    total = positive.agg(F.sum("quantity").cast("long").alias("_all"))  # one row
     return (per_product.crossJoin(F.broadcast(total))
             .where(F.col("units") * 100 >= F.col("_all") * F.lit(cut_pct))
             .select("product_key", F.col("units").cast("double").alias("units_estimate"),

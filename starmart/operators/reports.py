@@ -20,6 +20,7 @@ MONEY_TOTAL = DecimalType(38, 2)
 
 
 def _with_grand_total(df: DataFrame, column: str, out: str) -> DataFrame:
+    """Add the sum of ``column`` over all rows; the broadcast side is a one-row aggregate."""
     total = df.agg(F.sum(column).alias(out))
     return df.crossJoin(F.broadcast(total))
 
