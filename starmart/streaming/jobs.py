@@ -24,7 +24,7 @@ from pyspark.sql.utils import AnalysisException
 
 from starmart.config import DEFAULTS
 from starmart.functions import days_between, ratio, week_start
-from starmart.operators.physical import join_small
+from starmart.operators.physical import join_small, materialize
 from starmart.operators.star_joins import customer_countries
 from starmart.plans.publish import CURATED_FACT, collapse_copies, with_order_month
 from starmart.sources.schemas import CUSTOMER_ATTRIBUTES, FACT_BUSINESS_COLUMNS, FACT_SALES
@@ -211,17 +211,47 @@ def streaming_product_hourly_units(stream: DataFrame, root: str, checkpoint: str
 
     A stateful windowed aggregation with a watermark on the load time: state
     for an hour is dropped once the watermark passes it, so state stays
-    bounded by the open hours. Every micro-batch writes the rows it changed;
-    the final table keeps each (product, hour)'s latest row. A hot product is
-    one key per hour, aggregated map-side before the state store.
+    bounded by the open hours. Each micro-batch merges its updated rows into
+    the windows still open after the previous batch. Later rows older than the
+    watermark (the latest load time seen, less ``allowed_lateness``) are
+    dropped, so a window ending at or before this batch's latest hour less the
+    allowed lateness can no longer change: it is written to
+    ``<root>/complete`` exactly once, and the rest stay open. The returned table is every window's latest
+    row, complete or still open when the input ran out. A hot product is one
+    key per hour, aggregated map-side before the state store.
     """
     spark = stream.sparkSession
     tz = spark.conf.get("spark.sql.session.timeZone")
-    out = os.path.join(root, "hourly")
-    run_until_caught_up(_hourly(stream, tz, allowed_lateness), checkpoint,
-                        lambda b, i: write_batch(b, out, i), output_mode="update")
-    snapshots = read_batches(spark, out, _hourly(_empty(spark, FACT_SALES), tz, None).schema)
-    return latest_rows(snapshots, ["product_key", "window_start"])
+    keys = ["product_key", "window_start"]
+    schema = _hourly(_empty(spark, FACT_SALES), tz, None).schema
+    complete_root, open_root = os.path.join(root, "complete"), os.path.join(root, "open")
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        updated = batch.withColumn("batch", F.lit(2 * batch_id + 1).cast("long"))
+        still_open = (read_batches(spark, open_root, schema).where(F.col("batch") == batch_id - 1)
+                      .withColumn("batch", F.lit(2 * batch_id).cast("long")))
+        merged = materialize(latest_rows(still_open.unionByName(updated), keys))
+        latest = batch.agg(F.max("window_start")).first()[0]
+        if latest is None:
+            done = F.lit(False)
+        else:
+            frontier = F.lit(latest) - F.expr(f"interval {allowed_lateness}")
+            done = F.col("window_start") + F.expr("interval 1 hour") <= frontier
+        write_batch(merged.where(done), complete_root, batch_id)
+        write_batch(merged.where(~done), open_root, batch_id)
+
+    run_until_caught_up(_hourly(stream, tz, allowed_lateness), checkpoint, handle, output_mode="update")
+    complete = read_batches(spark, complete_root, schema)
+    last_open = read_batches(spark, open_root, schema)
+    newest = last_open.agg(F.max("batch").alias("_b"))
+    open_now = last_open.join(newest, last_open["batch"] == F.col("_b")).drop("_b")
+    return complete.unionByName(open_now).drop("batch")
+
+
+def completed_hours(spark: SparkSession, root: str) -> DataFrame:
+    """The feed of hourly windows written once each, when they could no longer change."""
+    tz = spark.conf.get("spark.sql.session.timeZone")
+    return read_batches(spark, os.path.join(root, "complete"), _hourly(_empty(spark, FACT_SALES), tz, None).schema)
 
 
 # Latest CRM state per customer ------------------------------------------------------------------
@@ -276,7 +306,7 @@ def streaming_customer_running_value(stream: DataFrame, root: str, checkpoint: s
 
 
 __all__ = [
-    "alerts", "incremental_fact_load", "late_lines", "streaming_country_weekly_sla",
+    "alerts", "completed_hours", "incremental_fact_load", "late_lines", "streaming_country_weekly_sla",
     "streaming_customer_latest_state", "streaming_customer_running_value", "streaming_daily_sales",
     "streaming_late_order_alerts", "streaming_product_hourly_units",
 ]
