@@ -19,7 +19,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DecimalType
+from pyspark.sql.types import DecimalType, StringType, StructField, StructType, TimestampNTZType
 from pyspark.sql.utils import AnalysisException
 
 from starmart.config import DEFAULTS
@@ -127,31 +127,37 @@ def late_lines(spark: SparkSession, root: str) -> DataFrame:
 
 def _late_order_partials(lines: DataFrame, sla_days: int) -> DataFrame:
     days = days_between("order_date", "shipping_date")
-    late = lines.where(days.isNotNull() & (days > sla_days))
+    late = _late(lines, sla_days)
     return (late.groupBy("order_number")
             .agg(F.count(F.lit(1)).alias("late_lines"), F.max(days).cast("int").alias("max_days_to_ship"),
                  F.min("loaded_at").alias("first_alert_at")))
 
 
+def _late(lines: DataFrame, sla_days: int) -> DataFrame:
+    days = days_between("order_date", "shipping_date")
+    return lines.where(days.isNotNull() & (days > sla_days))
+
+
 def streaming_late_order_alerts(stream: DataFrame, root: str, checkpoint: str,
                                 sla_days: int = DEFAULTS.sla_days) -> DataFrame:
     """Alert once per order with a line shipped more than ``sla_days`` after ordering.
 
-    ``<root>/alerts`` receives each late order once, when first seen; the
-    returned table totals every late line per alerted order.
+    Two queries read the late lines: one writes per-batch totals per order,
+    the other deduplicates order numbers in Spark's state store and writes each
+    order's first sighting to ``<root>/alerts`` once, so a restart neither
+    re-alerts nor misses an order. The returned table totals every late line
+    per alerted order.
     """
     spark = stream.sparkSession
     partial_root, alert_root = os.path.join(root, "late_orders"), os.path.join(root, "alerts")
+    late = _late(stream, sla_days)
+    run_until_caught_up(late, os.path.join(checkpoint, "totals"),
+                        lambda b, i: write_batch(_late_order_partials(b, sla_days), partial_root, i))
+    first_seen = (late.dropDuplicates(["order_number"])
+                  .select("order_number", F.col("loaded_at").alias("alerted_at")))
+    run_until_caught_up(first_seen, os.path.join(checkpoint, "alerts"),
+                        lambda b, i: write_batch(b, alert_root, i))
     schema = _late_order_partials(_empty(spark, FACT_SALES), sla_days).schema
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        partial = _late_order_partials(batch, sla_days)
-        write_batch(partial, partial_root, batch_id)
-        earlier = read_batches(spark, alert_root, schema).where(F.col("batch") != batch_id)
-        fresh = partial.join(earlier.select("order_number"), "order_number", "left_anti")
-        write_batch(fresh, alert_root, batch_id)
-
-    run_until_caught_up(stream, checkpoint, handle)
     partials = read_batches(spark, partial_root, schema)
     return (partials.groupBy("order_number")
             .agg(F.sum("late_lines").cast("long").alias("late_lines"),
@@ -160,8 +166,8 @@ def streaming_late_order_alerts(stream: DataFrame, root: str, checkpoint: str,
 
 
 def alerts(spark: SparkSession, root: str) -> DataFrame:
-    """Orders alerted so far, one row each."""
-    schema = _late_order_partials(_empty(spark, FACT_SALES), DEFAULTS.sla_days).schema
+    """Orders alerted so far, one row each, with the load time of the line that raised the alert."""
+    schema = StructType([StructField("order_number", StringType()), StructField("alerted_at", TimestampNTZType())])
     return read_batches(spark, os.path.join(root, "alerts"), schema)
 
 
