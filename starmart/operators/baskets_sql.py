@@ -62,3 +62,27 @@ SELECT p.product_a, p.product_b, CAST(p.pair_orders AS BIGINT) AS pair_orders,
             AS DOUBLE) AS lift
 FROM pairs p JOIN singles sa ON sa.product_key = p.product_a JOIN singles sb ON sb.product_key = p.product_b
 """
+
+COPURCHASE_PRODUCT_COMPONENTS_SQL = """
+WITH RECURSIVE items AS (SELECT DISTINCT order_number, product_key FROM fact_sales),
+links AS (
+    SELECT a.product_key AS product_a, b.product_key AS product_b
+    FROM items a JOIN items b ON a.order_number = b.order_number AND a.product_key < b.product_key
+    GROUP BY 1, 2 HAVING count(*) >= 3
+),
+edges AS (
+    SELECT product_a AS src, product_b AS dst FROM links
+    UNION ALL SELECT product_b, product_a FROM links
+),
+reach(node, label) AS (
+    SELECT DISTINCT src, src FROM edges
+    UNION
+    SELECT e.dst, r.label FROM reach r JOIN edges e ON e.src = r.node
+),
+components AS (SELECT node, min(label) AS component_id FROM reach GROUP BY node),
+sizes AS (SELECT component_id, count(*) AS component_size FROM components GROUP BY component_id),
+degrees AS (SELECT src AS node, count(*) AS degree FROM edges GROUP BY src)
+SELECT c.node AS product_key, c.component_id, CAST(s.component_size AS BIGINT) AS component_size,
+       CAST(d.degree AS BIGINT) AS degree
+FROM components c JOIN sizes s USING (component_id) JOIN degrees d USING (node)
+"""

@@ -80,6 +80,8 @@ CASES = {
     "frequent_product_pairs": (jobs.frequent_product_pairs, baskets_sql.FREQUENT_PRODUCT_PAIRS_SQL),
     "frequent_itemsets": (jobs.frequent_itemsets, baskets_sql.FREQUENT_ITEMSETS_SQL),
     "association_rules": (jobs.association_rules, baskets_sql.ASSOCIATION_RULES_SQL),
+    "copurchase_product_components": (jobs.copurchase_product_components,
+                                      baskets_sql.COPURCHASE_PRODUCT_COMPONENTS_SQL),
     "persona_transitions": (jobs.persona_transitions, customers_sql.PERSONA_TRANSITIONS_SQL),
 }
 
