@@ -8,7 +8,8 @@ contiguous ranges whose boundaries are fixed as literals:
    sample, so the Spark driver holds a few thousand rows whatever the table size);
 2. give every row its range with a binary search over the literal boundaries;
 3. count (or sum) each range and prefix-sum that small table on the Spark driver;
-4. number (or running-sum) rows inside each range and add the range's offset.
+4. number (or running-sum) rows inside each range and add the range's offset,
+   joined from a broadcast table with one row per range.
 
 The leading keys end with a near-unique key, so heavily tied metrics still
 spread across ranges. Boundaries affect only balance, never the result: ranges
@@ -21,6 +22,7 @@ Small inputs use one range, which is the plain window.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -102,6 +104,7 @@ def _assign_ranges(df: DataFrame, keys: list[SortKey], range_keys: int, n: int,
 
 
 def _offsets(df: DataFrame, agg: Column, ranges: int) -> list:
+    """Prefix sums of ``agg`` over ranges 0..ranges-1 (one small row per range on the Spark driver)."""
     rows = df.groupBy("_range").agg(agg.alias("v")).collect()
     per = {r["_range"]: r["v"] for r in rows}
     out, acc = [], 0
@@ -113,8 +116,18 @@ def _offsets(df: DataFrame, agg: Column, ranges: int) -> list:
     return out
 
 
-def _lookup(values: list, index: Column) -> Column:
-    return F.element_at(F.array(*[F.lit(v) for v in values]), index + 1)
+def _with_offsets(df: DataFrame, columns: dict[str, tuple[list, str]]) -> DataFrame:
+    """Join per-range offsets as columns; the broadcast side has one row per range."""
+    def typed(v, dtype: str):
+        if dtype.startswith("decimal"):
+            return Decimal(v)
+        return float(v) if dtype in ("double", "float") else int(v)
+
+    ranges = len(next(iter(columns.values()))[0])
+    rows = [(i, *[typed(values[i], dtype) for values, dtype in columns.values()]) for i in range(ranges)]
+    schema = "_range int, " + ", ".join(f"{name} {dtype}" for name, (_, dtype) in columns.items())
+    table = df.sparkSession.createDataFrame(rows, schema)
+    return df.join(F.broadcast(table), "_range")
 
 
 def global_position(df: DataFrame, keys: list[SortKey], out: str, n: int | None = None,
@@ -132,10 +145,10 @@ def global_position(df: DataFrame, keys: list[SortKey], out: str, n: int | None
     ranged, ranges = _assign_ranges(df, keys, range_keys, n, rows_per_range, max_ranges, seed)
     within = F.row_number().over(Window.partitionBy("_range").orderBy(*[k.order() for k in keys]))
     if ranges == 1:
-        pos = within
-    else:
-        pos = within + _lookup(_offsets(ranged, F.count(F.lit(1)), ranges), F.col("_range"))
-    return ranged.withColumn(out, pos.cast("long")).drop("_range"), n
+        return ranged.withColumn(out, within.cast("long")).drop("_range"), n
+    counts = _offsets(ranged, F.count(F.lit(1)), ranges)
+    joined = _with_offsets(ranged, {"_offset": (counts, "bigint")})
+    return joined.withColumn(out, (within + F.col("_offset")).cast("long")).drop("_range", "_offset"), n
 
 
 def ntile_from_position(position: Column | str, n: int, buckets: int) -> Column:
@@ -174,13 +187,12 @@ def add_running_sum(df: DataFrame, keys: list[SortKey], value: str, out: str,
     frame = (Window.partitionBy("_range").orderBy(*[k.order() for k in keys])
              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     within = F.sum(value).over(frame)
+    dtype = ranged.schema[value].dataType
     if ranges == 1:
-        running = within
-    else:
-        sums = _offsets(ranged, F.sum(value), ranges)
-        seen = _offsets(ranged, F.count(value), ranges)
-        offset = _lookup(sums, F.col("_range")).cast(ranged.schema[value].dataType)
-        before = _lookup(seen, F.col("_range"))
-        running = (F.when(within.isNull() & (before == 0), F.lit(None))
-                   .otherwise(F.coalesce(within, F.lit(0)) + offset))
-    return ranged.withColumn(out, running.cast(ranged.schema[value].dataType)).drop("_range")
+        return ranged.withColumn(out, within.cast(dtype)).drop("_range")
+    sums = _offsets(ranged, F.sum(value), ranges)
+    seen = _offsets(ranged, F.count(value), ranges)
+    joined = _with_offsets(ranged, {"_sum_before": (sums, dtype.simpleString()), "_seen_before": (seen, "bigint")})
+    running = (F.when(within.isNull() & (F.col("_seen_before") == 0), F.lit(None))
+               .otherwise(F.coalesce(within, F.lit(0)) + F.col("_sum_before")))
+    return joined.withColumn(out, running.cast(dtype)).drop("_range", "_sum_before", "_seen_before")
