@@ -262,25 +262,32 @@ def completed_hours(spark: SparkSession, root: str) -> DataFrame:
 
 # Latest CRM state per customer ------------------------------------------------------------------
 
-def streaming_customer_latest_state(stream: DataFrame, root: str, checkpoint: str) -> DataFrame:
-    """Each customer's latest change (latest changed_at, then larger change_id), whatever the arrival order.
-
-    Events are stored once per change id; the final table is an aggregation
-    (``max_by``) over them, so arrival order and batch cuts do not matter.
-    """
-    spark = stream.sparkSession
-    out = os.path.join(root, "events")
-    run_until_caught_up(stream, checkpoint,
-                        lambda b, i: write_batch(b.dropDuplicates(["change_id"]), out, i))
-    events = read_batches(spark, out, stream.schema).drop("batch").dropDuplicates(["change_id"])
+def _latest_state(events: DataFrame) -> DataFrame:
     record = F.struct("change_id", F.lower("op").alias("op"), "changed_at", *CUSTOMER_ATTRIBUTES)
-    return (events.groupBy("customer_key")
+    return (events.dropDuplicates(["change_id"])
+            .groupBy("customer_key")
             .agg(F.max_by(record, F.struct("changed_at", "change_id")).alias("_w"),
                  F.count(F.lit(1)).alias("events"))
             .select("customer_key", "_w.change_id", "_w.op", "_w.changed_at",
                     *[f"_w.{c}" for c in CUSTOMER_ATTRIBUTES], "events"))
 
 
+def streaming_customer_latest_state(stream: DataFrame, root: str, checkpoint: str) -> DataFrame:
+    """Each customer's latest change (latest changed_at, then larger change_id), whatever the arrival order.
+
+    Repeated events are dropped by change id in Spark's state store, and a
+    stateful aggregation keeps each customer's winning event (``max_by``) and
+    event count. Every micro-batch upserts the customers it changed into
+    ``<root>/state``; the returned table is each customer's latest row.
+    """
+    spark = stream.sparkSession
+    out = os.path.join(root, "state")
+    run_until_caught_up(_latest_state(stream), checkpoint, lambda b, i: write_batch(b, out, i),
+                        output_mode="update")
+    snapshots = read_batches(spark, out, _latest_state(_empty(spark, stream.schema)).schema)
+    return latest_rows(snapshots, ["customer_key"])
+
+
 # Running value per customer ----------------------------------------------------------------------
 
 def _customer_order_partials(lines: DataFrame) -> DataFrame:
