@@ -7,10 +7,16 @@ read, leaves the same final table:
 
 * per-batch outputs are keyed by batch id (see ``feeds``), so a replay rewrites
   its own output;
-* partial aggregates combine with sums, minimums and maximums, so the final
-  table does not depend on how the stream was cut into batches;
-* state that must span batches (alerted orders, loaded lines) is looked up in
-  the output written so far, so a replayed batch finds its own earlier writes.
+* keyed aggregates (daily sales, weekly country rates, hourly product demand,
+  latest CRM state) are stateful streaming aggregations in update mode: Spark's
+  state store holds one row per key and each batch upserts the keys it
+  changed; the final table is each key's latest row;
+* exact distinct counts (orders per customer) combine per-batch partials with
+  sums, minimums and maximums, so the result does not depend on how the stream
+  was cut into batches;
+* deduplication across batches (alerted orders, repeated change events) uses
+  ``dropDuplicates`` in the state store, and the curated order lines look up
+  the rows already loaded, so a replayed batch finds its own earlier writes.
 """
 
 from __future__ import annotations
@@ -101,21 +107,23 @@ def daily_partials(lines: DataFrame) -> DataFrame:
 
 
 def streaming_daily_sales(stream: DataFrame, root: str, checkpoint: str, allowed_days: int = 7) -> DataFrame:
-    """Daily lines, units and revenue of on-time lines; later lines go to ``<root>/late``."""
-    spark = stream.sparkSession
-    partial_root, late_root = os.path.join(root, "daily"), os.path.join(root, "late")
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        ok = F.coalesce(on_time(allowed_days), F.lit(False))
-        write_batch(daily_partials(batch.where(ok)), partial_root, batch_id)
-        write_batch(batch.where(~ok), late_root, batch_id)
+    """Daily lines, units and revenue of on-time lines; later lines go to ``<root>/late``.
 
-    run_until_caught_up(stream, checkpoint, handle)
+    A stateful aggregation per order day (state bounded by the calendar) in
+    update mode upserts the days each micro-batch changed into
+    ``<root>/daily``; a second query appends the lines that missed the
+    allowance to the side output. Whether a line is on time depends only on
+    its own dates, so the result does not depend on how the stream is cut.
+    """
+    spark = stream.sparkSession
+    ok = F.coalesce(on_time(allowed_days), F.lit(False))
+    daily_root, late_root = os.path.join(root, "daily"), os.path.join(root, "late")
+    run_until_caught_up(daily_partials(stream.where(ok)), os.path.join(checkpoint, "daily"),
+                        lambda b, i: write_batch(b, daily_root, i), output_mode="update")
+    run_until_caught_up(stream.where(~ok), os.path.join(checkpoint, "late"),
+                        lambda b, i: write_batch(b, late_root, i))
     schema = daily_partials(_empty(spark, FACT_SALES)).schema
-    partials = read_batches(spark, partial_root, schema)
-    return (partials.groupBy("order_date")
-            .agg(F.sum("lines").cast("long").alias("lines"), F.sum("units").cast("long").alias("units"),
-                 F.sum("revenue").cast(MONEY_TOTAL).alias("revenue")))
+    return latest_rows(read_batches(spark, daily_root, schema), ["order_date"])
 
 
 def late_lines(spark: SparkSession, root: str) -> DataFrame:
@@ -175,25 +183,29 @@ def alerts(spark: SparkSession, root: str) -> DataFrame:
 
 def streaming_country_weekly_sla(stream: DataFrame, customers: DataFrame, root: str, checkpoint: str,
                                  sla_days: int = DEFAULTS.sla_days) -> DataFrame:
-    """Weekly late-line rate per customer country, joining each streamed line to the static dimension."""
+    """Weekly late-line rate per customer country, joining each streamed line to the static dimension.
+
+    The static side is the customer dimension collapsed to (key, country) with
+    its record count, broadcast when a count proves it small; the stateful
+    aggregation per (country, week) keeps state bounded by countries times
+    weeks and upserts the changed cells each micro-batch.
+    """
     spark = stream.sparkSession
     countries = customer_countries(customers)
     days = days_between("order_date", "shipping_date")
 
-    def partial(lines: DataFrame) -> DataFrame:
+    def weekly(lines: DataFrame) -> DataFrame:
         dated = lines.where(F.col("order_date").isNotNull() & F.col("shipping_date").isNotNull())
-        joined = join_small(dated, countries, "customer_key")
+        joined = join_small(dated, countries, "customer_key", source=customers)
         copies = F.col("_customer_rows")
         return (joined.groupBy("country", week_start("order_date").alias("week_start"))
                 .agg(F.sum(copies).cast("long").alias("lines"),
                      F.sum(F.when(days > sla_days, copies).otherwise(0)).cast("long").alias("late_lines")))
 
     out = os.path.join(root, "weekly")
-    run_until_caught_up(stream, checkpoint, lambda b, i: write_batch(partial(b), out, i))
-    partials = read_batches(spark, out, partial(_empty(spark, FACT_SALES)).schema)
-    rolled = (partials.groupBy("country", "week_start")
-              .agg(F.sum("lines").cast("long").alias("lines"), F.sum("late_lines").cast("long").alias("late_lines")))
-    return rolled.withColumn("late_rate", ratio("late_lines", "lines", 6))
+    run_until_caught_up(weekly(stream), checkpoint, lambda b, i: write_batch(b, out, i), output_mode="update")
+    cells = latest_rows(read_batches(spark, out, weekly(_empty(spark, FACT_SALES)).schema), ["country", "week_start"])
+    return cells.withColumn("late_rate", ratio("late_lines", "lines", 6))
 
 
 # Hourly product demand (event-time windows with a watermark) -----------------------------------
