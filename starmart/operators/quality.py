@@ -2,7 +2,8 @@
 
 These reports never drop or alter input rows. Checks against a dimension first
 reduce the fact table to one row per key (partial aggregation), so an orphan
-count joins two key-sized tables instead of anti-joining every order line.
+count joins two key-sized tables instead of anti-joining every order line. The
+cross joins here combine one-row aggregates into one report row.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 
 from starmart.config import DEFAULTS
 from starmart.functions import as_date, month_start, ratio
-from starmart.operators.physical import broadcast_if_small, join_small
+from starmart.operators.physical import broadcast_if_small, join_small, materialize
 from starmart.sources.schemas import FACT_BUSINESS_COLUMNS
 
 VALIDATION_RULES = (
@@ -32,24 +33,37 @@ def _key_profile(dim: DataFrame, key: str) -> DataFrame:
         .alias("duplicates"))
 
 
-def _orphans(sales: DataFrame, dim: DataFrame, key: str) -> DataFrame:
-    """Fact rows whose key is null or matches no dimension row."""
-    fact_keys = sales.groupBy(key).agg(F.count(F.lit(1)).alias("n"))
+def _orphans(per_key: DataFrame, dim: DataFrame, key: str) -> DataFrame:
+    """Fact rows (counted per key) whose key is null or matches no dimension row."""
     dim_keys = dim.where(F.col(key).isNotNull()).select(key).distinct().withColumn("_known", F.lit(True))
-    joined = join_small(fact_keys, dim_keys, key, "left")
+    joined = join_small(per_key, dim_keys, key, "left", source=dim)
     return joined.agg(F.coalesce(F.sum(F.when(F.col("_known").isNull(), F.col("n"))), F.lit(0))
                       .alias("orphans"))
 
 
 def validate_star(sales: DataFrame, products: DataFrame, customers: DataFrame) -> DataFrame:
-    """One row per rule with its violation count; every rule is present, 0 when clean."""
+    """One row per rule with its violation count; every rule is present, 0 when clean.
+
+    The order lines are read once: a grouping-sets aggregation yields line
+    counts per product key, per customer key and overall (with the date and
+    quantity rule counts), partially aggregated before any shuffle. That small
+    result is materialized and compared with the dimensions' key sets.
+    """
+    rolled = materialize(
+        sales.groupingSets([["product_key"], ["customer_key"], []], "product_key", "customer_key")
+        .agg(F.count(F.lit(1)).alias("n"),
+             F.count_if(F.col("shipping_date") < F.col("order_date")).alias("ship_before_order"),
+             F.count_if(F.col("quantity") <= 0).alias("quantity_not_positive"),
+             F.grouping_id().alias("_set")))
+    by_product = rolled.where(F.col("_set") == 1).select("product_key", "n")
+    by_customer = rolled.where(F.col("_set") == 2).select("customer_key", "n")
+    overall = rolled.where(F.col("_set") == 3).select("ship_before_order", "quantity_not_positive")
     p = _key_profile(products, "product_key")
     c = _key_profile(customers, "customer_key")
-    fp = _orphans(sales, products, "product_key")
-    fc = _orphans(sales, customers, "customer_key")
-    fv = sales.agg(
-        F.count_if(F.col("shipping_date") < F.col("order_date")).alias("ship_before_order"),
-        F.count_if(F.col("quantity") <= 0).alias("quantity_not_positive"))
+    fp = _orphans(by_product, products, "product_key")
+    fc = _orphans(by_customer, customers, "customer_key")
+    fv = overall.agg(F.coalesce(F.sum("ship_before_order"), F.lit(0)).alias("ship_before_order"),
+                     F.coalesce(F.sum("quantity_not_positive"), F.lit(0)).alias("quantity_not_positive"))
     one = (p.select(F.col("duplicates").alias("pd"), F.col("nulls").alias("pn"))
            .crossJoin(c.select(F.col("duplicates").alias("cd"), F.col("nulls").alias("cn")))
            .crossJoin(fp.select(F.col("orphans").alias("fpo")))
@@ -109,7 +123,8 @@ def orphan_fact_lines(sales: DataFrame, products: DataFrame, customers: DataFram
         .withColumn("_has_product", F.lit(True))
     ck = customers.where(F.col("customer_key").isNotNull()).select("customer_key").distinct() \
         .withColumn("_has_customer", F.lit(True))
-    flagged = join_small(join_small(sales, pk, "product_key", "left"), ck, "customer_key", "left")
+    flagged = join_small(join_small(sales, pk, "product_key", "left", source=products),
+                         ck, "customer_key", "left", source=customers)
     out = flagged.select(*sales.columns,
                          F.col("_has_product").isNull().alias("missing_product"),
                          F.col("_has_customer").isNull().alias("missing_customer"))
