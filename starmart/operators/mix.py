@@ -1,4 +1,4 @@
-"""Revenue mix reports: age group by category, maintenance share by country, price realization.
+"""Revenue mix reports: age group by category, maintenance share, price realization and returns.
 
 Lines join each dimension collapsed to one row per (key, reported attribute)
 with its record count, so repeated dimension keys scale the measures instead
@@ -76,3 +76,22 @@ def price_realization(sales: DataFrame) -> DataFrame:
     return rolled.select("product_key", "lines", "list_value", "realized_value",
                          ratio("realized_value", "list_value", 2, 100).alias("realization_pct"),
                          "discounted_lines", "overcharged_lines")
+
+
+def returns_by_product(sales: DataFrame) -> DataFrame:
+    """Per product with at least one return line (negative quantity): returns against units sold.
+
+    ``returned_units`` and ``refunded_revenue`` are the negated sums of quantity
+    and amount over return lines; ``units_sold`` sums positive quantities;
+    ``return_rate_pct`` is returned over sold units, 2 places, null when nothing
+    was sold. One partial aggregation per product absorbs a hot product.
+    """
+    q = F.col("quantity")
+    rolled = (sales.groupBy("product_key")
+              .agg(F.count_if(q < 0).alias("return_lines"),
+                   F.coalesce(-F.sum(F.when(q < 0, q)), F.lit(0)).cast("long").alias("returned_units"),
+                   F.coalesce(-F.sum(F.when(q < 0, F.col("sales_amount"))), F.lit(0)).cast(MONEY_TOTAL)
+                   .alias("refunded_revenue"),
+                   F.coalesce(F.sum(F.when(q > 0, q)), F.lit(0)).cast("long").alias("units_sold")))
+    return (rolled.where(F.col("return_lines") > 0)
+            .withColumn("return_rate_pct", ratio("returned_units", "units_sold", 2, 100)))

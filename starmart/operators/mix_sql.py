@@ -59,3 +59,19 @@ SELECT product_key, CAST(lines AS BIGINT) AS lines, CAST(list_value AS DECIMAL(3
        CAST(discounted_lines AS BIGINT) AS discounted_lines, CAST(overcharged_lines AS BIGINT) AS overcharged_lines
 FROM rolled
 """
+
+RETURNS_BY_PRODUCT_SQL = """
+WITH rolled AS (
+    SELECT product_key,
+           count(*) FILTER (WHERE quantity < 0) AS return_lines,
+           coalesce(-sum(quantity) FILTER (WHERE quantity < 0), 0) AS returned_units,
+           coalesce(-sum(sales_amount) FILTER (WHERE quantity < 0), 0) AS refunded_revenue,
+           coalesce(sum(quantity) FILTER (WHERE quantity > 0), 0) AS units_sold
+    FROM fact_sales GROUP BY product_key
+)
+SELECT product_key, CAST(return_lines AS BIGINT) AS return_lines, CAST(returned_units AS BIGINT) AS returned_units,
+       CAST(refunded_revenue AS DECIMAL(38,2)) AS refunded_revenue, CAST(units_sold AS BIGINT) AS units_sold,
+       CAST(round(CAST(returned_units * 100.0 / NULLIF(units_sold, 0) AS DECIMAL(38,10)), 2) AS DOUBLE)
+           AS return_rate_pct
+FROM rolled WHERE return_lines > 0
+"""

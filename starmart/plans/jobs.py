@@ -354,3 +354,7 @@ def product_recommendations(spark: SparkSession, folder: str, k: int = 10) -> Da
 def logistics_by_normalized_country(spark: SparkSession, folder: str, sla_days: int = DEFAULTS.sla_days) -> DataFrame:
     s = read_star(spark, folder)
     return lo.logistics_by_normalized_country(s.sales, s.customers, sla_days)
+
+
+def returns_by_product(spark: SparkSession, folder: str) -> DataFrame:
+    return mx.returns_by_product(read_table(spark, folder, "fact_sales"))

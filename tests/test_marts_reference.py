@@ -77,6 +77,7 @@ CASES = {
     "age_group_category_mix": (jobs.age_group_category_mix, mix_sql.AGE_GROUP_CATEGORY_MIX_SQL),
     "maintenance_revenue_share": (jobs.maintenance_revenue_share, mix_sql.MAINTENANCE_REVENUE_SHARE_SQL),
     "price_realization": (jobs.price_realization, mix_sql.PRICE_REALIZATION_SQL),
+    "returns_by_product": (jobs.returns_by_product, mix_sql.RETURNS_BY_PRODUCT_SQL),
     "frequent_product_pairs": (jobs.frequent_product_pairs, baskets_sql.FREQUENT_PRODUCT_PAIRS_SQL),
     "frequent_itemsets": (jobs.frequent_itemsets, baskets_sql.FREQUENT_ITEMSETS_SQL),
     "association_rules": (jobs.association_rules, baskets_sql.ASSOCIATION_RULES_SQL),
