@@ -32,7 +32,7 @@ def age_group_category_mix(sales: DataFrame, customers: DataFrame, products: Dat
                            as_of: _dt.date | str = DEFAULTS.as_of) -> DataFrame:
     """Lines, units, revenue and profit per (customer age group, product category)."""
     lines = lines_with_products(sales, products, ("category",))
-    joined = join_small(lines, customer_age_groups(customers, as_of), "customer_key")
+    joined = join_small(lines, customer_age_groups(customers, as_of), "customer_key", source=customers)
     c = F.col("_customer_rows")
     return (joined.groupBy("age_group", "category")
             .agg(F.sum(F.col("lines_x") * c).cast("long").alias("lines"),
@@ -52,8 +52,8 @@ def maintenance_revenue_share(sales: DataFrame, customers: DataFrame, products:
                      .groupBy("product_key")
                      .agg(F.count(F.lit(1)).alias("_product_rows"),
                           F.count_if(F.coalesce(needs_maintenance(), F.lit(False))).alias("_upkeep_rows")))
-    lines = join_small(join_small(sales, product_flags, "product_key"),
-                       customer_countries(customers, keep_null_country=True), "customer_key")
+    lines = join_small(join_small(sales, product_flags, "product_key", source=products),
+                       customer_countries(customers, keep_null_country=True), "customer_key", source=customers)
     amount = F.col("sales_amount") * F.col("_customer_rows")
     rolled = (lines.groupBy("country")
               .agg(F.sum(amount * F.col("_product_rows")).cast(MONEY_TOTAL).alias("revenue"),
