@@ -40,7 +40,8 @@ def approx_days_to_ship_quantiles(sales: DataFrame, customers: DataFrame, accura
     dated = sales.where(F.col("order_date").isNotNull() & F.col("shipping_date").isNotNull())
     lookup = customer_countries(customers).withColumn(
         "_copy", F.explode(F.sequence(F.lit(1), F.col("_customer_rows"))))
-    lines = join_small(dated, lookup, "customer_key").withColumn("days", days_between("order_date", "shipping_date"))
+    lines = (join_small(dated, lookup, "customer_key", source=customers)
+             .withColumn("days", days_between("order_date", "shipping_date")))
     q = F.percentile_approx("days", [0.5, 0.9, 0.99], accuracy)
     return (lines.groupBy("country")
             .agg(F.count(F.lit(1)).alias("lines"), q.alias("_q"))
@@ -72,7 +73,7 @@ def sampled_category_profit(sales: DataFrame, products: DataFrame, fraction: flo
     lookup = (product_cost_lookup(products.where(F.col("cost").isNotNull()), ("category", "cost"))
               .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_product_rows")))))
     priced = sales.where(F.col("sales_amount").isNotNull() & F.col("quantity").isNotNull())
-    joined = priced.join(broadcast_if_small(lookup), "product_key")
+    joined = priced.join(broadcast_if_small(lookup, source=products), "product_key")
     kept = joined.sample(withReplacement=False, fraction=fraction, seed=seed)
     profit = F.col("sales_amount") - F.col("cost") * F.col("quantity")
     return (kept.groupBy("category")
