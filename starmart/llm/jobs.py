@@ -2,11 +2,18 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.llm import rule_ledger, simhash
-from starmart.llm.tables import read
+from starmart.llm import hilbert, rule_ledger, simhash, token_files, url_rules
+from starmart.llm.tables import read, shared_folder
+
+SHARDS = 40
+
+#: (host, path, verdict) of the crawl's filter rules.
+URL_RULES = [("net", "/", "block"), ("example.net", "/en/", "allow"), ("example.com", "/de/", "block"), ("org", "/fr/", "allow")]
 
 
 def quality_ledger(spark: SparkSession, folder: str) -> DataFrame:
@@ -21,3 +28,27 @@ def simhash_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Per document: its fingerprint in hexadecimal and the smallest doc_id that near-duplicate links reach."""
     found = simhash.near_duplicates(read(spark, folder, "documents"))
     return found.select("doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id")
+
+
+def corpus_shards(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document: its shard and slot along a Hilbert curve over language, source and length; shards' row counts differ by one at most."""
+    text = F.coalesce("text", F.lit(""))
+    rows = read(spark, folder, "documents").select(
+        "doc_id", "lang", "source", "n_chars", (F.octet_length(text) + 16).cast("long").alias("size"), F.crc32(text).alias("text_crc32"))
+    placed = hilbert.hilbert_shards(rows, ["lang", "source", "n_chars"], SHARDS, ties=["text_crc32", "doc_id"])
+    return placed.select("doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot",
+                         F.lit(None).cast("int").alias("grown_shard"), "curve")
+
+
+def token_table(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document: where its token ids start in the written table, how many there are, and their checksum, all read back from the files."""
+    path = shared_folder(spark)
+    vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    token_files.write_tokens(read(spark, folder, "documents"), path, vocabulary, end_id=1)
+    return token_files.ids_crc32(token_files.read_tokens(spark, path)).select("doc_id", "start", "n_tokens", "ids_crc32")
+
+
+def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Per page: host, path, the longest filter rule that fits, and whether to keep the page."""
+    rules = spark.createDataFrame(URL_RULES, "host string, path string, verdict string")
+    return url_rules.judge_urls(read(spark, folder, "pages"), rules)
