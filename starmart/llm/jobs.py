@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.llm import hilbert, rule_ledger, simhash, token_files, url_rules
+from starmart.llm import hilbert, piece_lattice, rule_ledger, secret_scan, simhash, token_files, url_rules
 from starmart.llm.tables import read, shared_folder
 
 SHARDS = 40
@@ -52,3 +52,22 @@ def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Per page: host, path, the longest filter rule that fits, and whether to keep the page."""
     rules = spark.createDataFrame(URL_RULES, "host string, path string, verdict string")
     return url_rules.judge_urls(read(spark, folder, "pages"), rules)
+
+
+def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document: counts and a digest of secrets in known formats, and the places of all secrets."""
+    found = secret_scan.scan(read(spark, folder, "documents").select("doc_id", "text")).drop("text")
+    listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    count = lambda kind: F.size(F.filter("secrets", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    return found.select("doc_id", count("assign"), count("access"), count("hex"),
+                        F.sha2(listed(F.filter("secrets", lambda s: s["kind"] != "guess")), 256).alias("base_sha256"),
+                        listed(F.col("secrets")).alias("spans"))
+
+
+def piece_segmentations(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document: the pieces of its best segmentation, its four best with scores, and whether decoding gives the text back."""
+    model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    encoded = piece_lattice.encode(read(spark, folder, "documents"), model)
+    same = F.col("decoded") == F.coalesce("text", F.lit(""))
+    return piece_lattice.decode(encoded, model).select(
+        "doc_id", F.size("pieces").alias("n_pieces"), "pieces", "alternatives", same.alias("round_trip"))
