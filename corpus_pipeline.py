@@ -6,9 +6,12 @@ what a stage returns and hands it to the next one.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from starmart.llm import rule_ledger, simhash
+from starmart.llm import decontaminate, piece_lattice, rule_ledger, secret_scan, simhash
 from starmart.llm.tables import read, saved
 
 
@@ -23,9 +26,28 @@ def simhash_near_dedup(spark: SparkSession, docs: DataFrame, folder: str) -> Dat
     return docs.join(firsts, "doc_id", "left_semi").select(*docs.columns)
 
 
+def benchmark_decontamination(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """Documents that hold no benchmark item."""
+    return decontaminate.find_leaks(docs, read(spark, folder, "benchmark")).where(F.size("leaks") == 0).select(*docs.columns)
+
+
+def secret_scans(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """Every document, with secrets in its text replaced by a mark and its length counted anew."""
+    return secret_scan.redact(docs).withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
+
+
+def sentencepiece_encoding(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """Every document as piece ids, with the scores and edits of its next best segmentations."""
+    model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    return piece_lattice.encode(docs, model).drop("text")
+
+
 STAGES = [
     ("quality rules", quality_rules),
     ("SimHash near-dedup", simhash_near_dedup),
+    ("benchmark decontamination", benchmark_decontamination),
+    ("secret scans", secret_scans),
+    ("SentencePiece encoding and decoding", sentencepiece_encoding),
 ]
 
 

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.llm import hilbert, piece_lattice, rule_ledger, secret_scan, simhash, token_files, url_rules
+from starmart.llm import decontaminate, hilbert, piece_lattice, repeats, rule_ledger, secret_scan, simhash, token_files, url_rules
 from starmart.llm.tables import read, shared_folder
 
 SHARDS = 40
@@ -71,3 +71,14 @@ def piece_segmentations(spark: SparkSession, folder: str) -> DataFrame:
     same = F.col("decoded") == F.coalesce("text", F.lit(""))
     return piece_lattice.decode(encoded, model).select(
         "doc_id", F.size("pieces").alias("n_pieces"), "pieces", "alternatives", same.alias("round_trip"))
+
+
+def without_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document: how much of it lies in 400-byte strings that also start elsewhere, and a digest of what remains."""
+    return repeats.remove_repeats(read(spark, folder, "documents")).drop("kept")
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per document and benchmark item that it holds, in its wording or close to it."""
+    found = decontaminate.find_leaks(read(spark, folder, "documents"), read(spark, folder, "benchmark"))
+    return found.select("doc_id", F.explode("leaks").alias("leak")).select("doc_id", "leak.*")
