@@ -27,8 +27,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-#: Units that a task remembers before it starts anew; results don't depend on it.
-REMEMBERED = 400_000
+#: Units in each of the two generations that a task remembers; results don't depend on it.
+REMEMBERED = 300_000
 
 
 class Pieces(dict):
@@ -54,7 +54,7 @@ class Pieces(dict):
         letter = "[A-Za-zÀ-ɏ]"  # marks that no piece joins to a letter before them begin a new unit
         apart = [re.escape(c) for c in ".,;:!?" if not any(re.search(letter + re.escape(c), t) for t in self.pieces)]
         self.unit = re.compile(rf" *(?:{letter}+(?=[{''.join(apart)}])|[^ \n]+)|\n| +" if apart else r" *[^ \n]+|\n| +")
-        self.choices = lru_cache(20_000)(self.nbest)
+        self.choices, self.older = lru_cache(20_000)(self.nbest), {}
 
     def _forward(self, unit: str) -> tuple[list[float], list[list[tuple[int, float, tuple[int, ...]]]]]:
         """The best score up to each place of ``unit``, and the pieces that end there as (start, score, ids)."""
@@ -98,6 +98,9 @@ class Pieces(dict):
 
     def __missing__(self, unit: str) -> tuple[bytes, float, float]:
         """Finds the unit's best ids, and what its second choice costs: that is the best way through a piece off the best path."""
+        if known := self.older.get(unit):
+            self[unit] = known
+            return known
         best, ending = self._forward(unit)
         size = len(unit)
         behind, second, at, parts = [float("-inf")] * size + [0.0], float("-inf"), size, []
@@ -128,6 +131,7 @@ class Pieces(dict):
         best segmentation from place ``start`` on; the best has no edits.
         """
         if len(self) > REMEMBERED:
+            self.older = dict(self)
             self.clear()
         units = self.units(text)
         if not units:
