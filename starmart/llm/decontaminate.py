@@ -4,7 +4,7 @@ Document frequencies of the benchmark's words are counted over the whole corpus.
 A distributed randomised SVD of the items' TF-IDF rows gives a latent space, into
 which passages of the documents are projected. Passages close to an item by
 cosine are checked: the longest common subsequence of words must cover most of
-the item, and the words that carry its answer, its rarest ones, must be there.
+the item, and half of the words that carry its answer, its rarest quarter, must be there.
 
 A passage without enough such words can't pass the last check, so it is never
 projected. The benchmark is worked through in blocks of bounded size; documents
@@ -97,7 +97,7 @@ def _block(docs: DataFrame, items: list, text: str, near: float, covered: float)
     space = latent_space(rows, len(vocabulary), min(LATENT, len(items), len(vocabulary)))
     latent = np.array([w @ space[[*cs]] for cs, w in zip(counts, weights)])
     latent /= np.linalg.norm(latent, axis=1, keepdims=True) + 1e-12
-    answers = [sorted(cs, key=lambda t: (-idf[t], t))[:4] for cs in counts]
+    answers = [sorted(cs, key=lambda t: (-idf[t], t))[:max(4, len(cs) // 4)] for cs in counts]
     telling = np.zeros(len(vocabulary) + 1, bool)
     telling[[t for a in answers for t in a]] = True
     least = min((len(a) + 1) // 2 for a in answers)
@@ -132,7 +132,9 @@ def _block(docs: DataFrame, items: list, text: str, near: float, covered: float)
         return list(best.values())
 
     kind = "array<struct<item_id:long,cosine:double,covered:double,word:int>>"
-    run = F.pandas_udf(lambda texts: pd.Series([search(t) for t in texts]), kind, F.PandasUDFType.SCALAR)
+    @F.pandas_udf(kind)
+    def run(texts: pd.Series) -> pd.Series:
+        return pd.Series([search(t) for t in texts])
     return docs.withColumn("leaks", F.concat("leaks", run(F.col(text))))
 
 

@@ -65,7 +65,8 @@ def hilbert_shards(df: DataFrame, dimensions: list[str], shards: int, ties: list
     empty table gives an empty result.
     """
     numbers = {f"_d{i}": _as_number(df, c) for i, c in enumerate(dimensions)}
-    placed = df.withColumns(numbers)
+    held = [F.col(c).alias(f"_t{i}") for i, c in enumerate(ties)]
+    placed = df.select(F.struct("*").alias("_all"), *held, *(n.alias(c) for c, n in numbers.items()))
     steps = [i / (1 << bits) for i in range(1, 1 << bits)]
     cuts = placed.agg(*(F.percentile_approx(c, steps, 10_000) for c in numbers)).first()
     cuts = [np.unique(np.asarray(c if c is not None else [], float)) for c in cuts]
@@ -76,14 +77,14 @@ def hilbert_shards(df: DataFrame, dimensions: list[str], shards: int, ties: list
         return pd.Series(curve_index(cells, bits))
 
     placed = placed.withColumn("curve", F.pandas_udf(place, "long")(*numbers)).drop(*numbers)
-    rows = saved(split_in_order(placed, "curve", *ties))
+    rows = saved(split_in_order(placed, "curve", *(f"_t{i}" for i in range(len(ties)))))
     total = rows.count()
-    at = F.col("before") + F.col("_row")
-    shard = F.expr(f"(before + _row) * {shards} div {max(total, 1)}")
+    at = F.col("_before") + F.col("_row")
+    shard = F.expr(f"(_before + _row) * {shards} div {max(total, 1)}")
     return (rows.join(F.broadcast(running_totals(rows, F.lit(1))), "_part")
             .withColumn("shard", shard.cast("int"))
             .withColumn("slot", at - F.expr(f"(shard * {total}L + {shards - 1}) div {shards}"))
-            .drop("_part", "_row", "before"))
+            .select(*(F.col("_all")[c].alias(c) for c in df.columns if c not in ("curve", "shard", "slot")), "curve", "shard", "slot"))
 
 
 def write_shards(df: DataFrame, path: str) -> None:

@@ -20,7 +20,7 @@ def split_in_order(df: DataFrame, *keys: str) -> DataFrame:
 
 
 def running_totals(rows: DataFrame, amount: Column) -> DataFrame:
-    """(_part, before): ``amount`` summed over all earlier partitions; one row per partition."""
+    """(_part, _before): ``amount`` summed over all earlier partitions; one row per partition."""
     per_part = rows.groupBy("_part").agg(F.sum(amount).cast("long").alias("n"))
     earlier = W.orderBy("_part").rowsBetween(W.unboundedPreceding, -1)
-    return per_part.select("_part", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("before"))
+    return per_part.select("_part", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("_before"))

@@ -22,8 +22,8 @@ from starmart.llm.ordering import running_totals
 
 LAYOUT = {"parquet.enable.dictionary": "true", "parquet.writer.version": "v2", "parquet.block.size": str(32 << 20),
           "parquet.page.size": str(256 << 10), "parquet.page.row.count.limit": "2000", "compression": "zstd"}
-#: Words whose ids a task remembers before it starts anew; the ids don't depend on it.
-REMEMBERED = 700_000
+#: Words in each of the two generations that a task remembers; the ids don't depend on it.
+REMEMBERED = 500_000
 
 
 class WordIds(dict):
@@ -36,17 +36,28 @@ class WordIds(dict):
     def __init__(self, path: str):
         from tokenizers import Tokenizer
         self.tokenizer = Tokenizer.from_file(path)
-        self.model = self.tokenizer.model
+        self.model, self.older = self.tokenizer.model, {}
+
+    def age(self) -> None:
+        """Forgets the words that weren't used since the last call, once there are many."""
+        if len(self) > REMEMBERED:
+            self.older = dict(self)
+            self.clear()
 
     def __missing__(self, word: bytes) -> bytes:
-        if word.isalpha() and not word.islower():
+        if (ids := self.older.get(word)) is not None:
+            pass
+        elif word.isalpha() and not word.islower():
             ids = self[word.lower()]
         elif len(word) > 1 and word[-1] in b".," and word[-2:-1].isalpha():
             ids = self[word[:-1]] + self[word[-1:]]
         elif word.isalpha():  # normalizing and splitting change nothing in lower-case ASCII letters
             ids = np.array([t.id for t in self.model.tokenize(word.decode())], "<i4").tobytes()
+        elif (text := word.decode()).isalpha() and max(text) < "Ā":  # nor does normalizing change Latin-1 letters in lower case
+            spelt = self.tokenizer.pre_tokenizer.pre_tokenize_str(text.lower())
+            ids = np.array([t.id for part, _ in spelt for t in self.model.tokenize(part)], "<i4").tobytes()
         else:
-            ids = np.array(self.tokenizer.encode(word.decode(), add_special_tokens=False).ids, "<i4").tobytes()
+            ids = np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<i4").tobytes()
         self[word] = ids
         return ids
 
@@ -66,8 +77,7 @@ def write_tokens(docs: DataFrame, path: str, tokenizer: str, end_id: int, key: s
             ids = []
             for t in batch.column(1):
                 words = t.as_buffer().to_pybytes().split() if t.is_valid else []
-                if len(known) > REMEMBERED:
-                    known.clear()
+                known.age()
                 ids.append(b"".join(map(known.__getitem__, words)) + end)
             sizes = np.array([len(x) // 4 for x in ids], np.int64)
             ends = np.cumsum(sizes)
@@ -88,7 +98,7 @@ def read_tokens(spark: SparkSession, path: str) -> DataFrame:
     rows = spark.read.parquet(path)
     starts = running_totals(rows.select(F.col("part").alias("_part"), "n_tokens"), F.col("n_tokens"))
     return (rows.join(F.broadcast(starts), rows["part"] == starts["_part"])
-            .withColumn("start", F.col("before") + F.col("start_in_part")).drop("_part", "before", "part", "start_in_part"))
+            .withColumn("start", F.col("_before") + F.col("start_in_part")).drop("_part", "_before", "part", "start_in_part"))
 
 
 def ids_crc32(rows: DataFrame, column: str = "tokens") -> DataFrame:
