@@ -18,7 +18,7 @@ import math
 from fractions import Fraction
 
 from pyspark.ml.fpm import FPGrowth
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions import ratio
@@ -49,7 +49,7 @@ def frequent_sets(sales: DataFrame, min_support: float, floor: int = 2,
     if n == 0:
         empty = basket_df.sparkSession.createDataFrame([], "items array<bigint>, size int, orders bigint")
         return empty, 0
-    model = FPGrowth(itemsCol="items", minSupport=(needed - 0.5) / n, minConfidence=1.0).fit(basket_df)
+    model = FPGrowth(itemsCol="items", minSupport=min(1.0, (needed - 0.5) / n), minConfidence=1.0).fit(basket_df)
     sets = model.freqItemsets.select(F.array_sort("items").alias("items"), F.col("freq").alias("orders"))
     sets = sets.where(F.col("orders") >= needed).withColumn("size", F.size("items").cast("int"))
     if max_size is not None:
@@ -57,6 +57,12 @@ def frequent_sets(sales: DataFrame, min_support: float, floor: int = 2,
     return sets.select("items", "size", F.col("orders").cast("long")), n
 
 
+def lift(together: str, baskets: int, left: str, right: str) -> Column:
+    """``together * baskets / (left * right)`` to 6 places; products of counts pass 64 bits, so they are decimals."""
+    count = "decimal(18,0)"
+    return ratio(F.col(together).cast(count) * F.lit(baskets).cast(count), F.col(left).cast(count) * F.col(right).cast(count), 6).alias("lift")
+
+
 def frequent_itemsets(sales: DataFrame, min_support: float = 0.001) -> DataFrame:
     """All product sets in at least max(2, min_support * N) baskets, with support to 6 places."""
     sets, n = frequent_sets(sales, min_support)
@@ -80,8 +86,7 @@ def association_rules(sales: DataFrame, min_support: float = 0.001, min_confiden
         "antecedent", "consequent",
         ratio("orders", F.lit(n), 6).alias("support"),
         ratio("orders", "antecedent_orders", 6).alias("confidence"),
-        ratio(F.col("orders") * F.lit(n), F.col("antecedent_orders") * F.col("consequent_orders"), 6)
-        .alias("lift"))
+        lift("orders", n, "antecedent_orders", "consequent_orders"))
 
 
 def frequent_product_pairs(sales: DataFrame, min_support: float = 0.0005) -> DataFrame:
@@ -100,25 +105,25 @@ def frequent_product_pairs(sales: DataFrame, min_support: float = 0.0005) -> Dat
         ratio("pair_orders", F.lit(n), 6).alias("support"),
         ratio("pair_orders", "orders_a", 6).alias("confidence_a_to_b"),
         ratio("pair_orders", "orders_b", 6).alias("confidence_b_to_a"),
-        ratio(F.col("pair_orders") * F.lit(n), F.col("orders_a") * F.col("orders_b"), 6).alias("lift"))
+        lift("pair_orders", n, "orders_a", "orders_b"))
 
 
 def copurchase_links(sales: DataFrame, min_pair_orders: int = 3) -> DataFrame:
     """Undirected links (product_a < product_b) between products sharing at least ``min_pair_orders`` baskets."""
     basket_df = materialize(baskets(sales))
     n = max(basket_df.count(), 1)
-    model = FPGrowth(itemsCol="items", minSupport=(min_pair_orders - 0.5) / n, minConfidence=1.0).fit(basket_df)
+    model = FPGrowth(itemsCol="items", minSupport=min(1.0, (min_pair_orders - 0.5) / n), minConfidence=1.0).fit(basket_df)
     pairs = model.freqItemsets.where(F.size("items") == 2).where(F.col("freq") >= min_pair_orders)
     return pairs.select(F.array_min("items").alias("product_a"), F.array_max("items").alias("product_b"))
 
 
-def connected_components(links: DataFrame, max_rounds: int = 100) -> DataFrame:
+def connected_components(links: DataFrame) -> DataFrame:
     """Component label (smallest member) for every node of an undirected edge list (product_a, product_b)."""
     edges = materialize(links.select(F.col("product_a").alias("src"), F.col("product_b").alias("dst"))
                         .unionByName(links.select(F.col("product_b").alias("src"), F.col("product_a").alias("dst"))))
     labels = materialize(edges.groupBy("src").agg(F.least(F.col("src"), F.min("dst")).alias("label"))
                          .withColumnRenamed("src", "node"))
-    for _ in range(max_rounds):
+    while True:
         spread = (edges.join(labels.withColumnRenamed("node", "src"), "src")
                   .groupBy("dst").agg(F.min("label").alias("offered"))
                   .withColumnRenamed("dst", "node"))
@@ -130,7 +135,6 @@ def connected_components(links: DataFrame, max_rounds: int = 100) -> DataFrame:
         labels = updated
         if changed == 0:
             return labels
-    raise RuntimeError(f"components did not converge in {max_rounds} rounds")
 
 
 def copurchase_product_components(sales: DataFrame, min_pair_orders: int = 3) -> DataFrame:

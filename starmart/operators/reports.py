@@ -57,11 +57,11 @@ def margin_roi_correlation(product_360: DataFrame) -> DataFrame:
         F.col("total_profit").isNotNull()
         & F.col("total_revenue").isNotNull() & (F.col("total_revenue") != 0)
         & F.col("total_cost").isNotNull() & (F.col("total_cost") != 0))
-    profit = F.col("total_profit").cast("double")
-    pairs = usable.select((profit / F.col("total_revenue").cast("double")).alias("m"),
-                          (profit / F.col("total_cost").cast("double")).alias("r"))
-    stats = pairs.agg(F.count(F.lit(1)).alias("products"), F.corr("m", "r").alias("c"),
-                      F.var_samp("m").alias("vm"), F.var_samp("r").alias("vr"))
+    # whole cents are exact doubles, so equal ratios are equal numbers and their variance is 0
+    profit, revenue, cost = ((F.col(c) * 100).cast("double") for c in ("total_profit", "total_revenue", "total_cost"))
+    pairs = usable.select((profit / revenue).alias("m"), (profit / cost).alias("r"))
+    stats = pairs.agg(F.count(F.lit(1)).alias("products"), F.try_divide(F.covar_samp("m", "r"), F.stddev_samp("m") * F.stddev_samp("r")).alias("c"),
+                      (F.max("m") - F.min("m")).alias("vm"), (F.max("r") - F.min("r")).alias("vr"))
     degenerate = (F.col("products") < 2) | (F.col("vm") == 0) | (F.col("vr") == 0)
     return stats.select(F.col("products").cast("long"),
                         F.when(degenerate, F.lit(None)).otherwise(F.col("c")).cast("double")

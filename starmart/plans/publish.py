@@ -38,7 +38,7 @@ from starmart.sources.schemas import FACT_BUSINESS_COLUMNS, FACT_SALES
 
 DATABASE = "starmart"
 
-# Dashboard display names of the four reporting tables, in column order.
+# Dashboard display names of the four reporting tables, in column order; None hides a column.
 DISPLAY_NAMES = {
     "customer_360": {
         "customer_key": "customer_key", "customer_name": "Customer Name", "country": "Country",
@@ -52,7 +52,7 @@ DISPLAY_NAMES = {
         "profit_contribution_pct": "Profit Contribution %",
     },
     "product_360": {
-        "product_key": "product_key", "category": "Category", "product_name": "Product Name",
+        "product_key": None, "category": "Category", "product_name": "Product Name",
         "requires_maintenance": "Requires Maintenance", "order_count": "Order Count",
         "total_units_sold": "Total Units Sold", "total_revenue": "Total Revenue", "total_cost": "Total Cost",
         "total_profit": "Total Profit", "average_selling_price": "Average Selling Price",
@@ -86,7 +86,7 @@ def _quote(name: str) -> str:
 
 
 def publish_table(df: DataFrame, name: str, root: str, database: str = DATABASE,
-                  display_names: dict[str, str] | None = None) -> tuple[str, int]:
+                  display_names: dict[str, str | None] | None = None) -> tuple[str, int]:
     """Write ``df`` to a new version folder and repoint view ``database.name`` at it.
 
     Returns the version folder and the number of rows written. With
@@ -99,7 +99,7 @@ def publish_table(df: DataFrame, name: str, root: str, database: str = DATABASE,
     source = f"parquet.{_quote(path)}"
     spark.sql(f"CREATE OR REPLACE VIEW {_quote(database)}.{_quote(name)} AS SELECT * FROM {source}")
     if display_names:
-        cols = ", ".join(f"{_quote(c)} AS {_quote(display_names.get(c, c))}" for c in df.columns)
+        cols = ", ".join(f"{_quote(c)} AS {_quote(display_names.get(c, c))}" for c in df.columns if display_names.get(c, c))
         spark.sql(f"CREATE OR REPLACE VIEW {_quote(database)}.{_quote(name + '_display')} "
                   f"AS SELECT {cols} FROM {source}")
     return path, spark.read.parquet(path).count()

@@ -12,6 +12,7 @@ import os
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from starmart.sources.schemas import TABLES
@@ -73,9 +74,14 @@ def read_csv_table(spark: SparkSession, path: str, name: str, declared: StructTy
 
     The header must name the declared columns in the declared order
     (``enforceSchema`` off makes Spark check it); a quoted value may follow
-    spaces. Values that do not parse fail the read instead of becoming null.
+    spaces. Exports without a load time get a null ``loaded_at``. Values that do not parse fail the read instead of becoming null.
     """
     declared = declared or TABLES[name]
+    header = {c.strip() for c in spark.read.option("header", True).csv(path).columns}
+    if "loaded_at" in declared.fieldNames() and "loaded_at" not in header:
+        present = StructType([f for f in declared if f.name != "loaded_at"])
+        rows = read_csv_table(spark, path, name, present)
+        return rows.withColumn("loaded_at", F.lit(None).cast("timestamp")).select(*declared.fieldNames())
     return (spark.read.schema(declared)
             .option("header", True)
             .option("enforceSchema", False)
