@@ -6,9 +6,11 @@ scores are an exact estimate of what is still to come, then returns
 segmentations from the best downwards.
 
 No piece reaches from a word into the white space after it, so a text's lattice
-falls apart into units of one word with the spaces before it. Frequent units are
-searched once per task. A text's n best segmentations differ from its best only
-in the n - 1 units whose second choice costs least.
+falls apart into units of one word with the spaces before it. Units new to a task
+go through the forward pass together, as columns of one array, which also gives
+the score of each unit's second choice. A text's n best segmentations differ from
+its best only in the n - 1 units whose second choice costs least; only these are
+searched backwards.
 """
 
 from __future__ import annotations
@@ -16,7 +18,7 @@ from __future__ import annotations
 import heapq
 import re
 from array import array
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
 from itertools import count
 from math import log
@@ -29,6 +31,9 @@ from pyspark.sql import functions as F
 
 #: Units in each of the two generations that a task remembers; results don't depend on it.
 REMEMBERED = 300_000
+#: Characters of text whose new units share a forward pass, units that share its arrays, and the longest of them;
+#: longer ones go one by one. Results don't depend on these.
+TOGETHER, COLUMNS, LONGEST = 1_000_000, 16_384, 32
 
 
 class Pieces(dict):
@@ -55,6 +60,71 @@ class Pieces(dict):
         apart = [re.escape(c) for c in ".,;:!?" if not any(re.search(letter + re.escape(c), t) for t in self.pieces)]
         self.unit = re.compile(rf" *(?:{letter}+(?=[{''.join(apart)}])|[^ \n]+)|\n| +" if apart else r" *[^ \n]+|\n| +")
         self.choices, self.older = lru_cache(20_000)(self.nbest), {}
+        self._index()
+
+    def _index(self) -> None:
+        """The pieces as a trie in arrays: (node, letter) in ``steps`` leads to the node in ``leads``."""
+        self.letters = np.zeros(0x110000, np.int64)
+        single = [ord(t) for t in self.pieces if len(t) == 1]
+        self.letters[single] = np.arange(1, len(single) + 1)
+        self.width = len(single) + 1
+        nodes = {t: k for k, t in enumerate(sorted({""} | {t for t in self.known if all(c in self.pieces for c in t)}))}
+        steps = sorted((nodes[t[:-1]] * self.width + int(self.letters[ord(t[-1])]), k) for t, k in nodes.items() if t)
+        self.steps, self.leads = np.array(steps, np.int64).reshape(-1, 2).T.copy()
+        self.scores = np.array([self.pieces.get(t, (0, float("-inf")))[1] for t in nodes])
+        self.ids = np.array([self.pieces.get(t, (0, 0))[0] for t in nodes], np.int32)
+        self.sizes = np.array([len(t) for t in nodes])
+
+    def learn(self, units: set[str]) -> None:
+        """Adds ``units`` to those known, many in one forward pass."""
+        new = []
+        for unit in units:
+            if unit not in self:
+                if known := self.older.get(unit):
+                    self[unit] = known
+                elif len(unit) <= LONGEST:
+                    new.append(unit)
+        new.sort(key=len)
+        for k in range(0, len(new), COLUMNS):
+            self._learn(new[k:k + COLUMNS])
+
+    def _learn(self, units: list[str]) -> None:
+        sizes = np.fromiter(map(len, units), np.int64, len(units))
+        longest = int(sizes.max())
+        letters = self.letters[np.array(units, f"<U{longest}").view(np.uint32).reshape(len(units), longest).T]
+        spelt = (letters == 0).sum(axis=0) > longest - sizes  # these hold characters without a piece and go one by one
+        best = np.full((longest + 1, len(units)), float("-inf"))
+        best[0] = 0
+        second, last = np.full_like(best, float("-inf")), np.zeros(best.shape, np.int64)
+        for i in range(longest):
+            rows, node = np.flatnonzero((sizes > i) & ~spelt), 0
+            for j in range(i, longest):
+                step = node * self.width + letters[j, rows]
+                at = np.minimum(np.searchsorted(self.steps, step), len(self.steps) - 1)
+                fits = self.steps[at] == step
+                rows, node = rows[fits], self.leads[at[fits]]
+                if not len(rows):
+                    break
+                score, old = self.scores[node], best[j + 1, rows]
+                first = best[i, rows] + score
+                second[j + 1, rows] = np.maximum(np.maximum(second[j + 1, rows], second[i, rows] + score), np.minimum(old, first))
+                better = first > old
+                best[j + 1, rows[better]], last[j + 1, rows[better]] = first[better], node[better]
+        every = np.arange(len(units))
+        ids, place, at = np.full((len(units), longest), -1, np.int32), longest, np.where(spelt, 0, sizes)
+        while at.any():
+            place -= 1
+            node = last[at, every]
+            ids[:, place] = np.where(at > 0, self.ids[node], -1)
+            at = at - np.where(at > 0, self.sizes[node], 0)
+        ends = np.cumsum((ids >= 0).sum(axis=1) * 4).tolist()
+        joined = ids[ids >= 0].astype("<i4").tobytes()
+        top = best[sizes, every]
+        with np.errstate(invalid="ignore"):
+            costs = (top - second[sizes, every]).tolist()
+        for unit, start, end, score, cost, alone in zip(units, [0, *ends], ends, top.tolist(), costs, spelt.tolist()):
+            if not alone:
+                self[unit] = joined[start:end], score, cost
 
     def _forward(self, unit: str) -> tuple[list[float], list[list[tuple[int, float, tuple[int, ...]]]]]:
         """The best score up to each place of ``unit``, and the pieces that end there as (start, score, ids)."""
@@ -124,16 +194,31 @@ class Pieces(dict):
     def units(self, text: str) -> list[str]:
         return self.unit.findall(" " + text) if text else []
 
-    def segment(self, text: str, n: int) -> tuple[bytes, list[tuple[float, list[tuple[int, int, tuple[int, ...]]]]]]:
-        """The best ids as little-endian bytes, and up to ``n`` (score, edits), best first.
+    def segment_all(self, texts: Iterable[str], n: int) -> Iterator[tuple[bytes, list]]:
+        """``segment`` of each text, in order."""
+        split, size = [], 0
+        for text in texts:
+            split.append(self.units(text))
+            size += len(text)
+            if size >= TOGETHER:
+                yield from self._segment_group(split, n)
+                split, size = [], 0
+        yield from self._segment_group(split, n)
 
-        An edit (start, old, ids) puts ``ids`` in place of ``old`` ids of the
-        best segmentation from place ``start`` on; the best has no edits.
-        """
+    def _segment_group(self, split: list[list[str]], n: int) -> Iterator[tuple[bytes, list]]:
         if len(self) > REMEMBERED:
             self.older = dict(self)
             self.clear()
-        units = self.units(text)
+        self.learn(set().union(*split))
+        for units in split:
+            yield self.segment(units, n)
+
+    def segment(self, units: list[str], n: int) -> tuple[bytes, list[tuple[float, list[tuple[int, int, tuple[int, ...]]]]]]:
+        """The best ids of a text's ``units`` as little-endian bytes, and up to ``n`` (score, edits), best first.
+
+        An edit (start, old, ids) puts ``ids`` in place of ``old`` ids of the
+        best segmentation from place ``start`` on; the best has no edits.
+        """
         if not units:
             return b"", [(0.0, [])]
         parts, scores, costs = zip(*map(self.__getitem__, units))
@@ -141,10 +226,10 @@ class Pieces(dict):
         near = np.flatnonzero(gaps <= np.partition(gaps, n - 2)[n - 2]) if 1 < n <= len(gaps) else np.arange(len(gaps))
         found: list[tuple[float, list]] = [(0.0, [])]
         for u in sorted(near[np.argsort(gaps[near], kind="stable")[:n - 1]].tolist()):
-            choices = self.choices(units[u], n)
             start, old = sum(map(len, parts[:u])) // 4, len(parts[u]) // 4
-            grown = [(score + other - choices[0][0], edits + [(start, old, ids)] * bool(k))
-                     for score, edits in found for k, (other, ids) in enumerate(choices)]
+            own = tuple(array("i", parts[u]))
+            changes = [(other - scores[u], [(start, old, ids)]) for other, ids in self.choices(units[u], n) if ids != own]
+            grown = [(score + less, edits + edit) for score, edits in found for less, edit in [(0.0, []), *changes]]
             found = sorted(grown, key=lambda x: -x[0])[:n]
         return b"".join(parts), [(best + score, edits) for score, edits in found]
 
@@ -170,8 +255,7 @@ def encode(docs: DataFrame, model: str, n: int = 4, key: str = "doc_id", text: s
         pieces = Pieces(model, ranked)
         for batch in batches:
             ids, others = [], []
-            for t in batch.column(1):
-                best, found = pieces.segment(t.as_py() or "", n)
+            for best, found in pieces.segment_all((t.as_py() or "" for t in batch.column(1)), n):
                 ids.append(best)
                 others.append([{"score": s, "edits": [{"start": a, "old": o, "ids": i} for a, o, i in edits]} for s, edits in found])
             ends = np.cumsum([0, *(len(x) // 4 for x in ids)]).astype(np.int32)
