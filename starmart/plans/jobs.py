@@ -1,7 +1,8 @@
 """Report jobs: each reads the star tables under a folder and returns one report.
 
 Every job takes ``(spark, folder)`` and returns a lazy DataFrame over the whole
-tables; nothing is collected. Parameters take the library defaults
+tables; nothing is collected. Jobs that take ``root`` also write their result
+as a table there (by default in the session's warehouse) and return that table. Parameters take the library defaults
 (``as_of`` 2025-01-01, ``sla_days`` 7) and can be passed by keyword.
 """
 
@@ -13,7 +14,6 @@ from starmart.config import DEFAULTS
 from starmart.operators import baskets as bk
 from starmart.operators import behaviour as bh
 from starmart.operators import customers as cu
-from starmart.operators import dimensions as dm
 from starmart.operators import estimates as es
 from starmart.operators import logistics as lo
 from starmart.operators import mix as mx
@@ -22,7 +22,7 @@ from starmart.operators import products as pr
 from starmart.operators import quality as qa
 from starmart.operators import reports as rp
 from starmart.operators import trends as tr
-from starmart.plans import publish
+from starmart.plans import loads, publish
 from starmart.sources import landed_csv, read_star, read_table
 
 
@@ -144,9 +144,8 @@ def fact_duplicate_report(spark: SparkSession, folder: str) -> DataFrame:
     return qa.fact_duplicate_report(read_table(spark, folder, "fact_sales"))
 
 
-def orphan_fact_lines(spark: SparkSession, folder: str) -> DataFrame:
-    s = read_star(spark, folder)
-    return qa.orphan_fact_lines(s.sales, s.products, s.customers)
+def orphan_fact_lines(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    return loads.quarantine_orphans(spark, folder, root)
 
 
 def country_spelling_variants(spark: SparkSession, folder: str) -> DataFrame:
@@ -175,32 +174,31 @@ def product_first_sale_lag(spark: SparkSession, folder: str) -> DataFrame:
     return qa.product_first_sale_lag(s.sales, s.products)
 
 
-def conform_product_dimension(spark: SparkSession, folder: str) -> DataFrame:
-    return dm.conform_product_dimension(read_table(spark, folder, "dim_products"))
+def conform_product_dimension(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    return loads.conform_product_dimension(spark, folder, root)
 
 
-def conform_customer_dimension(spark: SparkSession, folder: str) -> DataFrame:
-    return dm.conform_customer_dimension(read_table(spark, folder, "dim_customers"))
+def conform_customer_dimension(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    return loads.conform_customer_dimension(spark, folder, root)
 
 
-def customer_360_conformed(spark: SparkSession, folder: str, as_of=DEFAULTS.as_of) -> DataFrame:
-    s = read_star(spark, folder)
-    return cu.customer_360(s.sales, dm.conform_customer_dimension(s.customers),
-                           dm.conform_product_dimension(s.products), as_of)
+def customer_360_conformed(spark: SparkSession, folder: str, as_of=DEFAULTS.as_of, root: str | None = None) -> DataFrame:
+    mart = cu.customer_360(read_table(spark, folder, "fact_sales"), loads.conform_customer_dimension(spark, folder, root),
+                           loads.conform_product_dimension(spark, folder, root), as_of)
+    return publish.published(mart, "customer_360_conformed", root)
 
 
-def product_360_conformed(spark: SparkSession, folder: str) -> DataFrame:
-    s = read_star(spark, folder)
-    return pr.product_360(s.sales, dm.conform_product_dimension(s.products))
+def product_360_conformed(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    mart = pr.product_360(read_table(spark, folder, "fact_sales"), loads.conform_product_dimension(spark, folder, root))
+    return publish.published(mart, "product_360_conformed", root)
 
 
-def customer_dimension_upsert(spark: SparkSession, folder: str) -> DataFrame:
-    return dm.customer_dimension_upsert(read_table(spark, folder, "dim_customers"),
-                                        read_table(spark, folder, "customer_updates"))
+def customer_dimension_upsert(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    return loads.merge_customer_feed(spark, folder, root)
 
 
-def customer_dimension_history(spark: SparkSession, folder: str) -> DataFrame:
-    return dm.customer_dimension_history(read_table(spark, folder, "customer_updates"))
+def customer_dimension_history(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    return loads.publish_customer_history(spark, folder, root)
 
 
 def category_monthly_profit(spark: SparkSession, folder: str) -> DataFrame:
@@ -267,8 +265,8 @@ def price_realization(spark: SparkSession, folder: str) -> DataFrame:
     return mx.price_realization(read_table(spark, folder, "fact_sales"))
 
 
-def ingest_landed_sales_csv(spark: SparkSession, folder: str) -> DataFrame:
-    return landed_csv.ingest_landed_sales_csv(read_table(spark, folder, "landed_sales_csv"))
+def ingest_landed_sales_csv(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    return loads.load_landed_csv(spark, folder, root)
 
 
 def csv_file_load_report(spark: SparkSession, folder: str) -> DataFrame:

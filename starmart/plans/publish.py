@@ -19,13 +19,16 @@ partition overwrite, leaving every other month's files untouched.
 
 from __future__ import annotations
 
+import base64
 import datetime as _dt
+import json
 import os
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructField, StructType
+from pyspark.sql.utils import AnalysisException
 
 from starmart.config import DEFAULTS
 from starmart.functions import as_date, month_start
@@ -105,6 +108,12 @@ def publish_table(df: DataFrame, name: str, root: str, database: str = DATABASE,
     return path, spark.read.parquet(path).count()
 
 
+def published(df: DataFrame, name: str, root: str | None = None) -> DataFrame:
+    """``df`` written as table ``name`` and read back, so a report and its table hold the same rows."""
+    path, _ = publish_table(df, name, root or default_root(df.sparkSession))
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def publish_bi_marts(spark: SparkSession, folder: str, root: str | None = None,
                      as_of=DEFAULTS.as_of, sla_days: int = DEFAULTS.sla_days,
                      display_names: bool = False) -> DataFrame:
@@ -136,26 +145,42 @@ def _version_folder(root: str, name: str) -> str:
     return os.path.join(root, name, f"version_{_dt.datetime.now(_dt.UTC):%Y%m%dT%H%M%S}_{uuid.uuid4().hex[:8]}")
 
 
-def write_curated_fact(sales: DataFrame, root: str, name: str = "fact_sales_by_month") -> str:
+def write_curated_fact(sales: DataFrame, root: str, name: str = "fact_sales_by_month", source: str = "") -> str:
     """Write order lines partitioned by order month to a new version folder and repoint the view.
 
-    Returns the version folder.
+    The view remembers ``source``, the folder that the lines come from, beside
+    its own folder. Returns the version folder.
     """
     spark = sales.sparkSession
     path = _version_folder(root, name)
-    with_order_month(sales).write.mode("errorifexists").partitionBy("order_month").parquet(path)
+    with_order_month(sales).hint("rebalance", F.col("order_month")).write.mode("errorifexists").partitionBy("order_month").parquet(path)
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quote(DATABASE)}")
-    spark.sql(f"CREATE OR REPLACE VIEW {_quote(DATABASE)}.{_quote(name)} AS SELECT * FROM parquet.{_quote(path)}")
+    place = base64.b64encode(json.dumps([root, source, path]).encode()).decode()
+    spark.sql(f"CREATE OR REPLACE VIEW {_quote(DATABASE)}.{_quote(name)} TBLPROPERTIES ('starmart.place' = '{place}') "
+              f"AS SELECT * FROM parquet.{_quote(path)}")
     return path
 
 
+def curated_folder(spark: SparkSession, root: str, source: str, name: str = "fact_sales_by_month") -> str | None:
+    """Where the published curated table of ``source`` under ``root`` lives; None if another or none is published."""
+    try:
+        rows = spark.sql(f"SHOW TBLPROPERTIES {_quote(DATABASE)}.{_quote(name)}").collect()
+    except AnalysisException:
+        return None
+    for key, value in rows:
+        if key == "starmart.place":
+            of_root, of_source, path = json.loads(base64.b64decode(value))
+            return path if (of_root, of_source) == (root, source) else None
+    return None
+
+
 def write_fact_by_order_month(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Write every order line, unchanged, as a curated table partitioned by order month.
 
     The source is read with its declared schema and rejected on any mismatch.
     Returns the written table, read back with its declared schema.
     """
-    path = write_curated_fact(read_table(spark, folder, "fact_sales"), root or default_root(spark))
+    path = write_curated_fact(read_table(spark, folder, "fact_sales"), root or default_root(spark), source=folder)
     return read_curated(spark, path)
 
 
@@ -176,22 +201,26 @@ def backfill_order_month(spark: SparkSession, sales: DataFrame, curated_path: st
     """Replace one month of the curated table with the collapsed raw lines of that month.
 
     Only the chosen month's partition is rewritten (dynamic partition overwrite);
-    running it twice gives the same table. Returns the month's rows afterwards.
+    a month without raw lines becomes empty. Running it twice gives the same
+    table. Returns the month's rows afterwards.
     """
     first = as_date(month)
     in_month = (F.col("order_date") >= first) & (F.col("order_date") < F.add_months(first, 1))
-    rows = with_order_month(collapse_copies(sales.where(in_month)))
-    if rows.isEmpty():
-        raise ValueError(f"no order lines in the month of {month}; the curated table was not changed")
-    (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("order_month").parquet(curated_path))
+    raw = sales.where(in_month)
+    if raw.isEmpty():  # a dynamic overwrite replaces only partitions that it has rows for
+        day = spark.range(1).select(first.cast("string")).first()[0]
+        raw.write.mode("overwrite").parquet(os.path.join(curated_path, f"order_month={day}"))
+    else:
+        (with_order_month(collapse_copies(raw)).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("order_month").parquet(curated_path))
+    spark.catalog.refreshByPath(curated_path)
     return (read_curated(spark, curated_path).where(F.col("order_month") == first)
             .select(*[f.name for f in FACT_SALES.fields]))
 
 
 def backfill_order_month_job(spark: SparkSession, folder: str, month=_dt.date(2024, 6, 1),
                              curated_path: str | None = None, root: str | None = None) -> DataFrame:
-    """Backfill one month of the curated table; builds the curated table first when none is given."""
-    sales = read_table(spark, folder, "fact_sales")
-    path = curated_path or write_curated_fact(sales, root or default_root(spark))
+    """Backfill one month of the folder's curated table, which is built first where none is published yet."""
+    sales, root = read_table(spark, folder, "fact_sales"), root or default_root(spark)
+    path = curated_path or curated_folder(spark, root, folder) or write_curated_fact(sales, root, source=folder)
     return backfill_order_month(spark, sales, path, month)

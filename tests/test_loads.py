@@ -1,42 +1,94 @@
-"""Load jobs: files load once, the feed merge is idempotent, and written tables hold the reports' rows."""
+"""Load jobs: files load once, stopped loads resume, folders stay apart, and written tables hold the reports' rows."""
 
 from __future__ import annotations
 
+import datetime as dt
+
+import pytest
 from pyspark.sql import functions as F
 
 from starmart.operators import dimensions as dm
-from starmart.plans import jobs, loads
-from starmart.sources import read_table
+from starmart.operators import quality as qa
+from starmart.plans import jobs, loads, publish
+from starmart.sources import landed_csv, read_star, read_table
+
+
+def rows(df):
+    return sorted(map(str, df.collect()))
 
 
 def test_landed_files_load_once(spark, sf001, scratch):
-    first = {r.file_name: (r.good_lines, r.bad_lines) for r in loads.load_landed_csv(spark, sf001, scratch).collect()}
-    report = {r.file_name: (r.good_lines, r.bad_lines) for r in jobs.csv_file_load_report(spark, sf001).collect()}
-    assert first == report
-    again = loads.load_landed_csv(spark, sf001, scratch).collect()
-    assert again == []
-    loaded = spark.read.parquet(f"{scratch}/fact_sales_landed")
-    expected = jobs.ingest_landed_sales_csv(spark, sf001)
-    assert sorted(loaded.select(*expected.columns).collect()) == sorted(expected.collect())
-    bad = spark.read.parquet(f"{scratch}/fact_sales_landed_quarantine")
+    expected = rows(landed_csv.ingest_landed_sales_csv(read_table(spark, sf001, "landed_sales_csv")))
+    assert rows(jobs.ingest_landed_sales_csv(spark, sf001, scratch)) == expected
+    files = loads.landed_tables(spark, sf001, scratch)["files"]
+    loaded = spark.read.parquet(files).count()
+    assert rows(jobs.ingest_landed_sales_csv(spark, sf001, scratch)) == expected
+    assert spark.read.parquet(files).count() == loaded
+    bad = loads.quarantined_csv_lines(spark, sf001, scratch)
+    report = jobs.csv_file_load_report(spark, sf001)
     assert bad.where(F.col("reason").isNull()).count() == 0
-    assert bad.count() == sum(b for _, b in report.values())
-
-
-def test_feed_merge_is_idempotent(spark, sf001, scratch):
-    once = sorted(loads.merge_customer_feed(spark, sf001, scratch).collect())
-    twice = sorted(loads.merge_customer_feed(spark, sf001, scratch).collect())
-    assert once == twice
-    direct = dm.customer_dimension_upsert(read_table(spark, sf001, "dim_customers"),
-                                          read_table(spark, sf001, "customer_updates")).drop("last_change_id")
-    assert once == sorted(direct.collect())
-
-
-def test_published_tables_hold_the_report_rows(spark, sf001, scratch):
-    counts = {r.table_name: r.row_count for r in loads.publish_conformed_dimensions(spark, sf001, scratch).collect()}
-    assert counts["dim_products_conformed"] == jobs.conform_product_dimension(spark, sf001).count()
-    assert counts["dim_customers_conformed"] == jobs.conform_customer_dimension(spark, sf001).count()
-    history = loads.publish_customer_history(spark, sf001, scratch)
-    assert sorted(history.collect()) == sorted(jobs.customer_dimension_history(spark, sf001).collect())
-    orphans = loads.quarantine_orphans(spark, sf001, scratch)
-    assert orphans.count() == jobs.orphan_fact_lines(spark, sf001).count()
+    assert bad.count() == report.agg(F.sum("bad_lines")).first()[0]
+
+
+def test_a_load_stopped_between_its_writes_quarantines_every_bad_line(spark, sf001, scratch, monkeypatch):
+    write = loads._write_by_file
+
+    def stop(lines, path):
+        if path.endswith("quarantine"):
+            raise RuntimeError("stopped")
+        write(lines, path)
+    monkeypatch.setattr(loads, "_write_by_file", stop)
+    with pytest.raises(RuntimeError):
+        loads.load_landed_csv(spark, sf001, scratch)
+    monkeypatch.undo()
+    landed = read_table(spark, sf001, "landed_sales_csv")
+    assert loads.load_landed_csv(spark, sf001, scratch).count() == landed_csv.ingest_landed_sales_csv(landed).count()
+    expected = landed_csv.quarantined_lines(landed_csv.parse_landed_lines(landed))
+    assert loads.quarantined_csv_lines(spark, sf001, scratch).count() == expected.count() > 0
+
+
+def test_feed_merges_of_two_folders_stay_apart(spark, sf0001, sf001, scratch):
+    for folder in (sf0001, sf001, sf001):
+        direct = dm.customer_dimension_upsert(read_table(spark, folder, "dim_customers"),
+                                              read_table(spark, folder, "customer_updates"))
+        assert rows(jobs.customer_dimension_upsert(spark, folder, scratch)) == rows(direct)
+        assert spark.table("starmart.dim_customers").count() == direct.count()
+
+
+def test_reports_are_read_from_the_tables_they_write(spark, sf001, scratch):
+    s = read_star(spark, sf001)
+    history = dm.customer_dimension_history(read_table(spark, sf001, "customer_updates"))
+    for job, table, direct in [
+            (jobs.conform_product_dimension, "dim_products_conformed", dm.conform_product_dimension(s.products)),
+            (jobs.conform_customer_dimension, "dim_customers_conformed", dm.conform_customer_dimension(s.customers)),
+            (jobs.customer_dimension_history, "dim_customers_history", history),
+            (jobs.orphan_fact_lines, "fact_sales_orphans", qa.orphan_fact_lines(s.sales, s.products, s.customers))]:
+        assert rows(job(spark, sf001, root=scratch)) == rows(direct) == rows(spark.table(f"starmart.{table}"))
+    for job, table in [(jobs.customer_360_conformed, "customer_360_conformed"), (jobs.product_360_conformed, "product_360_conformed")]:
+        assert rows(job(spark, sf001, root=scratch)) == rows(spark.table(f"starmart.{table}"))
+
+
+def test_backfills_stay_in_place_and_touch_no_other_month(spark, sf001, scratch):
+    june, july, never = dt.date(2024, 6, 1), dt.date(2024, 7, 1), dt.date(1990, 1, 1)
+    before = publish.write_fact_by_order_month(spark, sf001, scratch)
+    path = publish.curated_folder(spark, scratch, sf001)
+    files = {f for f in before.where(~F.coalesce(F.col("order_month").isin(june, july), F.lit(False)))
+             .select(F.input_file_name()).distinct().toPandas().iloc[:, 0]}
+    fixed = {m: rows(jobs.backfill_order_month(spark, sf001, m, scratch)) for m in (june, july)}
+    assert jobs.backfill_order_month(spark, sf001, never, scratch).count() == 0
+    assert publish.curated_folder(spark, scratch, sf001) == path
+    after = publish.read_curated(spark, path)
+    for month, lines in fixed.items():
+        assert rows(after.where(F.col("order_month") == month).drop("order_month")) == lines
+    kept = after.where(~F.coalesce(F.col("order_month").isin(june, july), F.lit(False)))
+    assert {f for f in kept.select(F.input_file_name()).distinct().toPandas().iloc[:, 0]} == files
+
+
+def test_a_month_whose_lines_were_withdrawn_becomes_empty(spark, sf0001, scratch):
+    sales = read_table(spark, sf0001, "fact_sales")
+    path = publish.write_curated_fact(sales, scratch)
+    month = dt.date(2024, 6, 1)
+    total = publish.read_curated(spark, path).where(~F.col("order_month").eqNullSafe(F.lit(month))).count()
+    left = sales.where(F.trunc("order_date", "month") != month)
+    assert publish.backfill_order_month(spark, left, path, month).count() == 0
+    assert publish.read_curated(spark, path).count() == total
