@@ -41,12 +41,13 @@ def broadcast_if_small(df: DataFrame, max_rows: int | None = None, source: DataF
     """Hint a broadcast of ``df`` only when a count proves it has at most ``max_rows`` rows.
 
     ``source`` is a table that ``df`` was derived from without adding rows
-    (a filter or aggregation of it); counting the source is a scan with no
-    shuffle, and its row count bounds ``df``'s.
+    (a filter or aggregation of it); counting a Parquet source reads only its
+    footers, and its row count bounds ``df``'s. Without a source, pass a
+    materialized ``df``, or counting it computes it twice.
     """
     bound = DEFAULTS.max_broadcast_rows if max_rows is None else max_rows
     counted = df if source is None else source
-    if counted.limit(bound + 1).count() <= bound:
+    if counted.count() <= bound:
         return F.broadcast(df)
     return df
 

@@ -189,7 +189,7 @@ def unsold_products(sales: DataFrame, products: DataFrame) -> DataFrame:
     catalog = (products.where(F.col("product_key").isNotNull())
                .groupBy("product_key")
                .agg(F.count(F.lit(1)).alias("versions"), F.max("start_date").alias("latest_start_date")))
-    sold = sales.select("product_key").distinct()
+    sold = materialize(sales.select("product_key").distinct())
     return catalog.join(broadcast_if_small(sold), "product_key", "left_anti")
 
 
@@ -197,7 +197,7 @@ def product_first_sale_lag(sales: DataFrame, products: DataFrame) -> DataFrame:
     """Per catalog product key: introduction date, first dated sale, and the days between."""
     catalog = (products.where(F.col("product_key").isNotNull())
                .groupBy("product_key").agg(F.min("start_date").alias("start_date")))
-    first = (sales.where(F.col("order_date").isNotNull())
-             .groupBy("product_key").agg(F.min("order_date").alias("first_sale_date")))
+    first = materialize(sales.where(F.col("order_date").isNotNull())
+                        .groupBy("product_key").agg(F.min("order_date").alias("first_sale_date")))
     return (catalog.join(broadcast_if_small(first), "product_key", "left")
             .withColumn("days_to_first_sale", F.datediff("first_sale_date", "start_date")))

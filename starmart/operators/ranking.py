@@ -2,21 +2,19 @@
 
 ``ntile`` and a running sum over a whole table plan in Spark as a window with no
 partition key, which sends every row to one task. Here the order is split into
-contiguous ranges whose boundaries are fixed as literals:
-
-1. sample the leading sort keys and pick boundaries on the Spark driver (a bounded
-   sample, so the Spark driver holds a few thousand rows whatever the table size);
-2. give every row its range with a binary search over the literal boundaries;
-3. count (or sum) each range and prefix-sum that small table on the Spark driver;
-4. number (or running-sum) rows inside each range and add the range's offset,
-   joined from a broadcast table with one row per range.
-
-The leading keys end with a near-unique key, so heavily tied metrics still
-spread across ranges. Boundaries affect only balance, never the result: ranges
-are contiguous in the total order because the range id is a monotone function
-of the leading keys, and everything after step 1 is a deterministic function of
-row values, so a recomputed partition after an executor loss is identical.
-Small inputs use one range, which is the plain window.
+contiguous ranges:
+
+1. ``repartitionByRange`` on all sort keys cuts the rows into ranges; each row
+   keeps its partition's number, and the result is written once, so every later
+   step sees the same ranges;
+2. each range is counted (or summed), and that small table is prefix-summed on
+   the Spark driver, one row per range;
+3. rows are numbered (or running-summed) inside each range, and the range's
+   offset is added, joined from a broadcast table with one row per range.
+
+The keys end with those that break every tie, so heavily tied metrics still
+spread across ranges. Where the ranges are cut affects only balance, never the
+result. Small inputs use one range, which is the plain window.
 """
 
 from __future__ import annotations
@@ -26,9 +24,9 @@ from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import NumericType
 
 from starmart.config import DEFAULTS
+from starmart.operators.physical import materialize
 
 
 @dataclass(frozen=True)
@@ -45,62 +43,13 @@ class SortKey:
             return c.desc_nulls_first() if self.nulls_first else c.desc_nulls_last()
         return c.asc_nulls_first() if self.nulls_first else c.asc_nulls_last()
 
-    def normalized(self) -> tuple[Column, Column]:
-        """(null rank, value) whose ascending order equals this key's order; numeric columns only."""
-        c = F.col(self.column)
-        null_rank = F.when(c.isNull(), 0 if self.nulls_first else 2).otherwise(1)
-        value = F.coalesce(-c if self.descending else c, F.lit(0))
-        return null_rank, value
-
-
-def _tuple_less(cols: list[Column], bound: tuple) -> Column:
-    """Lexicographic ``cols < bound`` against literal values."""
-    result = F.lit(False)
-    for col, val in reversed(list(zip(cols, bound))):
-        lit = F.lit(val)
-        result = (col < lit) | ((col == lit) & result)
-    return result
-
-
-def _range_id(cols: list[Column], bounds: list[tuple]) -> Column:
-    """Number of boundaries at or below the row's tuple, by binary search."""
 
-    def search(lo: int, hi: int) -> Column:
-        if lo == hi:
-            return F.lit(lo)
-        mid = (lo + hi) // 2
-        return F.when(_tuple_less(cols, bounds[mid]), search(lo, mid)).otherwise(search(mid + 1, hi))
-
-    return search(0, len(bounds))
-
-
-def _assign_ranges(df: DataFrame, keys: list[SortKey], range_keys: int, n: int,
-                   rows_per_range: int, max_ranges: int, seed: int) -> tuple[DataFrame, int]:
+def _assign_ranges(df: DataFrame, keys: list[SortKey], n: int, rows_per_range: int, max_ranges: int) -> tuple[DataFrame, int]:
     """Add ``_range``; returns the frame and the number of ranges."""
     ranges = max(1, min(max_ranges, -(-n // max(1, rows_per_range))))
     if ranges == 1:
         return df.withColumn("_range", F.lit(0)), 1
-    norm: list[Column] = []
-    for k in keys[:range_keys]:
-        if not isinstance(df.schema[k.column].dataType, NumericType):
-            break
-        norm.extend(k.normalized())
-    if not norm:
-        return df.withColumn("_range", F.lit(0)), 1
-    names = [f"_k{i}" for i in range(len(norm))]
-    per_range_sample = 64
-    fraction = min(1.0, ranges * per_range_sample / n)
-    sample = (df.select(*[c.alias(nm) for c, nm in zip(norm, names)])
-              .sample(fraction=fraction, seed=seed).collect())
-    tuples = sorted(tuple(r[nm] for nm in names) for r in sample)
-    bounds: list[tuple] = []
-    if tuples:
-        step = len(tuples) / ranges
-        for i in range(1, ranges):
-            b = tuples[min(len(tuples) - 1, int(i * step))]
-            if not bounds or b > bounds[-1]:
-                bounds.append(b)
-    return df.withColumn("_range", _range_id(norm, bounds)), len(bounds) + 1
+    return materialize(df.repartitionByRange(ranges, *[k.order() for k in keys]).withColumn("_range", F.spark_partition_id())), ranges
 
 
 def _offsets(df: DataFrame, agg: Column, ranges: int) -> list:
@@ -131,18 +80,15 @@ def _with_offsets(df: DataFrame, columns: dict[str, tuple[list, str]]) -> DataFr
 
 
 def global_position(df: DataFrame, keys: list[SortKey], out: str, n: int | None = None,
-                    range_keys: int = 2, rows_per_range: int | None = None,
-                    max_ranges: int | None = None, seed: int = 17) -> tuple[DataFrame, int]:
+                    rows_per_range: int | None = None, max_ranges: int | None = None) -> tuple[DataFrame, int]:
     """Add ``out``, the 1-based position of each row in the total order ``keys``.
 
-    ``keys`` must be a total order (the last keys break every tie). Range
-    boundaries use the leading numeric keys among the first ``range_keys``.
-    Returns the frame and the row count.
+    ``keys`` must be a total order (the last keys break every tie). Returns the frame and the row count.
     """
     rows_per_range = rows_per_range or DEFAULTS.rows_per_range
     max_ranges = max_ranges or DEFAULTS.max_ranges
     n = df.count() if n is None else n
-    ranged, ranges = _assign_ranges(df, keys, range_keys, n, rows_per_range, max_ranges, seed)
+    ranged, ranges = _assign_ranges(df, keys, n, rows_per_range, max_ranges)
     within = F.row_number().over(Window.partitionBy("_range").orderBy(*[k.order() for k in keys]))
     if ranges == 1:
         return ranged.withColumn(out, within.cast("long")).drop("_range"), n
@@ -174,8 +120,8 @@ def add_ntile(df: DataFrame, keys: list[SortKey], out: str, buckets: int = 5, **
 
 
 def add_running_sum(df: DataFrame, keys: list[SortKey], value: str, out: str,
-                    n: int | None = None, range_keys: int = 2, rows_per_range: int | None = None,
-                    max_ranges: int | None = None, seed: int = 23) -> DataFrame:
+                    n: int | None = None, rows_per_range: int | None = None,
+                    max_ranges: int | None = None) -> DataFrame:
     """Add ``out``, the sum of ``value`` over all rows up to and including this one in ``keys`` order.
 
     Nulls are skipped; the sum is null until the first non-null value.
@@ -183,7 +129,7 @@ def add_running_sum(df: DataFrame, keys: list[SortKey], value: str, out: str,
     rows_per_range = rows_per_range or DEFAULTS.rows_per_range
     max_ranges = max_ranges or DEFAULTS.max_ranges
     n = df.count() if n is None else n
-    ranged, ranges = _assign_ranges(df, keys, range_keys, n, rows_per_range, max_ranges, seed)
+    ranged, ranges = _assign_ranges(df, keys, n, rows_per_range, max_ranges)
     frame = (Window.partitionBy("_range").orderBy(*[k.order() for k in keys])
              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     within = F.sum(value).over(frame)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
 from starmart.functions import month_start, ratio
-from starmart.operators.physical import broadcast_if_small
+from starmart.operators.physical import broadcast_if_small, materialize
 from starmart.operators.star_joins import lines_with_products
 
 MONEY_TOTAL = DecimalType(38, 2)
@@ -60,7 +60,7 @@ def month_calendar(months: DataFrame, column: str = "month_start") -> DataFrame:
 
 def monthly_trends_dense(sales: DataFrame, products: DataFrame) -> DataFrame:
     """Monthly trends over a gap-free calendar; empty months have profit 0, lags are calendar offsets."""
-    months = monthly_profit(sales, products)
+    months = materialize(monthly_profit(sales, products))
     return _growth(fill_calendar(month_calendar(months), months))
 
 
@@ -88,8 +88,8 @@ def category_yoy_growth(sales: DataFrame, products: DataFrame) -> DataFrame:
     missing year gives a null comparison. Both sides hold categories times years.
     """
     lines = lines_with_products(sales.where(F.col("order_date").isNotNull()), products, ("category",))
-    yearly = (lines.groupBy("category", F.year("order_date").alias("sales_year"))
-              .agg(F.sum("profit_x").cast(MONEY_TOTAL).alias("profit")))
+    yearly = materialize(lines.groupBy("category", F.year("order_date").alias("sales_year"))
+                         .agg(F.sum("profit_x").cast(MONEY_TOTAL).alias("profit")))
     before = yearly.select(F.col("category").alias("_category"),
                            (F.col("sales_year") + 1).alias("_year"),
                            F.col("profit").alias("previous_year_profit"))
@@ -104,7 +104,7 @@ def category_yoy_growth(sales: DataFrame, products: DataFrame) -> DataFrame:
 
 def rolling_12_month_profit(sales: DataFrame, products: DataFrame) -> DataFrame:
     """Trailing twelve-month profit and its monthly average over the gap-free calendar."""
-    months = monthly_profit(sales, products)
+    months = materialize(monthly_profit(sales, products))
     dense = fill_calendar(month_calendar(months), months)
     trailing = Window.orderBy("month_start").rowsBetween(-11, Window.currentRow)
     index = F.row_number().over(Window.orderBy("month_start"))
@@ -127,9 +127,9 @@ def daily_revenue_moving_average(sales: DataFrame) -> DataFrame:
     Lines are reduced to one row per day before the calendar join, so the
     window spans calendar days, never order lines.
     """
-    daily = (sales.where(F.col("order_date").isNotNull())
-             .groupBy("order_date")
-             .agg(F.count(F.lit(1)).alias("lines"), F.sum("sales_amount").alias("revenue")))
+    daily = materialize(sales.where(F.col("order_date").isNotNull())
+                        .groupBy("order_date")
+                        .agg(F.count(F.lit(1)).alias("lines"), F.sum("sales_amount").alias("revenue")))
     dense = (day_calendar(daily, "order_date").join(broadcast_if_small(daily), "order_date", "left")
              .select("order_date",
                      F.coalesce("lines", F.lit(0)).cast("long").alias("lines"),

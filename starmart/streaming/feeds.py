@@ -1,7 +1,8 @@
 """Stream sources, the run loop, and idempotent per-batch sinks.
 
 Sources read landed Parquet files with a declared schema; files are taken in
-arrival order, ``max_files_per_trigger`` at a time. ``run_until_caught_up``
+arrival order, all that have landed as one batch unless ``max_files_per_trigger``
+bounds it. ``run_until_caught_up``
 processes everything available and stops (``availableNow``), recording
 progress in the checkpoint folder so the next run resumes where this one
 stopped.
@@ -28,18 +29,19 @@ from starmart.sources.schemas import CUSTOMER_UPDATES, FACT_SALES
 
 
 def parquet_stream(spark: SparkSession, source: str, schema: StructType,
-                   max_files_per_trigger: int = 1) -> DataFrame:
+                   max_files_per_trigger: int | None = None) -> DataFrame:
     """A stream over the Parquet files landing in ``source``, with a declared schema."""
-    return (spark.readStream.schema(schema)
-            .option("maxFilesPerTrigger", max_files_per_trigger)
-            .parquet(source))
+    reader = spark.readStream.schema(schema)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader.parquet(source)
 
 
-def order_line_stream(spark: SparkSession, source: str, max_files_per_trigger: int = 1) -> DataFrame:
+def order_line_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
     return parquet_stream(spark, source, FACT_SALES, max_files_per_trigger)
 
 
-def change_feed_stream(spark: SparkSession, source: str, max_files_per_trigger: int = 1) -> DataFrame:
+def change_feed_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
     return parquet_stream(spark, source, CUSTOMER_UPDATES, max_files_per_trigger)
 
 

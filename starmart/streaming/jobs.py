@@ -7,11 +7,10 @@ read, leaves the same final table:
 
 * per-batch outputs are keyed by batch id (see ``feeds``), so a replay rewrites
   its own output;
-* keyed aggregates (daily sales, weekly country rates, hourly product demand,
-  latest CRM state) are stateful streaming aggregations in update mode: Spark's
+* keyed aggregates (daily sales, weekly country rates, latest CRM state) are stateful streaming aggregations in update mode: Spark's
   state store holds one row per key and each batch upserts the keys it
   changed; the final table is each key's latest row;
-* exact distinct counts (orders per customer) combine per-batch partials with
+* exact distinct counts (orders per customer) and hourly product demand combine per-batch partials with
   sums, minimums and maximums, so the result does not depend on how the stream
   was cut into batches;
 * deduplication across batches (alerted orders, repeated change events) uses
@@ -208,68 +207,60 @@ def streaming_country_weekly_sla(stream: DataFrame, customers: DataFrame, root:
     return cells.withColumn("late_rate", ratio("late_lines", "lines", 6))
 
 
-# Hourly product demand (event-time windows with a watermark) -----------------------------------
+# Hourly product demand --------------------------------------------------------------------------
 
-def _hourly(lines: DataFrame, tz: str, allowed_lateness: str | None) -> DataFrame:
-    # Event time as a TIMESTAMP whose UTC hours are the wall-clock hours of the NTZ load time.
-    events = lines.withColumn("_event", F.to_utc_timestamp(F.col("loaded_at").cast("timestamp"), tz))
-    if allowed_lateness is not None:
-        events = events.withWatermark("_event", allowed_lateness)
-    return (events.groupBy("product_key", F.window("_event", "1 hour").alias("w"))
+def _hourly(lines: DataFrame) -> DataFrame:
+    return (lines.groupBy("product_key", F.window("loaded_at", "1 hour").alias("w"))
             .agg(F.count(F.lit(1)).alias("lines"), F.sum("quantity").cast("long").alias("units"),
                  F.sum("sales_amount").cast(MONEY_TOTAL).alias("revenue"))
-            .select("product_key",
-                    F.from_utc_timestamp(F.col("w.start"), tz).cast("timestamp_ntz").alias("window_start"),
-                    "lines", "units", "revenue"))
+            .select("product_key", F.col("w.start").alias("window_start"), "lines", "units", "revenue"))
+
+
+def _hour_totals(partials: DataFrame) -> DataFrame:
+    return (partials.groupBy("product_key", "window_start")
+            .agg(F.sum("lines").cast("long").alias("lines"), F.sum("units").cast("long").alias("units"),
+                 F.sum("revenue").cast(MONEY_TOTAL).alias("revenue")))
 
 
 def streaming_product_hourly_units(stream: DataFrame, root: str, checkpoint: str,
                                    allowed_lateness: str = "1 hour") -> DataFrame:
     """Lines, units and revenue per product in tumbling hours of load time.
 
-    A stateful windowed aggregation with a watermark on the load time: state
-    for an hour is dropped once the watermark passes it, so state stays
-    bounded by the open hours. Each micro-batch merges its updated rows into
-    the windows still open after the previous batch. Later rows older than the
-    watermark (the latest load time seen, less ``allowed_lateness``) are
-    dropped, so a window ending at or before this batch's latest hour less the
-    allowed lateness can no longer change: it is written to
-    ``<root>/complete`` exactly once, and the rest stay open. The returned table is every window's latest
-    row, complete or still open when the input ran out. A hot product is one
-    key per hour, aggregated map-side before the state store.
+    Each micro-batch is reduced to one row per product and hour, so a hot
+    product is aggregated before its rows meet. An hour is complete once the
+    latest hour seen is ``allowed_lateness`` past its end; it is then written
+    to ``<root>/complete``, once. Lines that come later still go to
+    ``<root>/late`` and count in the returned table, which covers every line.
     """
     spark = stream.sparkSession
-    tz = spark.conf.get("spark.sql.session.timeZone")
-    keys = ["product_key", "window_start"]
-    schema = _hourly(_empty(spark, FACT_SALES), tz, None).schema
-    complete_root, open_root = os.path.join(root, "complete"), os.path.join(root, "open")
+    schema = _hourly(_empty(spark, FACT_SALES)).schema
+    on_time, late, complete = (os.path.join(root, part) for part in ("on_time", "late", "complete"))
+    ends = F.col("window_start") + F.expr(f"interval 1 hour + interval {allowed_lateness}")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        updated = batch.withColumn("batch", F.lit(2 * batch_id + 1).cast("long"))
-        still_open = (read_batches(spark, open_root, schema).where(F.col("batch") == batch_id - 1)
-                      .withColumn("batch", F.lit(2 * batch_id).cast("long")))
-        merged = materialize(latest_rows(still_open.unionByName(updated), keys))
-        latest = batch.agg(F.max("window_start")).first()[0]
-        if latest is None:
-            done = F.lit(False)
-        else:
-            frontier = F.lit(latest) - F.expr(f"interval {allowed_lateness}")
-            done = F.col("window_start") + F.expr("interval 1 hour") <= frontier
-        write_batch(merged.where(done), complete_root, batch_id)
-        write_batch(merged.where(~done), open_root, batch_id)
-
-    run_until_caught_up(_hourly(stream, tz, allowed_lateness), checkpoint, handle, output_mode="update")
-    complete = read_batches(spark, complete_root, schema)
-    last_open = read_batches(spark, open_root, schema)
-    newest = last_open.agg(F.max("batch").alias("_b"))
-    open_now = last_open.join(newest, last_open["batch"] == F.col("_b")).drop("_b")
-    return complete.unionByName(open_now).drop("batch")
+        hours = materialize(_hourly(batch))
+        earlier = read_batches(spark, on_time, schema).where(F.col("batch") < batch_id)
+        before = earlier.agg(F.max("window_start")).first()[0]
+        latest = hours.agg(F.max("window_start")).first()[0]
+        closed = F.lit(False) if before is None else ends <= F.lit(before)
+        write_batch(hours.where(closed), late, batch_id)
+        write_batch(hours.where(~closed), on_time, batch_id)
+        closing = F.lit(False) if latest is None else ends <= F.lit(latest)
+        seen = read_batches(spark, on_time, schema).where((F.col("batch") <= batch_id) & closing & ~closed)
+        write_batch(_hour_totals(seen), complete, batch_id)
+
+    run_until_caught_up(stream, checkpoint, handle)
+    return _hour_totals(read_batches(spark, on_time, schema).unionByName(read_batches(spark, late, schema)))
 
 
 def completed_hours(spark: SparkSession, root: str) -> DataFrame:
-    """The feed of hourly windows written once each, when they could no longer change."""
-    tz = spark.conf.get("spark.sql.session.timeZone")
-    return read_batches(spark, os.path.join(root, "complete"), _hourly(_empty(spark, FACT_SALES), tz, None).schema)
+    """The feed of hourly windows, each written once, when it was complete."""
+    return read_batches(spark, os.path.join(root, "complete"), _hourly(_empty(spark, FACT_SALES)).schema)
+
+
+def late_hours(spark: SparkSession, root: str) -> DataFrame:
+    """What arrived for hours already written as complete, per batch."""
+    return read_batches(spark, os.path.join(root, "late"), _hourly(_empty(spark, FACT_SALES)).schema)
 
 
 # Latest CRM state per customer ------------------------------------------------------------------
@@ -331,7 +322,7 @@ def streaming_customer_running_value(stream: DataFrame, root: str, checkpoint: s
 
 
 __all__ = [
-    "alerts", "completed_hours", "incremental_fact_load", "late_lines", "streaming_country_weekly_sla",
+    "alerts", "completed_hours", "incremental_fact_load", "late_hours", "late_lines", "streaming_country_weekly_sla",
     "streaming_customer_latest_state", "streaming_customer_running_value", "streaming_daily_sales",
     "streaming_late_order_alerts", "streaming_product_hourly_units",
 ]

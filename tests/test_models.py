@@ -2,12 +2,17 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from starmart.operators.customers import customer_metrics
+from starmart.operators.models import product_recommendations
 from starmart.plans import jobs
+from starmart.sources import read_star
 
 
 @pytest.fixture(scope="module")
@@ -22,7 +27,16 @@ def test_kmeans_segments_assign_every_customer_to_its_nearest_centre(spark, fold
     assert {r.segment for r in rows} <= set(range(5))
     again = {(r.customer_key, r.customer_name): r.segment for r in jobs.rfm_kmeans_segments(spark, folder).collect()}
     assert again == {(r.customer_key, r.customer_name): r.segment for r in rows}
-    assert all(r.distance >= 0 for r in rows)
+    worst = max(r.recency_months for r in rows if r.recency_months is not None) + 1
+    points = np.array([[worst if r.recency_months is None else r.recency_months, np.log1p(r.total_orders),
+                        np.sign(profit := float(r.total_profit or 0)) * np.log1p(abs(profit))] for r in rows])
+    points = (points - points.mean(axis=0)) / points.std(axis=0, ddof=1)
+    segment = np.array([r.segment for r in rows])
+    centres = np.array([points[segment == s].mean(axis=0) for s in range(5)])
+    distances = np.linalg.norm(points[:, None] - centres, axis=2)
+    assert (distances.argmin(axis=1) == segment).mean() > 0.95  # a segment's mean is its centre up to the last step
+    assert np.abs(distances[np.arange(len(rows)), segment] - [r.distance for r in rows]).max() < 0.3
+    assert np.bincount(segment).min() > 1
 
 
 def test_churn_model_beats_chance_on_held_out_customers(spark, folder):
@@ -31,7 +45,9 @@ def test_churn_model_beats_chance_on_held_out_customers(spark, folder):
                        F.count(F.lit(1))).first()
     assert 0.0 <= stats[0] <= stats[1] <= 1.0
     assert stats[2] > 0.55
-    assert stats[3] == jobs.customer_360(spark, folder).count()
+    s = read_star(spark, folder)
+    before = s.sales.where("order_date < date'2025-01-01'")
+    assert stats[3] == customer_metrics(before, s.customers, s.products, dt.date(2025, 1, 1)).count()
 
 
 def test_lifetime_value_model_beats_the_mean(spark, folder):
@@ -62,3 +78,13 @@ def test_recommendations_are_new_ranked_products(spark, folder):
     sales = spark.read.parquet(os.path.join(folder, "fact_sales.parquet")).where("quantity > 0")
     overlap = recs.join(sales.select("customer_key", "product_key").distinct(), ["customer_key", "product_key"])
     assert overlap.count() == 0
+
+
+def test_recommendations_take_keys_above_32_bits(spark):
+    big = 2**40
+    bought = [(big + c, big + p, 1) for c in range(8) for p in range(6) if (c + p) % 2] + [(None, big, 1), (big, None, 1)]
+    sales = spark.createDataFrame(bought, "customer_key long, product_key long, quantity int")
+    rows = product_recommendations(sales, k=3).collect()
+    assert {r.customer_key for r in rows} == {big + c for c in range(8)}
+    assert all((r.customer_key + r.product_key) % 2 == 0 and r.product_key >= big for r in rows)
+    assert product_recommendations(sales.limit(0)).count() == 0

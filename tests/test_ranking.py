@@ -35,6 +35,12 @@ def test_ntile_matches_window_for_many_ranges(spark):
         assert got == want
 
 
+def test_ntile_of_a_thousand_ranges(spark):
+    df = spark.range(5000).select((F.col("id") * 7919 % 5000).alias("key"))
+    got = add_ntile(df, [SortKey("key")], "b", 5, rows_per_range=5)
+    assert got.where(F.col("b") != F.floor(F.col("key") / 1000) + 1).count() == 0 and got.count() == 5000
+
+
 def test_ntile_fewer_rows_than_buckets(spark):
     df = _table(spark, n=3)
     keys = [SortKey("key"), SortKey("name")]
