@@ -36,6 +36,19 @@ REMEMBERED = 300_000
 TOGETHER, COLUMNS, LONGEST = 1_000_000, 16_384, 32
 
 
+@lru_cache(1)
+def piece_bytes(model: str) -> dict[int, bytes]:
+    """The bytes that each id of a model stands for; all that decoding needs."""
+    from sentencepiece import SentencePieceProcessor
+    sp = SentencePieceProcessor(model_file=model)
+    return {i: bytes([int(sp.id_to_piece(i)[3:5], 16)]) if sp.is_byte(i) else sp.id_to_piece(i).replace("▁", " ").encode()
+            for i in range(sp.vocab_size()) if not (sp.is_control(i) or sp.is_unknown(i))}
+
+
+def spell(ids: list[int], known: dict[int, bytes]) -> str:
+    return b"".join(map(known.__getitem__, ids)).decode("utf-8", "surrogatepass")[1:]
+
+
 class Pieces(dict):
     """Segmentations under one model; as a dict, from units to (ids as bytes, score, what the second choice costs).
 
@@ -53,7 +66,6 @@ class Pieces(dict):
         self.bytes = [sp.piece_to_id(f"<0x{b:02X}>") for b in range(256)]
         self.spelt = min(s for _, s in self.pieces.values()) - 1
         self.known = {t[:k]: None for t in self.pieces for k in range(1, len(t))} | {t: ((i,), x) for t, (i, x) in self.pieces.items()}
-        self.raw = {i: t.encode() for i, t in text.items()} | {i: bytes([b]) for b, i in enumerate(self.bytes)}
         if any(re.search(r"[^ ] |\n.|.\n", t) for t in self.pieces):
             raise ValueError("pieces reach across white space")
         letter = "[A-Za-zÀ-ɏ]"  # marks that no piece joins to a letter before them begin a new unit
@@ -233,9 +245,6 @@ class Pieces(dict):
             found = sorted(grown, key=lambda x: -x[0])[:n]
         return b"".join(parts), [(best + score, edits) for score, edits in found]
 
-    def decode(self, ids: list[int]) -> str:
-        return b"".join(map(self.raw.__getitem__, ids)).decode("utf-8", "surrogatepass")[1:]
-
 
 ALTERNATIVES = "array<struct<score:double,edits:array<struct<start:int,old:int,ids:array<int>>>>>"
 
@@ -270,7 +279,7 @@ def decode(encoded: DataFrame, model: str, pieces: str = "pieces", into: str = "
     """``encoded`` with the text of the ids in ``pieces``; exactly the text that was encoded, empty for null."""
     @F.pandas_udf("string")
     def run(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        known = Pieces(model)
+        known = piece_bytes(model)
         for batch in batches:
-            yield pd.Series([known.decode(ids.tolist()) if ids is not None else "" for ids in batch], dtype=object)
+            yield pd.Series([spell(ids.tolist(), known) if ids is not None else "" for ids in batch], dtype=object)
     return encoded.withColumn(into, run(F.col(pieces)))
