@@ -27,6 +27,7 @@ from starmart.config import DEFAULTS
 from starmart.functions import (
     age_group, as_date, completed_age, customer_persona, month_boundaries, ratio, rfm_code,
 )
+from starmart.operators.dimensions import trim_space
 from starmart.operators.physical import broadcast_if_small, join_small, materialize
 from starmart.operators.ranking import SortKey, add_ntile
 from starmart.operators.star_joins import customer_groups, lines_with_products
@@ -144,10 +145,10 @@ def customer_360(sales: DataFrame, customers: DataFrame, products: DataFrame,
     return country_profit_share(scored).select(*CUSTOMER_360_COLUMNS)
 
 
-def persona_transitions(sales: DataFrame, customers: DataFrame, products: DataFrame,
-                        before: _dt.date | str = _dt.date(2024, 1, 1),
-                        after: _dt.date | str = _dt.date(2025, 1, 1), **ranking) -> DataFrame:
-    """Customers per (persona at ``before``, persona at ``after``) between two snapshots.
+def persona_moves(sales: DataFrame, customers: DataFrame, products: DataFrame,
+                  before: _dt.date | str = _dt.date(2024, 1, 1),
+                  after: _dt.date | str = _dt.date(2025, 1, 1), **ranking) -> DataFrame:
+    """Per customer group of the later of two snapshots: its country, and its persona in both.
 
     Each snapshot is the customer mart over lines ordered before its date, scored
     as of that date. Groups are matched null-safely on the group key; a group
@@ -165,6 +166,25 @@ def persona_transitions(sales: DataFrame, customers: DataFrame, products: DataFr
     cond = match[0]
     for m in match[1:]:
         cond = cond & m
-    joined = later.join(e, cond, "left")
-    return (joined.groupBy("persona_before", "persona_after")
-            .agg(F.count(F.lit(1)).alias("customers")))
+    return later.join(e, cond, "left").select("country", "persona_before", "persona_after")
+
+
+def persona_transitions(moves: DataFrame) -> DataFrame:
+    """Customers per (earlier persona, later persona)."""
+    return moves.groupBy("persona_before", "persona_after").agg(F.count(F.lit(1)).alias("customers"))
+
+
+def persona_transitions_by_country(moves: DataFrame, aliases: DataFrame) -> DataFrame:
+    """``persona_transitions`` within each country, with countries under their usual names.
+
+    Moves are counted per stored spelling first, so only those few rows look up
+    a name. Aliases match without regard to case and surrounding white space; of
+    several usual names the first counts.
+    """
+    counted = moves.groupBy("country", "persona_before", "persona_after").agg(F.count(F.lit(1)).alias("customers"))
+    usual = (aliases.where("alias IS NOT NULL AND country IS NOT NULL").groupBy(F.lower(trim_space(F.col("alias"))).alias("_alias"))
+             .agg(F.min("country").alias("_usual")))
+    named = counted.withColumn("_alias", F.lower(trim_space(F.col("country"))))
+    return (join_small(named, usual, "_alias", "left", source=aliases)
+            .groupBy(F.coalesce("_usual", "country").alias("country"), "persona_before", "persona_after")
+            .agg(F.sum("customers").alias("customers")))

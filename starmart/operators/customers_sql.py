@@ -161,3 +161,20 @@ LEFT JOIN ({_snapshot_sql('2024-01-01')}) a
  AND a.birthdate IS NOT DISTINCT FROM b.birthdate
 GROUP BY 1, 2
 """
+
+PERSONA_TRANSITIONS_BY_COUNTRY_SQL = rf"""
+WITH named AS (
+    SELECT lower(regexp_replace(alias, '^\s+|\s+$', '', 'g')) AS spelling, min(country) AS usual
+    FROM country_aliases WHERE country IS NOT NULL GROUP BY 1
+)
+SELECT coalesce(n.usual, b.country) AS country, a.customer_persona AS persona_before, b.customer_persona AS persona_after,
+       CAST(count(*) AS BIGINT) AS customers
+FROM ({_snapshot_sql('2025-01-01')}) b
+LEFT JOIN ({_snapshot_sql('2024-01-01')}) a
+  ON a.customer_key IS NOT DISTINCT FROM b.customer_key
+ AND a.customer_name IS NOT DISTINCT FROM b.customer_name
+ AND a.country IS NOT DISTINCT FROM b.country
+ AND a.birthdate IS NOT DISTINCT FROM b.birthdate
+LEFT JOIN named n ON n.spelling = lower(regexp_replace(b.country, '^\s+|\s+$', '', 'g'))
+GROUP BY 1, 2, 3
+"""

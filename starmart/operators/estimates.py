@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions import days_between, month_start
-from starmart.operators.physical import broadcast_if_small, join_small
+from starmart.operators.physical import broadcast_if_small, join_small, materialize
 from starmart.operators.star_joins import customer_countries, product_cost_lookup
 
 
@@ -65,17 +65,32 @@ def approx_top_products_by_units(sales: DataFrame, cut_pct: float = 0.95) -> Dat
 
 def sampled_category_profit(sales: DataFrame, products: DataFrame, fraction: float = 0.01,
                             seed: int | None = None) -> DataFrame:
-    """Category profit estimated from a Bernoulli sample of joined order lines, scaled up by 1/fraction.
+    """Category profit estimated from a random sample of ``fraction`` of the joined order lines.
 
-    Each joined (line, product record) is kept independently; a line joined to
-    ``k`` records of its product is expanded to ``k`` joined lines first.
+    A line's chance grows with its absolute profit, so that few large lines
+    don't decide the error: with a chance proportional to |profit| the standard
+    error is at most sum(|profit|) / sqrt(fraction * lines). Lines that this
+    would give more than certainty leave a part of the sample over, which is
+    spread evenly over all lines. Each kept line counts as its profit divided by
+    its chance. A line joined to ``k`` records of its product is ``k`` lines.
     """
     lookup = (product_cost_lookup(products.where(F.col("cost").isNotNull()), ("category", "cost"))
               .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_product_rows")))))
     priced = sales.where(F.col("sales_amount").isNotNull() & F.col("quantity").isNotNull())
-    joined = priced.join(broadcast_if_small(lookup, source=products), "product_key")
-    kept = joined.sample(withReplacement=False, fraction=fraction, seed=seed)
     profit = F.col("sales_amount") - F.col("cost") * F.col("quantity")
+    joined = (priced.join(broadcast_if_small(lookup, source=products), "product_key")
+              .select("category", profit.cast("double").alias("_profit")))
+    sizes = (joined.groupBy(F.col("category").alias("_c"))
+             .agg(F.count(F.lit(1)).alias("_lines"), F.sum(F.abs("_profit")).alias("_absolute")))
+    sizes = materialize(sizes)
+    same = F.col("category").eqNullSafe(F.col("_c"))
+    by_size = F.coalesce(F.least(F.lit(1.0), F.abs("_profit") * F.lit(fraction) * F.col("_lines") / F.nullif("_absolute", F.lit(0.0))), F.lit(0.0))
+    weighed = joined.join(broadcast_if_small(sizes), same).withColumn("_chance", by_size)
+    expected = weighed.groupBy("_c").agg(F.first("_lines").alias("_lines"), F.first("_absolute").alias("_absolute"),
+                                         F.sum("_chance").alias("_expected"))
+    left = F.greatest(F.lit(0.0), F.lit(fraction) * F.col("_lines") - F.col("_expected"))
+    spread = materialize(expected.withColumn("_even", F.coalesce(left / F.nullif(F.col("_lines") - F.col("_expected"), F.lit(0.0)), F.lit(0.0))))
+    chance = by_size + (1 - by_size) * F.col("_even")
+    kept = joined.join(broadcast_if_small(spread), same).withColumn("_chance", chance).where(F.rand(seed) < F.col("_chance"))
     return (kept.groupBy("category")
-            .agg(F.count(F.lit(1)).alias("sampled_lines"),
-                 (F.sum(profit).cast("double") / F.lit(fraction)).alias("profit_estimate")))
+            .agg(F.count(F.lit(1)).alias("sampled_lines"), F.sum(F.col("_profit") / F.col("_chance")).alias("profit_estimate")))

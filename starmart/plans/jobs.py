@@ -11,9 +11,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from starmart.config import DEFAULTS
+from starmart.operators import assortment as at
 from starmart.operators import baskets as bk
 from starmart.operators import behaviour as bh
 from starmart.operators import customers as cu
+from starmart.operators import dimensions as dm
 from starmart.operators import estimates as es
 from starmart.operators import logistics as lo
 from starmart.operators import mix as mx
@@ -21,8 +23,10 @@ from starmart.operators import models as ml
 from starmart.operators import products as pr
 from starmart.operators import quality as qa
 from starmart.operators import reports as rp
+from starmart.operators import revenue as rv
 from starmart.operators import trends as tr
-from starmart.plans import loads, publish
+from starmart.operators.physical import materialize
+from starmart.plans import loads, publish, refresh
 from starmart.sources import landed_csv, read_star, read_table
 
 
@@ -322,7 +326,39 @@ def copurchase_product_components(spark: SparkSession, folder: str, min_pair_ord
 
 def persona_transitions(spark: SparkSession, folder: str, before="2024-01-01", after="2025-01-01") -> DataFrame:
     s = read_star(spark, folder)
-    return cu.persona_transitions(s.sales, s.customers, s.products, before, after)
+    return cu.persona_transitions(cu.persona_moves(s.sales, s.customers, s.products, before, after))
+
+
+def persona_transitions_by_country(spark: SparkSession, folder: str, before="2024-01-01", after="2025-01-01") -> DataFrame:
+    s = read_star(spark, folder)
+    return cu.persona_transitions_by_country(cu.persona_moves(s.sales, s.customers, s.products, before, after),
+                                             read_table(spark, folder, "country_aliases"))
+
+
+def long_tail_companion_profit(spark: SparkSession, folder: str) -> DataFrame:
+    s = read_star(spark, folder)
+    products = dm.conform_product_dimension(s.products)
+    return at.long_tail_companion_profit(s.sales, products, materialize(pr.product_360(s.sales, products)))
+
+
+def profit_change_drivers(spark: SparkSession, folder: str) -> DataFrame:
+    s = read_star(spark, folder)
+    return at.profit_change_drivers(s.sales, dm.conform_product_dimension(s.products))
+
+
+def mart_revenue_bridge(spark: SparkSession, folder: str) -> DataFrame:
+    s = read_star(spark, folder)
+    return rv.mart_revenue_bridge(s.sales, s.products, s.customers)
+
+
+def revenue_by_country_at_order(spark: SparkSession, folder: str) -> DataFrame:
+    s = read_star(spark, folder)
+    return rv.revenue_by_country_at_order(s.sales, s.customers, read_table(spark, folder, "customer_updates"))
+
+
+def nightly_warehouse_refresh(spark: SparkSession, folder: str, as_of=DEFAULTS.as_of, sla_days: int = DEFAULTS.sla_days,
+                              root: str | None = None) -> DataFrame:
+    return refresh.nightly_warehouse_refresh(spark, folder, root, as_of, sla_days)
 
 
 def rfm_kmeans_segments(spark: SparkSession, folder: str, k: int = 5) -> DataFrame:

@@ -114,6 +114,17 @@ def published(df: DataFrame, name: str, root: str | None = None) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def reporting_tables(sales: DataFrame, customers: DataFrame, products: DataFrame,
+                     as_of=DEFAULTS.as_of, sla_days: int = DEFAULTS.sla_days) -> dict[str, DataFrame]:
+    """The four reporting tables over one star, each from its own joins."""
+    return {
+        "customer_360": cu.customer_360(sales, customers, products, as_of),
+        "product_360": pr.product_360(sales, products),
+        "monthly_trends": tr.monthly_trends(sales, products),
+        "logistics_by_country": lo.logistics_by_country(sales, customers, sla_days),
+    }
+
+
 def publish_bi_marts(spark: SparkSession, folder: str, root: str | None = None,
                      as_of=DEFAULTS.as_of, sla_days: int = DEFAULTS.sla_days,
                      display_names: bool = False) -> DataFrame:
@@ -123,14 +134,8 @@ def publish_bi_marts(spark: SparkSession, folder: str, root: str | None = None,
     """
     root = root or default_root(spark)
     s = read_star(spark, folder)
-    marts = {
-        "customer_360": cu.customer_360(s.sales, s.customers, s.products, as_of),
-        "product_360": pr.product_360(s.sales, s.products),
-        "monthly_trends": tr.monthly_trends(s.sales, s.products),
-        "logistics_by_country": lo.logistics_by_country(s.sales, s.customers, sla_days),
-    }
     written = []
-    for name, df in marts.items():
+    for name, df in reporting_tables(s.sales, s.customers, s.products, as_of, sla_days).items():
         _, rows = publish_table(df, name, root, display_names=DISPLAY_NAMES[name] if display_names else None)
         written.append((name, rows))
     return spark.createDataFrame(written, "table_name string, row_count bigint")

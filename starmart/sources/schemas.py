@@ -77,6 +77,11 @@ LANDED_SALES_CSV = StructType([
     StructField("line", StringType()),
 ])
 
+COUNTRY_ALIASES = StructType([
+    StructField("alias", StringType()),
+    StructField("country", StringType()),
+])
+
 # Header of a CSV export in its standard column order.
 CSV_STANDARD_COLUMNS = (
     "order_number", "product_key", "customer_key", "order_date", "shipping_date",
@@ -89,12 +94,13 @@ TABLES = {
     "dim_customers": DIM_CUSTOMERS,
     "customer_updates": CUSTOMER_UPDATES,
     "landed_sales_csv": LANDED_SALES_CSV,
+    "country_aliases": COUNTRY_ALIASES,
 }
 
 CUSTOMER_ATTRIBUTES = ("first_name", "last_name", "country", "marital_status", "gender", "birthdate")
 
 __all__ = [
-    "CSV_STANDARD_COLUMNS", "CUSTOMER_ATTRIBUTES", "CUSTOMER_UPDATES",
+    "COUNTRY_ALIASES", "CSV_STANDARD_COLUMNS", "CUSTOMER_ATTRIBUTES", "CUSTOMER_UPDATES",
     "DIM_CUSTOMERS", "DIM_PRODUCTS", "FACT_BUSINESS_COLUMNS", "FACT_SALES", "LANDED_SALES_CSV",
     "MONEY", "TABLES",
 ]

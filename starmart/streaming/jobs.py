@@ -62,7 +62,7 @@ def merge_new_lines(batch: DataFrame, target: str) -> None:
     rows = with_order_month(collapse_copies(batch))
     existing = _read_curated(spark, target)
     if existing is not None:
-        months = [r[0] for r in rows.select("order_month").distinct().collect()]
+        months = [r[0] for r in with_order_month(batch).select("order_month").distinct().collect()]
         dated = [m for m in months if m is not None]
         touched = F.col("order_month").isin(dated) if dated else F.lit(False)
         if len(dated) < len(months):

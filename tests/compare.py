@@ -9,7 +9,7 @@ from decimal import Decimal
 
 import duckdb
 
-STAR_TABLES = ("fact_sales", "dim_products", "dim_customers", "customer_updates", "landed_sales_csv")
+STAR_TABLES = ("fact_sales", "dim_products", "dim_customers", "customer_updates", "landed_sales_csv", "country_aliases")
 
 
 def duckdb_rows(folder: str, sql: str) -> tuple[list[str], list[tuple]]:

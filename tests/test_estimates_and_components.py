@@ -71,21 +71,21 @@ def test_heavy_hitters_meet_both_bounds(spark, data_root):
             assert abs(r.share_estimate - r.units_estimate * 100 / total) < 1e-9
 
 
-def test_sampled_profit_is_within_four_standard_deviations(spark, data_root):
+def test_sampled_profit_is_within_a_tenth_of_all_absolute_profit(spark, data_root):
     folder = os.path.join(data_root, "sf0.1")
-    exact = {c: (n, float(p), float(sq)) for c, n, p, sq in _rows(
+    exact = {c: (n, float(p), float(size)) for c, n, p, size in _rows(
         folder, "SELECT p.category, count(*), sum(s.sales_amount - p.cost * s.quantity), "
-                "sum(((s.sales_amount - p.cost * s.quantity)::DOUBLE) ^ 2) FROM fact_sales s JOIN dim_products p "
+                "sum(abs(s.sales_amount - p.cost * s.quantity)) FROM fact_sales s JOIN dim_products p "
                 "ON s.product_key = p.product_key WHERE s.sales_amount IS NOT NULL AND s.quantity IS NOT NULL "
                 "AND p.cost IS NOT NULL GROUP BY 1")}
     for seed in (7, 11):
         got = {r.category: r for r in jobs.sampled_category_profit(spark, folder, seed=seed).collect()}
         for category, r in got.items():
-            n, profit, squares = exact[category]
-            # Bernoulli sampling at 1%: the scaled sum has variance (1 - f) / f * sum of squared profits.
-            sd = math.sqrt(0.99 / 0.01 * squares)
-            assert abs(r.profit_estimate - profit) <= 4 * sd
-            assert abs(r.sampled_lines - 0.01 * n) <= 4 * math.sqrt(0.01 * 0.99 * n) + 1
+            n, profit, size = exact[category]
+            if n >= 100_000:
+                assert abs(r.profit_estimate - profit) <= 0.1 * size
+            assert abs(r.profit_estimate - profit) <= 4 * size / math.sqrt(0.01 * n)
+            assert abs(r.sampled_lines - 0.01 * n) <= 4 * math.sqrt(0.01 * n) + 1
 
 
 def _union_find_components(folder, min_pair_orders=3):

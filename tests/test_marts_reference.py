@@ -12,8 +12,8 @@ import pytest
 
 from compare import assert_same_rows
 from starmart.operators import (
-    baskets_sql, behaviour_sql, customers_sql, dimensions_sql, logistics_sql, mix_sql, products_sql, quality_sql,
-    reports_sql, trends_sql,
+    assortment_sql, baskets_sql, behaviour_sql, customers_sql, dimensions_sql, logistics_sql, mix_sql, products_sql, quality_sql,
+    reports_sql, revenue_sql, trends_sql,
 )
 from starmart.plans import jobs
 
@@ -84,6 +84,11 @@ CASES = {
     "copurchase_product_components": (jobs.copurchase_product_components,
                                       baskets_sql.COPURCHASE_PRODUCT_COMPONENTS_SQL),
     "persona_transitions": (jobs.persona_transitions, customers_sql.PERSONA_TRANSITIONS_SQL),
+    "persona_transitions_by_country": (jobs.persona_transitions_by_country, customers_sql.PERSONA_TRANSITIONS_BY_COUNTRY_SQL),
+    "long_tail_companion_profit": (jobs.long_tail_companion_profit, assortment_sql.LONG_TAIL_COMPANION_PROFIT_SQL),
+    "profit_change_drivers": (jobs.profit_change_drivers, assortment_sql.PROFIT_CHANGE_DRIVERS_SQL),
+    "mart_revenue_bridge": (jobs.mart_revenue_bridge, revenue_sql.MART_REVENUE_BRIDGE_SQL),
+    "revenue_by_country_at_order": (jobs.revenue_by_country_at_order, revenue_sql.REVENUE_BY_COUNTRY_AT_ORDER_SQL),
 }
 
 
