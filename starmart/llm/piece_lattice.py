@@ -17,40 +17,59 @@ from __future__ import annotations
 
 import heapq
 import re
-from array import array
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
-from itertools import count
+from itertools import chain, count
 from math import log
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-#: Units in each of the two generations that a task remembers; results don't depend on it.
+#: Units that a task remembers before it forgets the rarer half; results don't depend on it.
 REMEMBERED = 300_000
-#: Characters of text whose new units share a forward pass, units that share its arrays, and the longest of them;
+#: Bytes of text whose units share a forward pass, units that share its arrays, and the longest of them;
 #: longer ones go one by one. Results don't depend on these.
-TOGETHER, COLUMNS, LONGEST = 1_000_000, 16_384, 32
+TOGETHER, COLUMNS, LONGEST = 4_000_000, 16_384, 32
+
+
+#: Ids that are spelt at a time.
+SPELT_TOGETHER = 200_000
+
+
+def runs(values: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The runs of ``values`` that begin at ``starts`` and have these ``sizes``, one after another."""
+    ends = np.cumsum(sizes)
+    return values[np.repeat(starts - ends + sizes, sizes) + np.arange(ends[-1] if len(ends) else 0)]
 
 
 @lru_cache(1)
-def piece_bytes(model: str) -> dict[int, bytes]:
-    """The bytes that each id of a model stands for; all that decoding needs."""
+def piece_bytes(model: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The bytes of a model's pieces in order of their ids, where each begins, and its size; all that decoding needs."""
     from sentencepiece import SentencePieceProcessor
     sp = SentencePieceProcessor(model_file=model)
-    return {i: bytes([int(sp.id_to_piece(i)[3:5], 16)]) if sp.is_byte(i) else sp.id_to_piece(i).replace("▁", " ").encode()
-            for i in range(sp.vocab_size()) if not (sp.is_control(i) or sp.is_unknown(i))}
+    pieces = [b"" if sp.is_control(i) or sp.is_unknown(i) else bytes([int(sp.id_to_piece(i)[3:5], 16)]) if sp.is_byte(i)
+              else sp.id_to_piece(i).replace("▁", " ").encode() for i in range(sp.vocab_size())]
+    sizes = np.array([len(p) for p in pieces])
+    return np.frombuffer(b"".join(pieces), np.uint8), np.cumsum(sizes) - sizes, sizes
 
 
-def spell(ids: list[int], known: dict[int, bytes]) -> str:
-    return b"".join(map(known.__getitem__, ids)).decode("utf-8", "surrogatepass")[1:]
+def spell(ids: np.ndarray, known: tuple[np.ndarray, np.ndarray, np.ndarray]) -> str:
+    """The text of ``ids``, without the space that encoding puts before it."""
+    values, starts, sizes = known
+    parts = (ids[k:k + SPELT_TOGETHER] for k in range(0, len(ids), SPELT_TOGETHER))
+    return b"".join(runs(values, starts[part], sizes[part]).tobytes() for part in parts).decode("utf-8", "surrogatepass")[1:]
 
 
 class Pieces(dict):
-    """Segmentations under one model; as a dict, from units to (ids as bytes, score, what the second choice costs).
+    """Segmentations under one model; as a dict, from the units known so far to their rows in these arrays.
+
+    ``best_ids`` holds the best ids of all units; a unit's begin at ``starts``
+    and number ``counts``. ``totals`` is their score, ``gaps`` what the second
+    choice costs, and ``uses`` the number of texts' groups that held the unit.
 
     ``ranked`` models (BPE) order pieces by frequency instead of scoring them;
     their score is then the negative logarithm of the rank. Characters without a
@@ -68,10 +87,12 @@ class Pieces(dict):
         self.known = {t[:k]: None for t in self.pieces for k in range(1, len(t))} | {t: ((i,), x) for t, (i, x) in self.pieces.items()}
         if any(re.search(r"[^ ] |\n.|.\n", t) for t in self.pieces):
             raise ValueError("pieces reach across white space")
-        letter = "[A-Za-zÀ-ɏ]"  # marks that no piece joins to a letter before them begin a new unit
-        apart = [re.escape(c) for c in ".,;:!?" if not any(re.search(letter + re.escape(c), t) for t in self.pieces)]
-        self.unit = re.compile(rf" *(?:{letter}+(?=[{''.join(apart)}])|[^ \n]+)|\n| +" if apart else r" *[^ \n]+|\n| +")
-        self.choices, self.older = lru_cache(20_000)(self.nbest), {}
+        letter = "[A-Za-zÀ-ȿ]"  # marks that no piece joins to a letter before them begin a new unit
+        self.marks = np.zeros(256, bool)
+        self.marks[[ord(c) for c in ".,;:!?" if not any(re.search(letter + re.escape(c), t) for t in self.pieces)]] = True
+        self.choices = lru_cache(20_000)(self.nbest)
+        self.best_ids, self.starts, self.counts, self.uses = np.zeros(0, np.int32), *np.zeros((3, 0), np.int64)
+        self.totals, self.gaps = np.zeros((2, 0))
         self._index()
 
     def _index(self) -> None:
@@ -87,24 +108,40 @@ class Pieces(dict):
         self.ids = np.array([self.pieces.get(t, (0, 0))[0] for t in nodes], np.int32)
         self.sizes = np.array([len(t) for t in nodes])
 
-    def learn(self, units: set[str]) -> None:
+    def learn(self, units: list[str]) -> None:
         """Adds ``units`` to those known, many in one forward pass."""
-        new = []
-        for unit in units:
-            if unit not in self:
-                if known := self.older.get(unit):
-                    self[unit] = known
-                elif len(unit) <= LONGEST:
-                    new.append(unit)
-        new.sort(key=len)
+        new = [unit for unit in units if unit not in self]
+        alone = [unit for unit in new if len(unit) > LONGEST]
+        new = sorted((unit for unit in new if len(unit) <= LONGEST), key=len)
         for k in range(0, len(new), COLUMNS):
-            self._learn(new[k:k + COLUMNS])
-
-    def _learn(self, units: list[str]) -> None:
+            alone += self._learn(new[k:k + COLUMNS])
+        if alone:
+            ids, totals, gaps = zip(*map(self._search, alone))
+            self._add(alone, np.fromiter(chain.from_iterable(ids), np.int32), np.array([len(i) for i in ids]), np.array(totals), np.array(gaps))
+
+    def _add(self, units: list[str], ids: np.ndarray, counts: np.ndarray, totals: np.ndarray, gaps: np.ndarray) -> None:
+        self.update(zip(units, range(len(self), len(self) + len(units))))
+        self.starts = np.concatenate([self.starts, len(self.best_ids) + np.cumsum(counts) - counts])
+        self.best_ids = np.concatenate([self.best_ids, ids])
+        self.counts, self.uses = np.concatenate([self.counts, counts]), np.concatenate([self.uses, np.zeros(len(units), np.int64)])
+        self.totals, self.gaps = np.concatenate([self.totals, totals]), np.concatenate([self.gaps, gaps])
+
+    def forget(self) -> None:
+        """Keeps only the units used more often than half of them."""
+        kept = np.flatnonzero(self.uses > np.median(self.uses))
+        names = list(self)
+        self.clear()
+        self.update((names[row], k) for k, row in enumerate(kept.tolist()))
+        self.best_ids = runs(self.best_ids, self.starts[kept], self.counts[kept])
+        self.counts, self.uses, self.totals, self.gaps = self.counts[kept], self.uses[kept], self.totals[kept], self.gaps[kept]
+        self.starts = np.cumsum(self.counts) - self.counts
+
+    def _learn(self, units: list[str]) -> list[str]:
+        """Adds ``units`` but for those with characters that have no piece, which it returns."""
         sizes = np.fromiter(map(len, units), np.int64, len(units))
         longest = int(sizes.max())
         letters = self.letters[np.array(units, f"<U{longest}").view(np.uint32).reshape(len(units), longest).T]
-        spelt = (letters == 0).sum(axis=0) > longest - sizes  # these hold characters without a piece and go one by one
+        spelt = (letters == 0).sum(axis=0) > longest - sizes
         best = np.full((longest + 1, len(units)), float("-inf"))
         best[0] = 0
         second, last = np.full_like(best, float("-inf")), np.zeros(best.shape, np.int64)
@@ -129,14 +166,12 @@ class Pieces(dict):
             node = last[at, every]
             ids[:, place] = np.where(at > 0, self.ids[node], -1)
             at = at - np.where(at > 0, self.sizes[node], 0)
-        ends = np.cumsum((ids >= 0).sum(axis=1) * 4).tolist()
-        joined = ids[ids >= 0].astype("<i4").tobytes()
         top = best[sizes, every]
         with np.errstate(invalid="ignore"):
-            costs = (top - second[sizes, every]).tolist()
-        for unit, start, end, score, cost, alone in zip(units, [0, *ends], ends, top.tolist(), costs, spelt.tolist()):
-            if not alone:
-                self[unit] = joined[start:end], score, cost
+            gaps = top - second[sizes, every]
+        self._add([unit for unit, odd in zip(units, spelt.tolist()) if not odd], ids[ids >= 0],
+                  (ids >= 0).sum(axis=1)[~spelt], top[~spelt], gaps[~spelt])
+        return [units[k] for k in np.flatnonzero(spelt)]
 
     def _forward(self, unit: str) -> tuple[list[float], list[list[tuple[int, float, tuple[int, ...]]]]]:
         """The best score up to each place of ``unit``, and the pieces that end there as (start, score, ids)."""
@@ -178,11 +213,8 @@ class Pieces(dict):
                 heapq.heappush(agenda, (-(best[i] + score + behind), next(order), i, score + behind, (ids, path)))
         return found
 
-    def __missing__(self, unit: str) -> tuple[bytes, float, float]:
-        """Finds the unit's best ids, and what its second choice costs: that is the best way through a piece off the best path."""
-        if known := self.older.get(unit):
-            self[unit] = known
-            return known
+    def _search(self, unit: str) -> tuple[list[int], float, float]:
+        """The unit's best ids, their score, and what the second choice costs: that is the best way through a piece off the best path."""
         best, ending = self._forward(unit)
         size = len(unit)
         behind, second, at, parts = [float("-inf")] * size + [0.0], float("-inf"), size, []
@@ -200,50 +232,82 @@ class Pieces(dict):
                     behind[i] = score
                 if best[i] + score > second and piece is not taken:
                     second = best[i] + score
-        self[unit] = found = array("i", [i for ids in reversed(parts) for i in ids]).tobytes(), best[size], best[size] - second
-        return found
+        return [i for ids in reversed(parts) for i in ids], best[size], best[size] - second
 
-    def units(self, text: str) -> list[str]:
-        return self.unit.findall(" " + text) if text else []
-
-    def segment_all(self, texts: Iterable[str], n: int) -> Iterator[tuple[bytes, list]]:
-        """``segment`` of each text, in order."""
-        split, size = [], 0
-        for text in texts:
-            split.append(self.units(text))
-            size += len(text)
-            if size >= TOGETHER:
-                yield from self._segment_group(split, n)
-                split, size = [], 0
-        yield from self._segment_group(split, n)
-
-    def _segment_group(self, split: list[list[str]], n: int) -> Iterator[tuple[bytes, list]]:
-        if len(self) > REMEMBERED:
-            self.older = dict(self)
-            self.clear()
-        self.learn(set().union(*split))
-        for units in split:
-            yield self.segment(units, n)
+    def _borders(self, data: np.ndarray, texts: np.ndarray) -> np.ndarray:
+        """Where units begin in the UTF-8 bytes ``data`` of texts that begin at ``texts``, each with a space.
 
-    def segment(self, units: list[str], n: int) -> tuple[bytes, list[tuple[float, list[tuple[int, int, tuple[int, ...]]]]]]:
-        """The best ids of a text's ``units`` as little-endian bytes, and up to ``n`` (score, edits), best first.
+        A unit is a line feed, or spaces with the word after them; a mark that
+        follows a word's first letters begins another.
+        """
+        space, line, lead = data == 32, data == 10, (data >= 0xC3) & (data <= 0xC8)
+        begins = line.copy()
+        begins[1:] |= (space[1:] & ~space[:-1]) | line[:-1]
+        begins[texts] = True
+        lower = data | 32
+        letter = ((lower >= 97) & (lower <= 122)) | lead
+        letter[1:] |= lead[:-1]
+        before = np.flatnonzero(self.marks[data[1:]] & letter[:-1])
+        other = np.maximum.accumulate(np.where(letter, 0, np.arange(len(data), dtype=np.int32)))[before]
+        begins[before[space[other] | line[other]] + 1] = True
+        return np.flatnonzero(begins)
+
+    def segment_all(self, texts: pa.StringArray, n: int) -> Iterator[tuple[np.ndarray, list]]:
+        """The best ids of each text, and up to ``n`` segmentations as (score, edits), best first.
 
         An edit (start, old, ids) puts ``ids`` in place of ``old`` ids of the
-        best segmentation from place ``start`` on; the best has no edits.
+        best segmentation from place ``start`` on; the best has no edits. A null
+        counts as an empty text.
         """
-        if not units:
-            return b"", [(0.0, [])]
-        parts, scores, costs = zip(*map(self.__getitem__, units))
-        best, gaps = sum(scores), np.array(costs)
+        texts = pc.fill_null(texts, "")
+        spaced = pc.if_else(pc.equal(texts, ""), "", pc.binary_join_element_wise("", texts, " "))
+        ends = np.concatenate([[0], np.cumsum(pc.binary_length(spaced).to_numpy(zero_copy_only=False))]).astype(np.int64)
+        start = 0
+        while start < len(texts):
+            end = max(start + 1, int(np.searchsorted(ends, ends[start] + TOGETHER, "right")) - 1)
+            data = np.frombuffer("".join(spaced[start:end].to_pylist()).encode(), np.uint8)
+            yield from self._segment_group(data, ends[start:end + 1] - ends[start], n)
+            start = end
+
+    def _segment_group(self, data: np.ndarray, texts: np.ndarray, n: int) -> Iterator[tuple[np.ndarray, list]]:
+        """Segments the texts that lie between the places ``texts`` of ``data``."""
+        if len(self) > REMEMBERED:
+            self.forget()
+        begins = self._borders(data, texts[:-1][np.diff(texts) > 0]) if len(data) else np.zeros(0, np.int64)
+        units = pa.StringArray.from_buffers(len(begins), pa.py_buffer(np.append(begins, len(data)).astype(np.int32)), pa.py_buffer(data))
+        coded = units.dictionary_encode()
+        names, codes = coded.dictionary.to_numpy(zero_copy_only=False).tolist(), coded.indices.to_numpy()
+        self.learn(names)
+        known = np.fromiter(map(self.__getitem__, names), np.int64, len(names))
+        self.uses[known] += 1
+        rows = known[codes]
+        counts, totals, gaps = self.counts[rows], self.totals[rows], self.gaps[rows]
+        ids = runs(self.best_ids, self.starts[rows], counts)
+        places = np.concatenate([[0], np.cumsum(counts)])
+        borders = np.searchsorted(begins, texts).tolist()
+        for start, end in zip(borders, borders[1:]):
+            best = ids[places[start]:places[end]]
+            yield best, self._alternatives(lambda u: names[codes[start + u]], best, places[start:end + 1] - places[start],
+                                           totals[start:end], gaps[start:end], n)
+
+    def _alternatives(self, unit: Callable[[int], str], best: np.ndarray, places: np.ndarray, totals: np.ndarray, gaps: np.ndarray,
+                      n: int) -> list[tuple[float, list[tuple[int, int, tuple[int, ...]]]]]:
         near = np.flatnonzero(gaps <= np.partition(gaps, n - 2)[n - 2]) if 1 < n <= len(gaps) else np.arange(len(gaps))
         found: list[tuple[float, list]] = [(0.0, [])]
         for u in sorted(near[np.argsort(gaps[near], kind="stable")[:n - 1]].tolist()):
-            start, old = sum(map(len, parts[:u])) // 4, len(parts[u]) // 4
-            own = tuple(array("i", parts[u]))
-            changes = [(other - scores[u], [(start, old, ids)]) for other, ids in self.choices(units[u], n) if ids != own]
+            start, end = int(places[u]), int(places[u + 1])
+            own = tuple(best[start:end].tolist())
+            changes = [(other - float(totals[u]), [(start, end - start, ids)]) for other, ids in self.choices(unit(u), n) if ids != own]
             grown = [(score + less, edits + edit) for score, edits in found for less, edit in [(0.0, []), *changes]]
             found = sorted(grown, key=lambda x: -x[0])[:n]
-        return b"".join(parts), [(best + score, edits) for score, edits in found]
+        total = float(totals.sum())
+        return [(total + score, edits) for score, edits in found]
+
+
+@lru_cache(1)
+def known_pieces(model: str, ranked: bool) -> Pieces:
+    """One ``Pieces`` for all tasks of a Python worker, so that later tasks find the units of earlier ones."""
+    return Pieces(model, ranked)
 
 
 ALTERNATIVES = "array<struct<score:double,edits:array<struct<start:int,old:int,ids:array<int>>>>>"
@@ -261,14 +325,14 @@ def encode(docs: DataFrame, model: str, n: int = 4, key: str = "doc_id", text: s
     kind = pa.list_(pa.struct([("score", pa.float64()), ("edits", pa.list_(edit))]))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pieces = Pieces(model, ranked)
+        pieces = known_pieces(model, ranked)
         for batch in batches:
             ids, others = [], []
-            for best, found in pieces.segment_all((t.as_py() or "" for t in batch.column(1)), n):
+            for best, found in pieces.segment_all(batch.column(1), n):
                 ids.append(best)
                 others.append([{"score": s, "edits": [{"start": a, "old": o, "ids": i} for a, o, i in edits]} for s, edits in found])
-            ends = np.cumsum([0, *(len(x) // 4 for x in ids)]).astype(np.int32)
-            lists = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(ids), "<i4")))
+            ends = np.cumsum([0, *map(len, ids)]).astype(np.int32)
+            lists = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([np.zeros(0, np.int32), *ids])))
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), lists, pa.array(others, kind)], ["key", "text", "pieces", "alternatives"])
 
     schema = f"key {rows.schema[0].dataType.simpleString()}, text string, pieces array<int>, alternatives {ALTERNATIVES}"
@@ -281,5 +345,5 @@ def decode(encoded: DataFrame, model: str, pieces: str = "pieces", into: str = "
     def run(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         known = piece_bytes(model)
         for batch in batches:
-            yield pd.Series([spell(ids.tolist(), known) if ids is not None else "" for ids in batch], dtype=object)
+            yield pd.Series([spell(ids, known) if ids is not None else "" for ids in batch], dtype=object)
     return encoded.withColumn(into, run(F.col(pieces)))
