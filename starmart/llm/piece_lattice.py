@@ -33,7 +33,7 @@ from pyspark.sql import functions as F
 REMEMBERED = 300_000
 #: Bytes of text whose units share a forward pass, units that share its arrays, and the longest of them;
 #: longer ones go one by one. Results don't depend on these.
-TOGETHER, COLUMNS, LONGEST = 4_000_000, 16_384, 32
+TOGETHER, COLUMNS, LONGEST = 2_000_000, 16_384, 32
 
 
 #: Ids that are spelt at a time.
@@ -259,18 +259,9 @@ class Pieces(dict):
         best segmentation from place ``start`` on; the best has no edits. A null
         counts as an empty text.
         """
-        texts = pc.fill_null(texts, "")
-        spaced = pc.if_else(pc.equal(texts, ""), "", pc.binary_join_element_wise("", texts, " "))
-        ends = np.concatenate([[0], np.cumsum(pc.binary_length(spaced).to_numpy(zero_copy_only=False))]).astype(np.int64)
-        start = 0
-        while start < len(texts):
-            end = max(start + 1, int(np.searchsorted(ends, ends[start] + TOGETHER, "right")) - 1)
-            data = np.frombuffer("".join(spaced[start:end].to_pylist()).encode(), np.uint8)
-            yield from self._segment_group(data, ends[start:end + 1] - ends[start], n)
-            start = end
-
-    def _segment_group(self, data: np.ndarray, texts: np.ndarray, n: int) -> Iterator[tuple[np.ndarray, list]]:
-        """Segments the texts that lie between the places ``texts`` of ``data``."""
+        split = [" " + text if text else "" for text in texts.to_pylist()]
+        data = np.frombuffer("".join(split).encode(), np.uint8)
+        texts = np.cumsum([0, *(len(text.encode()) for text in split)])
         if len(self) > REMEMBERED:
             self.forget()
         begins = self._borders(data, texts[:-1][np.diff(texts) > 0]) if len(data) else np.zeros(0, np.int64)
@@ -304,10 +295,14 @@ class Pieces(dict):
         return [(total + score, edits) for score, edits in found]
 
 
-@lru_cache(1)
-def known_pieces(model: str, ranked: bool) -> Pieces:
-    """One ``Pieces`` for all tasks of a Python worker, so that later tasks find the units of earlier ones."""
-    return Pieces(model, ranked)
+def portions(batch: pa.RecordBatch, text: int, size: int) -> Iterator[pa.RecordBatch]:
+    """``batch`` in portions of whole rows with about ``size`` bytes of text each, or one longer text."""
+    ends = np.concatenate([[0], np.cumsum(pc.fill_null(pc.binary_length(batch.column(text)), 0).to_numpy(zero_copy_only=False), dtype=np.int64)])
+    start = 0
+    while start < batch.num_rows:
+        end = max(start + 1, int(np.searchsorted(ends, ends[start] + size, "right")) - 1)
+        yield batch.slice(start, end - start)
+        start = end
 
 
 ALTERNATIVES = "array<struct<score:double,edits:array<struct<start:int,old:int,ids:array<int>>>>>"
@@ -325,8 +320,8 @@ def encode(docs: DataFrame, model: str, n: int = 4, key: str = "doc_id", text: s
     kind = pa.list_(pa.struct([("score", pa.float64()), ("edits", pa.list_(edit))]))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pieces = known_pieces(model, ranked)
-        for batch in batches:
+        pieces = Pieces(model, ranked)
+        for batch in (part for whole in batches for part in portions(whole, 1, TOGETHER)):
             ids, others = [], []
             for best, found in pieces.segment_all(batch.column(1), n):
                 ids.append(best)
