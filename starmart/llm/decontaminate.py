@@ -6,7 +6,10 @@ which passages of the documents are projected. Passages close to an item by
 cosine are checked: the longest common subsequence of words must cover most of
 the item, and half of the words that carry its answer, its rarest quarter, must be there.
 
-A passage without enough such words can't pass the last check, so it is never
+Items that the leading vectors barely represent are far from their own copies in
+that space. So an index from the answers' words to the items also names every
+place where an item has half of them, and these places go through the same checks.
+The index misses nothing that can pass, so passages with few such words are never
 projected. The benchmark is worked through in blocks of bounded size; documents
 stay where they are, so copies and hot sources need no shuffle.
 """
@@ -45,6 +48,47 @@ def common_subsequence(item: list[str], words: list[str]) -> int:
     return len(item) - row.bit_count()
 
 
+class AnswerIndex:
+    """The items by the words of their answers, each word a number below ``terms``; ``lengths`` are the items' words."""
+
+    def __init__(self, answers: list[list[int]], lengths: list[int], terms: int):
+        sizes = np.array([len(a) for a in answers])
+        words = np.concatenate(answers)
+        self.items = np.repeat(np.arange(len(answers)), sizes)[np.argsort(words, kind="stable")]
+        self.counts = np.append(np.bincount(words, minlength=terms), 0)  # the last one is for words of no item
+        self.firsts = np.cumsum(self.counts) - self.counts
+        self.least = (sizes + 1) // 2
+        #: The words before and after a passage's start among which an item is looked for.
+        self.before = np.maximum(STEP, np.array(lengths) - PASSAGE // 2)
+        self.after = np.maximum(PASSAGE + STEP, np.array(lengths) + PASSAGE // 2)
+
+    def _entries(self, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """(place in ``codes``, item) for every item of every word."""
+        n = self.counts[codes]
+        places = np.repeat(np.arange(len(codes)), n)
+        return places, self.items[np.arange(len(places)) + np.repeat(self.firsts[codes] - np.cumsum(n) + n, n)]
+
+    def places(self, codes: np.ndarray, passages: int) -> tuple[np.ndarray, np.ndarray]:
+        """(passage, item) wherever at least half of an item's answer may lie around the passage; a repeated word counts each time."""
+        at = np.flatnonzero(self.counts[codes])
+        _, items = self._entries(np.unique(codes[at]))
+        possible = np.bincount(items, minlength=len(self.least)) >= self.least
+        if not possible.any():
+            return at[:0], at[:0]
+        places, items = self._entries(codes[at])
+        kept = np.flatnonzero(possible[items])
+        kept = kept[np.argsort(items[kept], kind="stable")]
+        places, items = at[places[kept]], items[kept]
+        last = np.arange(len(items)) + self.least[items] - 1
+        first = np.flatnonzero(last < len(items))
+        first = first[items[last[first]] == items[first]]
+        item, start, end = items[first], places[first], places[last[first]]
+        low = np.maximum(-((self.after[item] - 1 - end) // STEP), 0)
+        n = np.maximum(np.minimum((start + self.before[item]) // STEP, passages - 1) - low + 1, 0)
+        passage = np.arange(n.sum()) + np.repeat(low - np.cumsum(n) + n, n)
+        return np.divmod(np.unique(passage * len(self.least) + np.repeat(item, n)), len(self.least))
+
+
 def _frequencies(docs: DataFrame, vocabulary: frozenset[str], text: str) -> dict[str, int]:
     """In how many documents each word of the benchmark occurs."""
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -104,10 +148,11 @@ def _block(docs: DataFrame, items: list, text: str, near: float, covered: float)
     passage = (space * idf[:, None]).astype(np.float32)
     passage = np.vstack([passage, np.zeros((1, passage.shape[1]), np.float32)])
     ids = [r["item_id"] for r in items]
-    shared = spark.sparkContext.broadcast((vocabulary, telling, passage, latent.astype(np.float32).T, words, answers, ids))
+    index = AnswerIndex(answers, [len(ws) for ws in words], len(vocabulary))
+    shared = spark.sparkContext.broadcast((vocabulary, telling, passage, latent.astype(np.float32).T, words, answers, ids, index))
 
     def search(t: str | None) -> list[dict]:
-        vocabulary, telling, passage, latent, words, answers, ids = shared.value
+        vocabulary, telling, passage, latent, words, answers, ids, index = shared.value
         found = WORD.findall(t.lower()) if t else []
         codes = np.fromiter(map(vocabulary.get, found, repeat(-1)), np.int32, len(found))
         hits = np.concatenate([[0], np.cumsum(telling[codes])])
@@ -115,20 +160,30 @@ def _block(docs: DataFrame, items: list, text: str, near: float, covered: float)
             return []
         starts = np.arange(0, max(len(found) - PASSAGE, 0) + STEP, STEP)
         ends = np.minimum(starts + PASSAGE, len(found))
-        starts = starts[hits[ends] - hits[np.minimum(starts, len(found))] >= least]
         best: dict[int, dict] = {}
-        for s in starts.tolist():
+
+        def cosines(s: int) -> np.ndarray:
             vector = passage[codes[s:s + PASSAGE]].sum(axis=0)
-            cosine = vector @ latent / (np.linalg.norm(vector) + 1e-12)
+            return vector @ latent / (np.linalg.norm(vector) + 1e-12)
+
+        def check(i: int, s: int, cosine: np.ndarray | None = None) -> None:
+            around = max(0, s - int(index.before[i]))
+            part = slice(around, s + int(index.after[i]))
+            inside = set(codes[part].tolist())
+            if 2 * sum(a in inside for a in answers[i]) < len(answers[i]):
+                return
+            share = common_subsequence(words[i], found[part]) / len(words[i])
+            if share >= covered and share > best.get(i, {"covered": 0})["covered"]:
+                cosine = cosines(s) if cosine is None else cosine
+                best[i] = {"item_id": ids[i], "cosine": float(cosine[i]), "covered": share, "word": s}
+
+        for s in starts[hits[ends] - hits[np.minimum(starts, len(found))] >= least].tolist():
+            cosine = cosines(s)
             for i in np.flatnonzero(cosine >= near).tolist():
-                around = max(0, s - max(STEP, len(words[i]) - PASSAGE // 2))
-                part = found[around:s + max(PASSAGE + STEP, len(words[i]) + PASSAGE // 2)]
-                inside = set(codes[around:around + len(part)].tolist())
-                if 2 * sum(a in inside for a in answers[i]) < len(answers[i]):
-                    continue
-                share = common_subsequence(words[i], part) / len(words[i])
-                if share >= covered and share > best.get(i, {"covered": 0})["covered"]:
-                    best[i] = {"item_id": ids[i], "cosine": float(cosine[i]), "covered": share, "word": s}
+                check(i, s, cosine)
+        for p, i in zip(*map(np.ndarray.tolist, index.places(codes, len(starts)))):
+            if best.get(i, {"covered": 0})["covered"] < 1:
+                check(i, p * STEP)
         return list(best.values())
 
     kind = "array<struct<item_id:long,cosine:double,covered:double,word:int>>"
