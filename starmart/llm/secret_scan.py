@@ -10,6 +10,7 @@ habits would need the fewest guesses. Values that stay expensive are secrets;
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
 from math import log10
 
 import pandas as pd
@@ -23,6 +24,8 @@ ACCESS = re.compile(r"AKIA[A-Z0-9]{12,}")
 HEX = re.compile(r"[0-9a-f]{32,}")
 #: A name that announces a credential, and the value after it.
 CONTEXT = re.compile(r"""(?:pass(?:word|wd|phrase|code)?|pwd|secret|token|credentials?|auth|(?:api|access|private|signing)[_ -]?key)["']?\s{0,3}[:=]\s{0,3}["']?([^\s"'<>,;]{6,})""", re.A | re.I)
+#: The length of the longest such name and the sign after it.
+NAME = len("private_key:")
 #: One of these is in every text, in lower case, that ASSIGN or CONTEXT matches.
 MARKS = ("pass", "pwd", "secret", "token", "cred", "auth", "key")
 #: Decimal logarithm of the guesses from which on a value is a secret.
@@ -81,6 +84,16 @@ def guess_cost(value: str) -> float:
     return cost[n]
 
 
+def _values(text: str) -> Iterator[re.Match]:
+    """Matches of CONTEXT. A value may end in a name, as in nested settings; that name's own value follows."""
+    at = end = 0
+    while m := CONTEXT.search(text, at):
+        if m.end(1) > end:
+            yield m
+        end = m.end(1)
+        at = max(m.start(1), end - NAME)
+
+
 def find_secrets(text: str | None, hard: float = HARD) -> list[tuple[str, int, int]]:
     """(kind, start, end) of every secret in the whole text, by start and then kind; places count code points. None in a null or empty text."""
     if not text:
@@ -89,7 +102,7 @@ def find_secrets(text: str | None, hard: float = HARD) -> list[tuple[str, int, i
     low = text.lower()
     if any(mark in low for mark in MARKS):
         found += [("assign", *m.span()) for m in ASSIGN.finditer(text) if len(m[2]) >= 8]
-        found += [("guess", *m.span(1)) for m in CONTEXT.finditer(text) if guess_cost(m[1]) >= hard]
+        found += [("guess", *m.span(1)) for m in _values(text) if guess_cost(m[1]) >= hard]
     return sorted(found, key=lambda s: (s[1], KINDS.index(s[0])))
 
 
