@@ -21,9 +21,16 @@ def quality_rules(spark: SparkSession, docs: DataFrame, folder: str) -> DataFram
 
 
 def simhash_near_dedup(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Of each group of near-duplicates, the document with the smallest doc_id."""
-    firsts = simhash.near_duplicates(docs).where("doc_id = component_id").select("doc_id")
-    return docs.join(firsts, "doc_id", "left_semi").select(*docs.columns)
+    """Of each group of near-duplicates, one row: that with the smallest doc_id.
+
+    Rows without a doc_id come last, and any one of several rows with the same
+    doc_id is taken. Rows that are no near-duplicates all stay, whatever their doc_id.
+    """
+    rows = saved(docs.select(F.struct(*docs.columns).alias("doc"), F.monotonically_increasing_id().alias("row")))
+    key = F.struct(F.col("doc.doc_id").isNull().alias("unnamed"), "doc.doc_id", "row")
+    found = simhash.near_duplicates(rows.select(key.alias("key"), "doc.text"), "key")
+    firsts = found.where("key.row = component_id.row").select("key.row")
+    return rows.join(firsts, "row", "left_semi").select("doc.*")
 
 
 def benchmark_decontamination(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
