@@ -7,11 +7,19 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.llm import decontaminate, hilbert, piece_lattice, repeats, rule_ledger, secret_scan, simhash, token_files, url_rules
+from starmart.llm import (
+    centroids, decontaminate, hilbert, piece_lattice, repeats, rule_ledger, secret_scan, simhash, token_counts, token_files, url_rules,
+)
 from starmart.llm.tables import read, shared_folder
 
 SHARDS = 40
 
+#: Clusters of the vectors and rounds in which their centroids move.
+CLUSTERS, ROUNDS = 40, 5
+
+#: Tokens that a training sequence holds.
+TOKEN_LIMIT = 4096
+
 #: (host, path, verdict) of the crawl's filter rules.
 URL_RULES = [("net", "/", "block"), ("example.net", "/en/", "allow"), ("example.com", "/de/", "block"), ("org", "/fr/", "allow")]
 
@@ -82,3 +90,15 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """One row per document and benchmark item that it holds, in its wording or close to it."""
     found = decontaminate.find_leaks(read(spark, folder, "documents"), read(spark, folder, "benchmark"))
     return found.select("doc_id", F.explode("leaks").alias("leak")).select("doc_id", "leak.*")
+
+
+def vector_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Per vector: its cluster, its squared distance to the centroid, and how tight its cluster and all clusters are."""
+    return centroids.cluster(read(spark, folder, "embeddings"), CLUSTERS, ROUNDS, seed="2")
+
+
+def token_lengths(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document: its bytes, its tokens, and whether these are more than a training sequence holds."""
+    model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    counted = token_counts.count_tokens(read(spark, folder, "documents"), model)
+    return counted.withColumn("over_limit", F.col("n_tokens") > TOKEN_LIMIT)
