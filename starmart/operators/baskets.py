@@ -5,11 +5,8 @@ are mined with Spark's parallel FP-growth (``pyspark.ml.fpm.FPGrowth``), which
 shards conditional transactions by item instead of enumerating every product
 pair of every basket, so a large basket costs a few conditional transactions,
 not a quadratic number of pairs. Support, confidence and lift are then
-computed from the mined counts as exact ratios.
-
-Connected components of the co-purchase graph use min-label propagation:
-every round is one join and one aggregation over the links, and the labels are
-checkpointed each round so lineage stays short however many rounds run.
+computed from the mined counts as exact ratios. Where only pairs are asked for,
+they are counted directly.
 """
 
 from __future__ import annotations
@@ -22,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions import ratio
+from starmart.operators.graphs import connected_components
 from starmart.operators.physical import broadcast_if_small, materialize
 
 
@@ -37,8 +35,7 @@ def min_count(min_support: float, n: int, floor: int = 2) -> int:
     return max(floor, math.ceil(exact))
 
 
-def frequent_sets(sales: DataFrame, min_support: float, floor: int = 2,
-                  max_size: int | None = None) -> tuple[DataFrame, int]:
+def frequent_sets(sales: DataFrame, min_support: float, floor: int = 2) -> tuple[DataFrame, int]:
     """Every product set contained in at least ``min_count`` baskets: (items ascending, size, orders).
 
     Returns the sets and the number of baskets N.
@@ -52,8 +49,6 @@ def frequent_sets(sales: DataFrame, min_support: float, floor: int = 2,
     model = FPGrowth(itemsCol="items", minSupport=min(1.0, (needed - 0.5) / n), minConfidence=1.0).fit(basket_df)
     sets = model.freqItemsets.select(F.array_sort("items").alias("items"), F.col("freq").alias("orders"))
     sets = sets.where(F.col("orders") >= needed).withColumn("size", F.size("items").cast("int"))
-    if max_size is not None:
-        sets = sets.where(F.col("size") <= max_size)
     return sets.select("items", "size", F.col("orders").cast("long")), n
 
 
@@ -89,17 +84,26 @@ def association_rules(sales: DataFrame, min_support: float = 0.001, min_confiden
         lift("orders", n, "antecedent_orders", "consequent_orders"))
 
 
+def pair_counts(basket_df: DataFrame, needed: int) -> DataFrame:
+    """(product_a, product_b, pair_orders) for each two products that at least ``needed`` baskets hold, a < b.
+
+    An order has few lines, so its pairs are few too; they are counted before they are shuffled.
+    """
+    items = basket_df.select(F.array_sort("items").alias("items"))
+    after = lambda item, place: F.transform(F.slice("items", place + 2, F.size("items")), lambda other: F.struct(item.alias("product_a"), other.alias("product_b")))
+    return (items.select(F.inline(F.flatten(F.transform("items", after)))).groupBy("product_a", "product_b")
+            .agg(F.count(F.lit(1)).alias("pair_orders")).where(F.col("pair_orders") >= needed))
+
+
 def frequent_product_pairs(sales: DataFrame, min_support: float = 0.0005) -> DataFrame:
     """Product pairs in at least max(2, min_support * N) baskets, with support, confidence and lift."""
-    sets, n = frequent_sets(sales, min_support)
-    sets = materialize(sets)
-    singles = sets.where(F.col("size") == 1).select(F.col("items")[0].alias("p"), F.col("orders").alias("o"))
-    pairs = sets.where(F.col("size") == 2).select(F.col("items")[0].alias("product_a"),
-                                                  F.col("items")[1].alias("product_b"),
-                                                  F.col("orders").alias("pair_orders"))
+    basket_df = materialize(baskets(sales))
+    n = basket_df.count()
+    singles = materialize(basket_df.select(F.explode("items").alias("p")).groupBy("p").agg(F.count(F.lit(1)).alias("o")))
     a = singles.select(F.col("p").alias("product_a"), F.col("o").alias("orders_a"))
     b = singles.select(F.col("p").alias("product_b"), F.col("o").alias("orders_b"))
-    joined = pairs.join(broadcast_if_small(a), "product_a").join(broadcast_if_small(b), "product_b")
+    joined = (pair_counts(basket_df, min_count(min_support, n))
+              .join(broadcast_if_small(a), "product_a").join(broadcast_if_small(b), "product_b"))
     return joined.select(
         "product_a", "product_b", "pair_orders",
         ratio("pair_orders", F.lit(n), 6).alias("support"),
@@ -108,42 +112,12 @@ def frequent_product_pairs(sales: DataFrame, min_support: float = 0.0005) -> Dat
         lift("pair_orders", n, "orders_a", "orders_b"))
 
 
-def copurchase_links(sales: DataFrame, min_pair_orders: int = 3) -> DataFrame:
-    """Undirected links (product_a < product_b) between products sharing at least ``min_pair_orders`` baskets."""
-    basket_df = materialize(baskets(sales))
-    n = max(basket_df.count(), 1)
-    model = FPGrowth(itemsCol="items", minSupport=min(1.0, (min_pair_orders - 0.5) / n), minConfidence=1.0).fit(basket_df)
-    pairs = model.freqItemsets.where(F.size("items") == 2).where(F.col("freq") >= min_pair_orders)
-    return pairs.select(F.array_min("items").alias("product_a"), F.array_max("items").alias("product_b"))
-
-
-def connected_components(links: DataFrame) -> DataFrame:
-    """Component label (smallest member) for every node of an undirected edge list (product_a, product_b)."""
-    edges = materialize(links.select(F.col("product_a").alias("src"), F.col("product_b").alias("dst"))
-                        .unionByName(links.select(F.col("product_b").alias("src"), F.col("product_a").alias("dst"))))
-    labels = materialize(edges.groupBy("src").agg(F.least(F.col("src"), F.min("dst")).alias("label"))
-                         .withColumnRenamed("src", "node"))
-    while True:
-        spread = (edges.join(labels.withColumnRenamed("node", "src"), "src")
-                  .groupBy("dst").agg(F.min("label").alias("offered"))
-                  .withColumnRenamed("dst", "node"))
-        updated = (labels.join(spread, "node", "left")
-                   .select("node", F.least("label", F.coalesce("offered", "label")).alias("label")))
-        updated = materialize(updated)
-        changed = updated.join(labels.withColumnRenamed("label", "old"), "node").where(
-            F.col("label") != F.col("old")).limit(1).count()
-        labels = updated
-        if changed == 0:
-            return labels
-
-
 def copurchase_product_components(sales: DataFrame, min_pair_orders: int = 3) -> DataFrame:
     """Products linked by at least ``min_pair_orders`` shared baskets: component id, size and degree."""
-    links = materialize(copurchase_links(sales, min_pair_orders))
-    labels = connected_components(links)
+    links = materialize(pair_counts(baskets(sales), min_pair_orders).select("product_a", "product_b"))
+    labels = connected_components(links, "product_a", "product_b")
     degree = (links.select(F.col("product_a").alias("node")).unionAll(links.select(F.col("product_b").alias("node")))
               .groupBy("node").agg(F.count(F.lit(1)).alias("degree")))
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("component_size"))
-    return (labels.join(sizes, "label").join(degree, "node")
-            .select(F.col("node").alias("product_key"), F.col("label").alias("component_id"),
-                    F.col("component_size").cast("long"), F.col("degree").cast("long")))
+    sizes = labels.groupBy("component").agg(F.count(F.lit(1)).alias("component_size"))
+    return (labels.join(sizes, "component").join(degree, "node")
+            .select(F.col("node").alias("product_key"), F.col("component").alias("component_id"), "component_size", "degree"))

@@ -13,7 +13,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
-from starmart.functions import month_boundaries, month_start, ratio
+from starmart.config import DEFAULTS
+from starmart.functions import as_date, month_boundaries, month_start, ratio
+from starmart.operators.physical import join_small
 
 MONEY_TOTAL = DecimalType(38, 2)
 
@@ -72,3 +74,24 @@ def repeat_purchase_gaps(sales: DataFrame) -> DataFrame:
     return rolled.select("customer_key", "purchase_days", "first_order_date", "last_order_date",
                          ratio(span, F.col("purchase_days") - 1, 6).alias("avg_gap_days"),
                          "max_gap_days")
+
+
+def time_to_second_purchase(sales: DataFrame, customers: DataFrame, as_of=DEFAULTS.as_of) -> DataFrame:
+    """Per country and number of days: customers who then buy again, and the share that has not by then (Kaplan-Meier estimate).
+
+    A customer counts from the first purchase day until the next one, or until
+    ``as_of`` without one. ``customers`` has one row per key; a null country is a
+    group of its own. Windows run over one row per country and number of days.
+    """
+    days = sales.where(F.col("order_date") < as_date(as_of)).select("customer_key", "order_date").distinct()
+    # distinct days are as many as the calendar has, so a customer's fit in one row
+    first_two = days.groupBy("customer_key").agg(F.slice(F.sort_array(F.collect_list("order_date")), 1, 2).alias("days"))
+    followed = first_two.select("customer_key", (F.size("days") > 1).alias("back"), F.datediff(
+        F.coalesce(F.try_element_at("days", F.lit(2)), as_date(as_of)), F.col("days")[0]).alias("days"))
+    ended = (join_small(followed, customers.select("customer_key", "country"), "customer_key", source=customers)
+             .groupBy("country", "days").agg(F.count(F.lit(1)).alias("ended"), F.count_if("back").alias("returned")))
+    later = Window.partitionBy("country").orderBy(F.col("days").desc())
+    at_risk = ended.withColumn("at_risk", F.sum("ended").over(later)).where("returned > 0")
+    so_far = Window.partitionBy("country").orderBy("days").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    left = F.product(1 - F.col("returned") / F.col("at_risk")).over(so_far)
+    return at_risk.select("country", "days", "at_risk", "returned", F.round(left, 6).alias("not_returned_share"))

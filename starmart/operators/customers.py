@@ -73,7 +73,11 @@ def customer_key_totals(sales: DataFrame, products: DataFrame) -> DataFrame:
 def customer_metrics(sales: DataFrame, customers: DataFrame, products: DataFrame,
                      as_of: _dt.date | str = DEFAULTS.as_of) -> DataFrame:
     """The customer 360 measures before scoring, one row per buying customer group."""
-    totals = customer_key_totals(sales, products)
+    return metrics_of_totals(customer_key_totals(sales, products), customers, as_of)
+
+
+def metrics_of_totals(totals: DataFrame, customers: DataFrame, as_of: _dt.date | str = DEFAULTS.as_of) -> DataFrame:
+    """``customer_metrics`` from the totals per customer key."""
     groups = customer_groups(customers)
     copies = F.col("_customer_rows")
     joined = join_small(totals, groups, "customer_key", source=customers)
@@ -134,15 +138,23 @@ def country_profit_share(df: DataFrame) -> DataFrame:
 def scored_customers(sales: DataFrame, customers: DataFrame, products: DataFrame,
                      as_of: _dt.date | str = DEFAULTS.as_of, **ranking) -> DataFrame:
     """Customer metrics, materialized, with RFM scores, code and persona."""
-    metrics = materialize(customer_metrics(sales, customers, products, as_of))
-    return customer_personas(rfm_scores(metrics, **ranking))
+    return score(customer_metrics(sales, customers, products, as_of), **ranking)
+
+
+def score(metrics: DataFrame, **ranking) -> DataFrame:
+    """``metrics``, materialized, with RFM scores, code and persona."""
+    return customer_personas(rfm_scores(materialize(metrics), **ranking))
 
 
 def customer_360(sales: DataFrame, customers: DataFrame, products: DataFrame,
                  as_of: _dt.date | str = DEFAULTS.as_of, **ranking) -> DataFrame:
     """One row per buying customer group with value, recency, RFM persona and country share."""
-    scored = scored_customers(sales, customers, products, as_of, **ranking)
-    return country_profit_share(scored).select(*CUSTOMER_360_COLUMNS)
+    return customer_360_of_totals(customer_key_totals(sales, products), customers, as_of, **ranking)
+
+
+def customer_360_of_totals(totals: DataFrame, customers: DataFrame, as_of: _dt.date | str = DEFAULTS.as_of, **ranking) -> DataFrame:
+    """``customer_360`` from the totals per customer key."""
+    return country_profit_share(score(metrics_of_totals(totals, customers, as_of), **ranking)).select(*CUSTOMER_360_COLUMNS)
 
 
 def persona_moves(sales: DataFrame, customers: DataFrame, products: DataFrame,

@@ -57,13 +57,23 @@ def order_fulfillment(sales: DataFrame, customers: DataFrame, sla_days: int = DE
 
 def country_fulfillment(orders: DataFrame) -> DataFrame:
     """Per country: mean days to ship, late orders, late rate, orders, units, units per order."""
-    rolled = (orders.groupBy("country")
-              .agg(F.sum("days_to_ship").alias("_days"),
-                   F.count("days_to_ship").alias("_shipped"),
-                   F.sum("is_late_order").cast("long").alias("total_late_orders"),
-                   F.count(F.lit(1)).alias("total_orders"),
-                   F.sum("total_units_in_order").cast("long").alias("total_units_sold")))
-    return (rolled
+    return country_rates(country_sums(orders))
+
+
+def country_sums(orders: DataFrame) -> DataFrame:
+    """What adds up over a country's orders; ``_counted`` are those with known units."""
+    return (orders.groupBy("country")
+            .agg(F.sum("days_to_ship").alias("_days"),
+                 F.count("days_to_ship").alias("_shipped"),
+                 F.sum("is_late_order").cast("long").alias("total_late_orders"),
+                 F.count(F.lit(1)).alias("total_orders"),
+                 F.sum("total_units_in_order").cast("long").alias("total_units_sold"),
+                 F.count("total_units_in_order").alias("_counted")))
+
+
+def country_rates(sums: DataFrame) -> DataFrame:
+    """Logistics by country from ``country_sums``."""
+    return (sums
             .withColumn("avg_days_to_ship", ratio("_days", "_shipped", 6))
             .withColumn("late_shipment_rate", ratio("total_late_orders", "total_orders", 6))
             .withColumn("avg_units_per_order", ratio("total_units_sold", "total_orders", 6))

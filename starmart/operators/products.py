@@ -54,7 +54,12 @@ def product_key_totals(sales: DataFrame) -> DataFrame:
 
 def product_metrics(sales: DataFrame, products: DataFrame) -> DataFrame:
     """Orders, units, revenue, cost of goods and profit per sold product group."""
-    joined = join_small(product_key_totals(sales), product_groups(products), "product_key", source=products)
+    return metrics_of_totals(product_key_totals(sales), products)
+
+
+def metrics_of_totals(totals: DataFrame, products: DataFrame) -> DataFrame:
+    """``product_metrics`` from the totals per product key."""
+    joined = join_small(totals, product_groups(products), "product_key", source=products)
     copies = F.col("_product_rows")
     return joined.select(
         "product_key", "category", "product_name", "requires_maintenance",
@@ -114,7 +119,12 @@ def with_labels(df: DataFrame) -> DataFrame:
 
 def product_curve(sales: DataFrame, products: DataFrame, **ranking) -> DataFrame:
     """Product metrics, materialized, with company profit, running profit, shares and labels."""
-    metrics = materialize(product_metrics(sales, products))
+    return curve_of_metrics(product_metrics(sales, products), **ranking)
+
+
+def curve_of_metrics(metrics: DataFrame, **ranking) -> DataFrame:
+    """``product_curve`` from product metrics."""
+    metrics = materialize(metrics)
     ranking.setdefault("n", metrics.count())
     shared = product_profit_share(with_company_profit(metrics))
     return with_labels(pareto_curve(unit_economics(margin_and_roi(shared)), **ranking))
@@ -122,4 +132,9 @@ def product_curve(sales: DataFrame, products: DataFrame, **ranking) -> DataFrame
 
 def product_360(sales: DataFrame, products: DataFrame, **ranking) -> DataFrame:
     """One row per sold product group with unit economics, ROI, Pareto curve, status and tier."""
-    return product_curve(sales, products, **ranking).select(*PRODUCT_360_COLUMNS)
+    return product_360_of_totals(product_key_totals(sales), products, **ranking)
+
+
+def product_360_of_totals(totals: DataFrame, products: DataFrame, **ranking) -> DataFrame:
+    """``product_360`` from the totals per product key."""
+    return curve_of_metrics(metrics_of_totals(totals, products), **ranking).select(*PRODUCT_360_COLUMNS)

@@ -31,7 +31,8 @@ def monthly_profit(sales: DataFrame, products: DataFrame) -> DataFrame:
             .agg(F.sum("profit_x").cast(MONEY_TOTAL).alias("monthly_profit")))
 
 
-def _growth(df: DataFrame) -> DataFrame:
+def growth(df: DataFrame) -> DataFrame:
+    """Monthly trends from the profit per month."""
     order = Window.orderBy("month_start")
     return (df
             .withColumn("sales_year", F.year("month_start"))
@@ -49,7 +50,7 @@ def _growth(df: DataFrame) -> DataFrame:
 
 def monthly_trends(sales: DataFrame, products: DataFrame) -> DataFrame:
     """One row per month with sales; the lags count rows, so a month without sales shifts them."""
-    return _growth(monthly_profit(sales, products))
+    return growth(monthly_profit(sales, products))
 
 
 def month_calendar(months: DataFrame, column: str = "month_start") -> DataFrame:
@@ -61,7 +62,7 @@ def month_calendar(months: DataFrame, column: str = "month_start") -> DataFrame:
 def monthly_trends_dense(sales: DataFrame, products: DataFrame) -> DataFrame:
     """Monthly trends over a gap-free calendar; empty months have profit 0, lags are calendar offsets."""
     months = materialize(monthly_profit(sales, products))
-    return _growth(fill_calendar(month_calendar(months), months))
+    return growth(fill_calendar(month_calendar(months), months))
 
 
 def fill_calendar(calendar: DataFrame, months: DataFrame) -> DataFrame:

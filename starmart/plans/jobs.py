@@ -14,19 +14,24 @@ from starmart.config import DEFAULTS
 from starmart.operators import assortment as at
 from starmart.operators import baskets as bk
 from starmart.operators import behaviour as bh
+from starmart.operators import buyers as by
 from starmart.operators import customers as cu
 from starmart.operators import dimensions as dm
+from starmart.operators import duplicates as du
 from starmart.operators import estimates as es
+from starmart.operators import levels as lv
 from starmart.operators import logistics as lo
 from starmart.operators import mix as mx
 from starmart.operators import models as ml
+from starmart.operators import pricing as pc
 from starmart.operators import products as pr
 from starmart.operators import quality as qa
 from starmart.operators import reports as rp
 from starmart.operators import revenue as rv
+from starmart.operators import sequences as sq
 from starmart.operators import trends as tr
 from starmart.operators.physical import materialize
-from starmart.plans import loads, publish, refresh
+from starmart.plans import incremental, loads, publish, refresh
 from starmart.sources import landed_csv, read_star, read_table
 
 
@@ -392,3 +397,38 @@ def logistics_by_normalized_country(spark: SparkSession, folder: str, sla_days:
 
 def returns_by_product(spark: SparkSession, folder: str) -> DataFrame:
     return mx.returns_by_product(read_table(spark, folder, "fact_sales"))
+
+
+def incremental_mart_refresh(spark: SparkSession, folder: str, root: str | None = None, **how) -> DataFrame:
+    return incremental.incremental_mart_refresh(spark, folder, root, **how)
+
+
+def likely_duplicate_customers(spark: SparkSession, folder: str) -> DataFrame:
+    return du.likely_duplicate_customers(dm.conform_customer_dimension(read_table(spark, folder, "dim_customers")))
+
+
+def approx_buyers_by_month_range(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Writes one sketch per month, and answers every range of months from them."""
+    return by.buyers_by_month_range(loads.write_buyer_sketches(spark, folder, root))
+
+
+def buyers_by_country_category_month(spark: SparkSession, folder: str) -> DataFrame:
+    s = read_star(spark, folder)
+    return by.buyers_by_country_category_month(s.sales, dm.conform_customer_dimension(s.customers), dm.conform_product_dimension(s.products))
+
+
+def time_to_second_purchase(spark: SparkSession, folder: str, as_of=DEFAULTS.as_of) -> DataFrame:
+    s = read_star(spark, folder)
+    return bh.time_to_second_purchase(s.sales, dm.conform_customer_dimension(s.customers), as_of)
+
+
+def next_product_sequences(spark: SparkSession, folder: str, min_share: float = 0.05) -> DataFrame:
+    return sq.next_product_sequences(read_table(spark, folder, "fact_sales"), min_share)
+
+
+def product_sales_level_changes(spark: SparkSession, folder: str) -> DataFrame:
+    return lv.product_sales_level_changes(read_table(spark, folder, "fact_sales"))
+
+
+def price_sensitivity(spark: SparkSession, folder: str) -> DataFrame:
+    return pc.price_sensitivity(read_table(spark, folder, "fact_sales"))

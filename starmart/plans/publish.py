@@ -24,6 +24,8 @@ import datetime as _dt
 import json
 import os
 import uuid
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -96,7 +98,7 @@ def publish_table(df: DataFrame, name: str, root: str, database: str = DATABASE,
     ``display_names`` a second view ``<name>_display`` exposes dashboard headers.
     """
     spark = df.sparkSession
-    path = _version_folder(root, name)
+    path = version_folder(root, name)
     df.write.mode("errorifexists").parquet(path)
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quote(database)}")
     source = f"parquet.{_quote(path)}"
@@ -146,7 +148,7 @@ def with_order_month(sales: DataFrame) -> DataFrame:
     return sales.withColumn("order_month", month_start("order_date"))
 
 
-def _version_folder(root: str, name: str) -> str:
+def version_folder(root: str, name: str) -> str:
     return os.path.join(root, name, f"version_{_dt.datetime.now(_dt.UTC):%Y%m%dT%H%M%S}_{uuid.uuid4().hex[:8]}")
 
 
@@ -157,7 +159,7 @@ def write_curated_fact(sales: DataFrame, root: str, name: str = "fact_sales_by_m
     its own folder. Returns the version folder.
     """
     spark = sales.sparkSession
-    path = _version_folder(root, name)
+    path = version_folder(root, name)
     with_order_month(sales).hint("rebalance", F.col("order_month")).write.mode("errorifexists").partitionBy("order_month").parquet(path)
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quote(DATABASE)}")
     place = base64.b64encode(json.dumps([root, source, path]).encode()).decode()
@@ -201,6 +203,22 @@ def collapse_copies(sales: DataFrame) -> DataFrame:
             .select(*[f.name for f in FACT_SALES.fields]))
 
 
+def lines_not_in(batch: DataFrame, curated: DataFrame) -> DataFrame:
+    """The lines of ``batch``, copies collapsed and with their order month, that the curated table lacks.
+
+    Its lines are looked up only in the order months that the batch touches
+    (partition pruning), with nulls matching nulls.
+    """
+    months = [r[0] for r in with_order_month(batch).select("order_month").distinct().collect()]
+    dated = [m for m in months if m is not None]
+    touched = F.col("order_month").isin(dated) if dated else F.lit(False)
+    if len(dated) < len(months):
+        touched = touched | F.col("order_month").isNull()
+    known = curated.where(touched).select(*FACT_BUSINESS_COLUMNS).alias("k")
+    match = reduce(and_, [F.col(f"n.{c}").eqNullSafe(F.col(f"k.{c}")) for c in FACT_BUSINESS_COLUMNS])
+    return with_order_month(collapse_copies(batch)).alias("n").join(known, match, "left_anti")
+
+
 def backfill_order_month(spark: SparkSession, sales: DataFrame, curated_path: str,
                          month: _dt.date | str = _dt.date(2024, 6, 1)) -> DataFrame:
     """Replace one month of the curated table with the collapsed raw lines of that month.

@@ -31,8 +31,8 @@ from starmart.config import DEFAULTS
 from starmart.functions import days_between, ratio, week_start
 from starmart.operators.physical import join_small, materialize
 from starmart.operators.star_joins import customer_countries
-from starmart.plans.publish import CURATED_FACT, collapse_copies, with_order_month
-from starmart.sources.schemas import CUSTOMER_ATTRIBUTES, FACT_BUSINESS_COLUMNS, FACT_SALES
+from starmart.plans.publish import CURATED_FACT, collapse_copies, lines_not_in, with_order_month
+from starmart.sources.schemas import CUSTOMER_ATTRIBUTES, FACT_SALES
 from starmart.streaming.feeds import latest_rows, read_batches, run_until_caught_up, write_batch
 
 MONEY_TOTAL = DecimalType(38, 2)
@@ -54,25 +54,10 @@ def _read_curated(spark: SparkSession, target: str) -> DataFrame | None:
 def merge_new_lines(batch: DataFrame, target: str) -> None:
     """Append the batch's lines that the curated table lacks, one row per business combination.
 
-    Copies inside the batch collapse to the earliest load time. Existing lines
-    are looked up only in the order months the batch touches (partition
-    pruning), with nulls matching nulls.
+    Copies inside the batch collapse to the earliest load time.
     """
-    spark = batch.sparkSession
-    rows = with_order_month(collapse_copies(batch))
-    existing = _read_curated(spark, target)
-    if existing is not None:
-        months = [r[0] for r in with_order_month(batch).select("order_month").distinct().collect()]
-        dated = [m for m in months if m is not None]
-        touched = F.col("order_month").isin(dated) if dated else F.lit(False)
-        if len(dated) < len(months):
-            touched = touched | F.col("order_month").isNull()
-        known = existing.where(touched).select(*FACT_BUSINESS_COLUMNS).alias("k")
-        match = [F.col(f"n.{c}").eqNullSafe(F.col(f"k.{c}")) for c in FACT_BUSINESS_COLUMNS]
-        cond = match[0]
-        for m in match[1:]:
-            cond = cond & m
-        rows = rows.alias("n").join(known, cond, "left_anti")
+    existing = _read_curated(batch.sparkSession, target)
+    rows = with_order_month(collapse_copies(batch)) if existing is None else lines_not_in(batch, existing)
     rows.write.mode("append").partitionBy("order_month").parquet(target)
 
 

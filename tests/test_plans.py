@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 
 from starmart.operators import customers as cu
 from starmart.operators import products as pr
+from starmart.operators.physical import materialize
+from starmart.operators.ranking import SortKey, add_ntile
 from starmart.plans import jobs
 from starmart.sources import read_star
 
@@ -30,15 +32,24 @@ def test_no_python_evaluation(spark, sf001, name):
     assert "EvalPython" not in plan and "PythonUDF" not in plan and "FlatMapGroupsInPandas" not in plan
 
 
-def test_split_orderings_partition_every_window_by_range(spark, sf001):
+def _split_by_range(df):
+    plan = _plan(df)
+    specs = set(re.findall(r"windowspecdefinition\(([^,]+),", plan))
+    return len(specs) == 1 and all(spec.startswith("_range") for spec in specs) and "hashpartitioning(_range" in plan
+
+
+def test_each_quintile_is_numbered_within_ranges(spark, sf001):
+    s = read_star(spark, sf001)
+    metrics = materialize(cu.customer_metrics(s.sales, s.customers, s.products))
+    for key in (SortKey("recency_months", descending=True, nulls_first=False), SortKey("total_orders"), SortKey("total_profit")):
+        scored = add_ntile(metrics, [key, *cu.TIE_BREAK], "score", 5, n=metrics.count(), rows_per_range=300)
+        assert _split_by_range(scored)
+    assert _split_by_range(cu.customer_360(s.sales, s.customers, s.products, rows_per_range=300))
+
+
+def test_the_running_profit_is_summed_within_ranges(spark, sf001):
     s = read_star(spark, sf001)
-    customers = _plan(cu.customer_360(s.sales, s.customers, s.products, rows_per_range=300))
-    products = _plan(pr.product_360(s.sales, s.products, rows_per_range=50))
-    for plan, windows in ((customers, 3), (products, 1)):
-        specs = re.findall(r"windowspecdefinition\(([^,]+),", plan)
-        assert len(set(specs)) == windows
-        assert all(spec.startswith("_range") for spec in specs)
-        assert "hashpartitioning(_range" in plan
+    assert _split_by_range(pr.product_360(s.sales, s.products, rows_per_range=50))
 
 
 def test_scans_read_only_needed_columns(spark, sf001):
