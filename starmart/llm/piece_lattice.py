@@ -28,6 +28,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 #: Units that a task remembers before it forgets the rarer half; results don't depend on it.
 REMEMBERED = 300_000
@@ -196,9 +197,12 @@ class Pieces(dict):
         return best, ending
 
     def nbest(self, unit: str, n: int) -> list[tuple[float, tuple[int, ...]]]:
-        """Up to ``n`` segmentations of ``unit`` as (score, ids), best first."""
+        """Up to ``n`` segmentations of ``unit`` as (score, ids), best first.
+
+        The n best ways through a place use only the n best ways from there to the end, so no place is left more often.
+        """
         best, ending = self._forward(unit)
-        order, found = count(), []
+        order, found, left = count(), [], [0] * (len(unit) + 1)
         agenda = [(-best[-1], next(order), len(unit), 0.0, None)]
         while agenda and len(found) < n:
             total, _, at, behind, path = heapq.heappop(agenda)
@@ -209,6 +213,9 @@ class Pieces(dict):
                     path = path[1]
                 found.append((-total, tuple(ids)))
                 continue
+            left[at] += 1
+            if left[at] > n:
+                continue
             for i, score, ids in ending[at]:
                 heapq.heappush(agenda, (-(best[i] + score + behind), next(order), i, score + behind, (ids, path)))
         return found
@@ -313,7 +320,7 @@ def encode(docs: DataFrame, model: str, n: int = 4, key: str = "doc_id", text: s
 
     An alternative lists what it changes in ``pieces``; the first is the best
     and changes nothing. A null or empty text has no pieces and one alternative
-    of score 0. Repeated rows stay repeated.
+    of score 0. Repeated rows stay repeated. The key may be a struct of further columns.
     """
     rows = docs.select(F.col(key).alias("key"), F.col(text).cast("string").alias("text"))
     edit = pa.struct([("start", pa.int32()), ("old", pa.int32()), ("ids", pa.list_(pa.int32()))])
@@ -330,7 +337,7 @@ def encode(docs: DataFrame, model: str, n: int = 4, key: str = "doc_id", text: s
             lists = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([np.zeros(0, np.int32), *ids])))
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), lists, pa.array(others, kind)], ["key", "text", "pieces", "alternatives"])
 
-    schema = f"key {rows.schema[0].dataType.simpleString()}, text string, pieces array<int>, alternatives {ALTERNATIVES}"
+    schema = StructType([*rows.schema.fields, *StructType.fromDDL(f"pieces array<int>, alternatives {ALTERNATIVES}").fields])
     return rows.mapInArrow(run, schema).withColumnsRenamed({"key": key, "text": text})
 
 
