@@ -5,6 +5,9 @@ A distributed randomised SVD of the items' TF-IDF rows gives a latent space, int
 which passages of the documents are projected. Passages close to an item by
 cosine are checked: the longest common subsequence of words must cover most of
 the item, and half of the words that carry its answer, its rarest quarter, must be there.
+An item whose clauses stand in another order passes if each of its parts is covered
+and most of its answer is there. Short items consist mostly of words that any text
+has, so they count only where they stand word for word.
 
 Items that the leading vectors barely represent are far from their own copies in
 that space. So an index from the answers' words to the items also names every
@@ -32,6 +35,12 @@ WORD = re.compile(r"\w+")
 BLOCK = 5_000
 PASSAGE, STEP = 48, 16
 LATENT = 128
+#: Items of fewer words must stand word for word.
+SHORT = 8
+#: Words of an item that keep their order when its clauses change places, and the share of the answer that is then needed.
+CLAUSE, REORDERED = 8, 0.75
+#: (word, item) pairs that are looked at together; results don't depend on it.
+TOGETHER = 2_000_000
 
 
 def common_subsequence(item: list[str], words: list[str]) -> int:
@@ -53,15 +62,28 @@ class AnswerIndex:
 
     def __init__(self, answers: list[list[int]], lengths: list[int], terms: int):
         sizes = np.array([len(a) for a in answers])
-        words = np.concatenate(answers)
+        words = np.array([word for answer in answers for word in answer], np.int64)
         self.items = np.repeat(np.arange(len(answers)), sizes)[np.argsort(words, kind="stable")]
         self.counts = np.append(np.bincount(words, minlength=terms), 0)  # the last one is for words of no item
         self.firsts = np.cumsum(self.counts) - self.counts
-        self.least = (sizes + 1) // 2
+        self.least = np.maximum((sizes + 1) // 2, 1)
         #: The words before and after a passage's start among which an item is looked for.
         self.before = np.maximum(STEP, np.array(lengths) - PASSAGE // 2)
         self.after = np.maximum(PASSAGE + STEP, np.array(lengths) + PASSAGE // 2)
 
+    def parts(self, codes: np.ndarray, passages: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """``places``, for stretches of a text with at most about ``TOGETHER`` pairs of a word and an item."""
+        reach = int(self.before.max() + self.after.max()) + STEP
+        pairs = np.concatenate([[0], np.cumsum(self.counts[codes])])
+        start = 0
+        while start < len(codes):
+            end = max(int(np.searchsorted(pairs, pairs[start] + TOGETHER)), start + reach)
+            end = min(end // STEP * STEP, len(codes)) if end < len(codes) else len(codes)
+            low = max(start - reach, 0) // STEP * STEP
+            passage, item = self.places(codes[low:end], passages - low // STEP)
+            yield passage + low // STEP, item
+            start = end
+
     def _entries(self, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """(place in ``codes``, item) for every item of every word."""
         n = self.counts[codes]
@@ -89,6 +111,28 @@ class AnswerIndex:
         return np.divmod(np.unique(passage * len(self.least) + np.repeat(item, n)), len(self.least))
 
 
+class ExactIndex:
+    """Short items, found where all their words (numbers) stand side by side."""
+
+    def __init__(self, items: dict[int, list[int]], rarity: np.ndarray):
+        self.items: dict[tuple[int, ...], list[int]] = {}
+        self.shapes: dict[int, set[tuple[int, int]]] = {}  # by an item's rarest word: its place there, and the item's words
+        for item, codes in items.items():
+            self.items.setdefault(tuple(codes), []).append(item)
+            place = max(range(len(codes)), key=lambda k: rarity[codes[k]])
+            self.shapes.setdefault(codes[place], set()).add((place, len(codes)))
+        self.marks = np.zeros(len(rarity) + 1, bool)
+        self.marks[list(self.shapes)] = True
+
+    def places(self, codes: np.ndarray) -> Iterator[tuple[int, int]]:
+        """(first word, item) of each occurrence."""
+        for at in np.flatnonzero(self.marks[codes]).tolist():
+            for place, size in self.shapes[int(codes[at])]:
+                if at >= place:
+                    for item in self.items.get(tuple(codes[at - place:at - place + size].tolist()), ()):
+                        yield at - place, item
+
+
 def _frequencies(docs: DataFrame, vocabulary: frozenset[str], text: str) -> dict[str, int]:
     """In how many documents each word of the benchmark occurs."""
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -119,7 +163,8 @@ def latent_space(items: DataFrame, terms: int, size: int, rounds: int = 2) -> np
                     row = weight @ start[at]
                     for t, w in zip(at, weight):
                         total[t] = total.get(t, 0) + w * row
-            yield pd.DataFrame({"term": list(total), "part": list(total.values())})
+            if total:  # there may be fewer items than tasks
+                yield pd.DataFrame({"term": list(total), "part": [part.tolist() for part in total.values()]})
         parts = items.mapInPandas(multiply, "term int, part array<double>")
         space = np.zeros((terms, size))
         for r in parts.toLocalIterator():
@@ -141,38 +186,50 @@ def _block(docs: DataFrame, items: list, text: str, near: float, covered: float)
     space = latent_space(rows, len(vocabulary), min(LATENT, len(items), len(vocabulary)))
     latent = np.array([w @ space[[*cs]] for cs, w in zip(counts, weights)])
     latent /= np.linalg.norm(latent, axis=1, keepdims=True) + 1e-12
-    answers = [sorted(cs, key=lambda t: (-idf[t], t))[:max(4, len(cs) // 4)] for cs in counts]
+    short = {i: [vocabulary[w] for w in ws] for i, ws in enumerate(words) if len(ws) < SHORT}
+    absent = np.array([w not in seen for w in vocabulary])  # words of no document can't tell a copy
+    answers = [[] if i in short else sorted(cs, key=lambda t: (absent[t], -idf[t], t))[:max(4, len(cs) // 4)] for i, cs in enumerate(counts)]
     telling = np.zeros(len(vocabulary) + 1, bool)
     telling[[t for a in answers for t in a]] = True
-    least = min((len(a) + 1) // 2 for a in answers)
+    least = min(((len(a) + 1) // 2 for a in answers if a), default=1)
     passage = (space * idf[:, None]).astype(np.float32)
     passage = np.vstack([passage, np.zeros((1, passage.shape[1]), np.float32)])
     ids = [r["item_id"] for r in items]
     index = AnswerIndex(answers, [len(ws) for ws in words], len(vocabulary))
-    shared = spark.sparkContext.broadcast((vocabulary, telling, passage, latent.astype(np.float32).T, words, answers, ids, index))
+    exact = ExactIndex(short, idf)
+    shared = spark.sparkContext.broadcast((vocabulary, telling, passage, latent.astype(np.float32).T, words, answers, ids, index, exact))
 
     def search(t: str | None) -> list[dict]:
-        vocabulary, telling, passage, latent, words, answers, ids, index = shared.value
+        vocabulary, telling, passage, latent, words, answers, ids, index, exact = shared.value
         found = WORD.findall(t.lower()) if t else []
         codes = np.fromiter(map(vocabulary.get, found, repeat(-1)), np.int32, len(found))
-        hits = np.concatenate([[0], np.cumsum(telling[codes])])
-        if hits[-1] < least:
-            return []
-        starts = np.arange(0, max(len(found) - PASSAGE, 0) + STEP, STEP)
-        ends = np.minimum(starts + PASSAGE, len(found))
         best: dict[int, dict] = {}
 
         def cosines(s: int) -> np.ndarray:
             vector = passage[codes[s:s + PASSAGE]].sum(axis=0)
             return vector @ latent / (np.linalg.norm(vector) + 1e-12)
 
+        for s, i in exact.places(codes):
+            if i not in best:
+                best[i] = {"item_id": ids[i], "cosine": float(cosines(s)[i]), "covered": 1.0, "word": s}
+        hits = np.concatenate([[0], np.cumsum(telling[codes])])
+        if hits[-1] < least:
+            return list(best.values())
+        starts = np.arange(0, max(len(found) - PASSAGE, 0) + STEP, STEP)
+        ends = np.minimum(starts + PASSAGE, len(found))
+
         def check(i: int, s: int, cosine: np.ndarray | None = None) -> None:
             around = max(0, s - int(index.before[i]))
             part = slice(around, s + int(index.after[i]))
             inside = set(codes[part].tolist())
-            if 2 * sum(a in inside for a in answers[i]) < len(answers[i]):
+            told = sum(a in inside for a in answers[i])
+            if not told or 2 * told < len(answers[i]):
                 return
             share = common_subsequence(words[i], found[part]) / len(words[i])
+            if share < covered and told >= REORDERED * len(answers[i]):
+                clauses = (words[i][k:k + CLAUSE] for k in range(0, len(words[i]), CLAUSE))
+                here = Counter(words[i]) & Counter(found[part])  # clauses may not share a word of the text
+                share = min(here.total(), sum(common_subsequence(clause, found[part]) for clause in clauses)) / len(words[i])
             if share >= covered and share > best.get(i, {"covered": 0})["covered"]:
                 cosine = cosines(s) if cosine is None else cosine
                 best[i] = {"item_id": ids[i], "cosine": float(cosine[i]), "covered": share, "word": s}
@@ -181,9 +238,10 @@ def _block(docs: DataFrame, items: list, text: str, near: float, covered: float)
             cosine = cosines(s)
             for i in np.flatnonzero(cosine >= near).tolist():
                 check(i, s, cosine)
-        for p, i in zip(*map(np.ndarray.tolist, index.places(codes, len(starts)))):
-            if best.get(i, {"covered": 0})["covered"] < 1:
-                check(i, p * STEP)
+        for passages, items in index.parts(codes, len(starts)):
+            for p, i in zip(passages.tolist(), items.tolist()):
+                if best.get(i, {"covered": 0})["covered"] < 1:
+                    check(i, p * STEP)
         return list(best.values())
 
     kind = "array<struct<item_id:long,cosine:double,covered:double,word:int>>"
