@@ -2,6 +2,11 @@
 
 Each stage takes (spark, docs, folder) and returns a DataFrame. ``run`` writes
 what a stage returns and hands it to the next one.
+
+Stages treat each row by itself, but for near-duplicate removal: repeated rows stay
+repeated until then. A null text counts as an empty one, which is too short to
+pass the quality rules. Further columns of any name are carried along unchanged,
+and an empty table stays empty.
 """
 
 from __future__ import annotations
@@ -15,9 +20,14 @@ from starmart.llm import decontaminate, piece_lattice, rule_ledger, secret_scan,
 from starmart.llm.tables import read, saved
 
 
+def _beside_text(docs: DataFrame) -> DataFrame:
+    """Each row whole in column ``doc``, so that its names can't meet an operator's, and its text."""
+    return docs.select(F.struct(*docs.columns).alias("doc"), "text")
+
+
 def quality_rules(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that no rule of the production policy rejects."""
-    return rule_ledger.apply_policy(rule_ledger.ledger(docs), rule_ledger.PRODUCTION).where("kept").select(*docs.columns)
+    return rule_ledger.apply_policy(rule_ledger.ledger(_beside_text(docs)), rule_ledger.PRODUCTION).where("kept").select("doc.*")
 
 
 def simhash_near_dedup(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -35,7 +45,7 @@ def simhash_near_dedup(spark: SparkSession, docs: DataFrame, folder: str) -> Dat
 
 def benchmark_decontamination(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that hold no benchmark item."""
-    return decontaminate.find_leaks(docs, read(spark, folder, "benchmark")).where(F.size("leaks") == 0).select(*docs.columns)
+    return decontaminate.find_leaks(_beside_text(docs), read(spark, folder, "benchmark")).where(F.size("leaks") == 0).select("doc.*")
 
 
 def secret_scans(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -44,9 +54,13 @@ def secret_scans(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame
 
 
 def sentencepiece_encoding(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Every document as piece ids, with the scores and edits of its next best segmentations."""
+    """Every document without its text, but with its piece ids (``pieces``) and the scores and edits of its next best segmentations (``alternatives``).
+
+    Columns with these two names are replaced.
+    """
     model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
-    return piece_lattice.encode(docs, model).drop("text")
+    carried = F.struct(*docs.drop("text", "pieces", "alternatives").columns)
+    return piece_lattice.encode(docs.select(carried.alias("doc"), "text"), model, key="doc").select("doc.*", "pieces", "alternatives")
 
 
 STAGES = [
