@@ -100,7 +100,7 @@ def repeated(texts: DataFrame, width: int, grams: tuple[int, ...]) -> DataFrame:
         if open_regions is None:
             some = texts.withColumn("regions", F.lit(None).cast("array<struct<start:int,n:int>>"))
         else:
-            some = texts.join(open_regions, ["id", "size"]).dropDuplicates(["id", "size"]).select("id", "size", "text", "regions")
+            some = texts.dropDuplicates(["id", "size"]).join(open_regions, ["id", "size"]).select("id", "size", "text", "regions")
         cut = saved(_level(some, width, gram))
         here = F.struct("id", "size", "start")
         by_bytes = cut.groupBy("gram", "whole").agg(F.count("*").alias("copies"), F.min(here).alias("first"), F.bool_or("again").alias("again"))
@@ -128,7 +128,8 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", wid
     whole = F.coalesce(F.col(text), F.lit(""))
     rows = docs.select(F.col(key).alias("key"), whole.alias("text"), F.xxhash64(whole).alias("id"), F.octet_length(whole).alias("size"))
     ranges = repeated(rows.where(F.col("size") >= width).select("id", "size", "text"), width, grams)
-    ranges = ranges.groupBy("id", "size").agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("ranges"))
+    # written first, so that adaptive execution can spread the copies of one text over tasks in the join
+    ranges = saved(ranges.groupBy("id", "size").agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("ranges")))
     kind = rows.schema[0].dataType.simpleString()
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
