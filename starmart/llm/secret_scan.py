@@ -19,6 +19,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starmart.llm.tables import saved
+
 #: Kinds of spans, in the order in which those with one start are listed.
 KINDS = ("assign", "access", "hex", "guess")
 ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.A | re.I)
@@ -107,11 +109,20 @@ def is_reference(value: str) -> bool:
 
 
 def word_ranks(docs: DataFrame, text: str = "text") -> dict[str, int]:
-    """The words to try first: ``COMMON``, then the most frequent of all texts, leaving out credentials' values."""
+    """The words to try first: ``COMMON``, then the most frequent of all texts, up to ``DICTIONARY``, leaving out credentials' values."""
     outside = F.regexp_replace(F.lower(text), VALUE, " ")
     words = docs.select(F.explode(F.regexp_extract_all(outside, F.lit(rf"(?<![a-z])([a-z]{{{LETTERS[0]},{LETTERS[1]}}})(?![a-z])"), 1)).alias("word"))
-    counted = words.groupBy("word").agg(F.count("*").alias("n")).orderBy(F.desc("n"), "word").limit(DICTIONARY)
-    return {word: rank for rank, word in enumerate(dict.fromkeys([*COMMON, *(row["word"] for row in counted.collect())]), 2)}
+    often = F.floor(F.ln("n") * 20)
+    counted = saved(words.groupBy("word").agg(F.count("*").alias("n")).withColumn("often", often))
+    least, total = None, 0
+    for level, n in sorted(counted.groupBy("often").agg(F.count("*")).collect(), reverse=True):  # a few hundred levels
+        total += n
+        if total > DICTIONARY:
+            break
+        least = level
+    frequent = counted.where(F.col("often") >= least).collect() if least is not None else []
+    frequent.sort(key=lambda row: (-row["n"], row["word"]))
+    return {word: rank for rank, word in enumerate(dict.fromkeys([*COMMON, *(row["word"] for row in frequent)]), 2)}
 
 
 def find_secrets(text: str | None, hard: float = HARD, ranks: Mapping[str, int] = _RANK) -> list[tuple[str, int, int]]:
