@@ -16,9 +16,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from starmart.operators.physical import join_small
 from starmart.sources.schemas import CUSTOMER_ATTRIBUTES
 
 EPOCH = "1970-01-01"
+PERSONAL = ("first_name", "last_name", "marital_status", "gender", "birthdate")
 CUSTOMER_TEXT = ("first_name", "last_name", "country", "marital_status", "gender")
 HISTORY_COLUMNS = (
     "change_id", "customer_key", "valid_from", "valid_to", "is_current", "is_deleted",
@@ -116,6 +118,19 @@ def customer_dimension_upsert(customers: DataFrame, updates: DataFrame) -> DataF
     return untouched.unionByName(upserts.select(*untouched.columns))
 
 
+def without_personal_data(records: DataFrame, updates: DataFrame, personal: tuple[str, ...] = PERSONAL) -> DataFrame:
+    """``records`` with ``erased``, whether the customer's latest change in ``updates`` is a delete, and then without the ``personal`` values.
+
+    Every row stays, also repeated ones, and so do key and country, so that
+    sales still count for their country. A customer deleted and then entered
+    again isn't erased. Applied to its own result it changes nothing.
+    """
+    gone = latest_changes(updates).where(F.col("op") == "delete").select("customer_key", F.lit(True).alias("_gone"))
+    marked = join_small(records.drop("erased"), gone, "customer_key", "left", source=updates).withColumn("erased", F.col("_gone").isNotNull())
+    kept = {c: F.when(~F.col("erased"), F.col(c)) for c in personal}
+    return marked.withColumns(kept).select(*[c for c in records.columns if c != "erased"], "erased")
+
+
 def customer_dimension_history(updates: DataFrame) -> DataFrame:
     """One row per distinct change with its validity interval and current and deleted flags.
 

@@ -110,3 +110,26 @@ SELECT change_id, customer_key, changed_at AS valid_from,
        first_name, last_name, country, marital_status, gender, birthdate
 FROM events
 """
+
+ERASED_CTE = "WITH" + CHANGE_EVENTS_CTE + """,
+erased AS (
+    SELECT customer_key FROM events
+    QUALIFY row_number() OVER (PARTITION BY customer_key ORDER BY changed_at DESC, change_id DESC) = 1 AND op = 'delete'
+)"""
+
+ANONYMIZE_DELETED_CUSTOMERS_SQL = ERASED_CTE + """
+SELECT customer_key, customer_id, customer_number, first_name, last_name, country, marital_status, gender, birthdate, create_date,
+       false AS erased
+FROM dim_customers WHERE customer_key IS NULL OR customer_key NOT IN (SELECT customer_key FROM erased)
+UNION ALL
+SELECT customer_key, NULL, NULL, NULL, NULL, country, NULL, NULL, NULL, create_date, true
+FROM dim_customers WHERE customer_key IN (SELECT customer_key FROM erased)
+"""
+
+ANONYMIZED_CHANGE_FEED_SQL = ERASED_CTE + """
+SELECT change_id, customer_key, op, changed_at, ingested_at,
+       CASE WHEN keep THEN first_name END AS first_name, CASE WHEN keep THEN last_name END AS last_name, country,
+       CASE WHEN keep THEN marital_status END AS marital_status, CASE WHEN keep THEN gender END AS gender,
+       CASE WHEN keep THEN birthdate END AS birthdate
+FROM (SELECT *, customer_key NOT IN (SELECT customer_key FROM erased) AS keep FROM customer_updates)
+"""

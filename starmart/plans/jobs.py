@@ -9,6 +9,7 @@ as a table there (by default in the session's warehouse) and return that table.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from starmart.config import DEFAULTS
 from starmart.operators import assortment as at
@@ -29,6 +30,7 @@ from starmart.operators import quality as qa
 from starmart.operators import reports as rp
 from starmart.operators import revenue as rv
 from starmart.operators import sequences as sq
+from starmart.operators import stock as st
 from starmart.operators import trends as tr
 from starmart.operators.physical import materialize
 from starmart.plans import incremental, loads, publish, refresh
@@ -432,3 +434,13 @@ def product_sales_level_changes(spark: SparkSession, folder: str) -> DataFrame:
 
 def price_sensitivity(spark: SparkSession, folder: str) -> DataFrame:
     return pc.price_sensitivity(read_table(spark, folder, "fact_sales"))
+
+
+def anonymize_deleted_customers(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    return loads.anonymize_deleted_customers(spark, folder, root)
+
+
+def top_tier_safety_stock(spark: SparkSession, folder: str, as_of=DEFAULTS.as_of, lead_days: int = 7) -> DataFrame:
+    s = read_star(spark, folder)
+    mart = pr.product_360(s.sales, dm.conform_product_dimension(s.products))
+    return st.safety_stock(s.sales, mart.where(F.col("pareto_tier") == "Top Tier"), as_of, lead_days)

@@ -116,6 +116,18 @@ def published(df: DataFrame, name: str, root: str | None = None) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def older_versions(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """The complete version folders of table ``name`` (column ``folder``) that a later version has replaced.
+
+    A run that was stopped while writing leaves a folder that isn't among them.
+    """
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(os.path.join(root, name))
+    folder = F.regexp_extract("path", r"^(.*/version_[^/]+)/", 1)
+    folders = files.groupBy(folder.alias("folder")).agg(F.max("modificationTime").alias("written"))
+    latest = folders.agg(F.max_by("folder", "written").alias("latest"))
+    return folders.join(F.broadcast(latest), F.col("folder") != F.col("latest")).select("folder")
+
+
 def reporting_tables(sales: DataFrame, customers: DataFrame, products: DataFrame,
                      as_of=DEFAULTS.as_of, sla_days: int = DEFAULTS.sla_days) -> dict[str, DataFrame]:
     """The four reporting tables over one star, each from its own joins."""
