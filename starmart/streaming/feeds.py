@@ -45,17 +45,34 @@ def change_feed_stream(spark: SparkSession, source: str, max_files_per_trigger:
     return parquet_stream(spark, source, CUSTOMER_UPDATES, max_files_per_trigger)
 
 
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
 def run_until_caught_up(stream: DataFrame, checkpoint: str,
                         handler: Callable[[DataFrame, int], None], output_mode: str = "append",
                         name: str | None = None) -> StreamingQuery:
-    """Process every available input with ``handler`` per micro-batch, then stop."""
+    """Process every available input with ``handler`` per micro-batch, then stop.
+
+    State that grows with the input, such as the orders seen so far, lies in
+    RocksDB on the executors' disks instead of their memory, unless the session
+    names another state store. A query that resumes keeps the store it began with.
+    """
     writer = (stream.writeStream.foreachBatch(handler)
               .outputMode(output_mode)
               .option("checkpointLocation", checkpoint)
               .trigger(availableNow=True))
     if name:
         writer = writer.queryName(name)
-    query = writer.start()
+    conf = stream.sparkSession.conf
+    chosen = conf.get(STATE_STORE, None)
+    if chosen is None:
+        conf.set(STATE_STORE, ROCKSDB)
+    try:
+        query = writer.start()
+    finally:
+        if chosen is None:
+            conf.unset(STATE_STORE)
     query.awaitTermination()
     return query
 

@@ -7,13 +7,12 @@ read, leaves the same final table:
 
 * per-batch outputs are keyed by batch id (see ``feeds``), so a replay rewrites
   its own output;
-* keyed aggregates (daily sales, weekly country rates, latest CRM state) are stateful streaming aggregations in update mode: Spark's
+* keyed aggregates (daily sales, weekly country rates, latest CRM state, customers' running value) are stateful streaming aggregations in update mode: Spark's
   state store holds one row per key and each batch upserts the keys it
   changed; the final table is each key's latest row;
-* exact distinct counts (orders per customer) and hourly product demand combine per-batch partials with
-  sums, minimums and maximums, so the result does not depend on how the stream
-  was cut into batches;
-* deduplication across batches (alerted orders, repeated change events) uses
+* hourly product demand combines per-batch partials with sums, so the result
+  does not depend on how the stream was cut into batches;
+* deduplication across batches (alerted orders, a customer's orders, repeated change events) uses
   ``dropDuplicates`` in the state store, and the curated order lines look up
   the rows already loaded, so a replayed batch finds its own earlier writes.
 """
@@ -278,32 +277,38 @@ def streaming_customer_latest_state(stream: DataFrame, root: str, checkpoint: st
 
 # Running value per customer ----------------------------------------------------------------------
 
-def _customer_order_partials(lines: DataFrame) -> DataFrame:
-    return (lines.groupBy("customer_key", "order_number")
+def _customer_totals(lines: DataFrame) -> DataFrame:
+    return (lines.groupBy("customer_key")
             .agg(F.count(F.lit(1)).alias("lines"), F.sum("quantity").cast("long").alias("units"),
                  F.sum("sales_amount").cast(MONEY_TOTAL).alias("revenue"),
                  F.min("order_date").alias("first_order_date"), F.max("order_date").alias("last_order_date")))
 
 
+def _customer_orders(lines: DataFrame) -> DataFrame:
+    return (lines.where(F.col("order_number").isNotNull()).select("customer_key", "order_number").dropDuplicates()
+            .groupBy("customer_key").agg(F.count(F.lit(1)).alias("orders")))
+
+
 def streaming_customer_running_value(stream: DataFrame, root: str, checkpoint: str) -> DataFrame:
     """Running orders, lines, units, revenue and first and last order date per customer.
 
-    Batches store (customer, order) partials; distinct orders are counted over
-    their union, so an order split across batches counts once.
+    The state store holds each customer's totals. A batch brings up to date those
+    of the customers that it touches and upserts them into ``<root>/totals``. A
+    second query remembers which orders of a customer it has seen and upserts
+    their number into ``<root>/orders``, so an order split across batches counts
+    once. The returned table is each customer's latest row of both.
     """
     spark = stream.sparkSession
-    out = os.path.join(root, "customer_orders")
-    run_until_caught_up(stream, checkpoint, lambda b, i: write_batch(_customer_order_partials(b), out, i))
-    partials = read_batches(spark, out, _customer_order_partials(_empty(spark, FACT_SALES)).schema)
-    per_order = (partials.groupBy("customer_key", "order_number")
-                 .agg(F.sum("lines").alias("lines"), F.sum("units").alias("units"),
-                      F.sum("revenue").alias("revenue"), F.min("first_order_date").alias("first_order_date"),
-                      F.max("last_order_date").alias("last_order_date")))
-    return (per_order.groupBy("customer_key")
-            .agg(F.count("order_number").alias("orders"), F.sum("lines").cast("long").alias("lines"),
-                 F.sum("units").cast("long").alias("units"), F.sum("revenue").cast(MONEY_TOTAL).alias("revenue"),
-                 F.min("first_order_date").alias("first_order_date"),
-                 F.max("last_order_date").alias("last_order_date")))
+    latest = {}
+    for name, running in (("totals", _customer_totals), ("orders", _customer_orders)):
+        out = os.path.join(root, name)
+        run_until_caught_up(running(stream), os.path.join(checkpoint, name),
+                            lambda b, i, out=out: write_batch(b, out, i), output_mode="update")
+        latest[name] = latest_rows(read_batches(spark, out, running(_empty(spark, FACT_SALES)).schema), ["customer_key"])
+    orders = latest["orders"].withColumnRenamed("customer_key", "_key")
+    return (latest["totals"].join(orders, F.col("customer_key").eqNullSafe(F.col("_key")), "left")
+            .select("customer_key", F.coalesce("orders", F.lit(0)).cast("long").alias("orders"), "lines", "units", "revenue",
+                    "first_order_date", "last_order_date"))
 
 
 __all__ = [
