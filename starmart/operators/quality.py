@@ -10,8 +10,10 @@ from __future__ import annotations
 
 import datetime as _dt
 
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from starmart.config import DEFAULTS
 from starmart.functions import as_date, month_start, ratio
@@ -131,14 +133,20 @@ def orphan_fact_lines(sales: DataFrame, products: DataFrame, customers: DataFram
     return out.where(F.col("missing_product") | F.col("missing_customer"))
 
 
+@F.pandas_udf(StringType())
+def case_folded(values: pd.Series) -> pd.Series:
+    """Full Unicode case folding, in which "Straße" and "STRASSE" are equal; Spark's ``lower`` keeps them apart."""
+    return values.str.casefold()
+
+
 def country_spelling_variants(customers: DataFrame) -> DataFrame:
-    """Raw country values that share a trimmed, lower-cased form with another raw value.
+    """Raw country values that share a trimmed, case-folded form with another raw value.
 
-    The window runs over distinct raw values, not customer rows.
+    Folding and window run over distinct raw values, not customer rows.
     """
     raw = (customers.where(F.col("country").isNotNull())
            .groupBy("country").agg(F.count(F.lit(1)).alias("customers"))
-           .withColumn("normalized_country", F.lower(F.regexp_replace("country", r"^\s+|\s+$", ""))))
+           .withColumn("normalized_country", case_folded(F.regexp_replace("country", r"^\s+|\s+$", ""))))
     spellings = F.count(F.lit(1)).over(Window.partitionBy("normalized_country"))
     return (raw.withColumn("spellings", spellings)
             .where(F.col("spellings") >= 2)

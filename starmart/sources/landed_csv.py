@@ -22,7 +22,6 @@ from starmart.operators.physical import broadcast_if_small
 from starmart.sources.schemas import CSV_STANDARD_COLUMNS
 
 STANDARD_HEADER = ",".join(CSV_STANDARD_COLUMNS)
-OUTSIDE_QUOTES_COMMA = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
 KEYS = ("product_key", "customer_key")
 DATES = ("order_date", "shipping_date", "due_date")
 AMOUNTS = ("sales_amount", "price")
@@ -40,8 +39,14 @@ def _is_blank(line: Column) -> Column:
 
 
 def split_fields(line: Column) -> Column:
-    """Split a CSV line on commas that are outside double quotes."""
-    return F.split(line, OUTSIDE_QUOTES_COMMA)
+    """Split a CSV line on commas that are outside double quotes, those with an even number of quotes behind them.
+
+    Every second part between quotes, counted from the end, lies outside. Its
+    commas become line breaks, which no line holds, and the line is cut at them.
+    """
+    parts = F.split(line, '"')
+    marked = F.transform(parts, lambda part, i: F.when((F.size(parts) - i) % 2 == 1, F.translate(part, ",", "\n")).otherwise(part))
+    return F.split(F.array_join(marked, '"'), "\n")
 
 
 def _unquote(raw: Column) -> tuple[Column, Column]:

@@ -14,6 +14,7 @@ import pytest
 
 from compare import assert_same_rows
 from starmart.operators import customers_sql, logistics_sql, products_sql, trends_sql
+from starmart.operators.quality import country_spelling_variants
 from starmart.plans import jobs
 from starmart.sources.schemas import DIM_CUSTOMERS, DIM_PRODUCTS, FACT_SALES
 
@@ -117,3 +118,10 @@ def test_zero_and_negative_company_profit_tiers(spark, scratch):
     negative = _star(spark, os.path.join(scratch, "neg"), *CASES["negative_company_profit"])
     tiers = {r.product_key: r.pareto_tier for r in jobs.product_360(spark, negative).collect()}
     assert tiers == {1: "Top Tier", 2: "Loss Leader"}
+
+
+def test_country_spellings_are_compared_by_full_case_folding(spark):
+    names = ["Weißrussland", "WEISSRUSSLAND", " weissrussland", "ΕΛΛΑΣ", "ελλας", "France", None]
+    rows = country_spelling_variants(spark.createDataFrame([(n,) for n in names], "country string")).collect()
+    assert {r.country: (r.normalized_country, r.spellings) for r in rows} == {
+        **dict.fromkeys(names[:3], ("weissrussland", 3)), **dict.fromkeys(names[3:5], ("ελλασ", 2))}

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import random
 import re
 from collections import defaultdict
 from decimal import Decimal
@@ -140,3 +141,21 @@ def test_quarantine_reasons(spark):
     assert ("a.csv", 6) not in parsed
     report = {r.file_name: tuple(r)[1:] for r in landed_csv.csv_file_load_report(landed).collect()}
     assert report == {"a.csv": (2, True, 4, 1, 3, 1), "b.csv": (1, False, 2, 1, 1, 0)}
+
+
+def test_fields_are_cut_at_commas_with_an_even_number_of_quotes_behind_them(spark):
+    rng = random.Random(3)
+    lines = ["", ",", '"', '","', '",', ',",'] + ["".join(rng.choice('a ,,"') for _ in range(rng.randrange(1, 25))) for _ in range(500)]
+
+    def fields(line):
+        cuts = [i for i, c in enumerate(line) if c == "," and line.count('"', i) % 2 == 0]
+        return [line[a + 1:b] for a, b in zip([-1, *cuts], [*cuts, len(line)])]
+
+    got = spark.createDataFrame([(x,) for x in lines], "line string").select("line", landed_csv.split_fields("line").alias("fields"))
+    for row in got.collect():
+        assert row.fields == fields(row.line), row.line
+
+
+def test_a_long_junk_line_is_split_in_linear_time(spark):
+    junk = spark.range(1).selectExpr("repeat(',x\"', 1000000) AS line")
+    assert junk.select(landed_csv.split_fields("line").alias("f")).selectExpr("size(f)").first()[0] == 500_001
