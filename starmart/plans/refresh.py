@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from starmart.config import DEFAULTS
 from starmart.operators import dimensions as dm
+from starmart.operators.physical import broadcast_if_small, materialize
 from starmart.plans import loads
 from starmart.plans.publish import default_root, published, reporting_tables
 from starmart.sources import read_table
@@ -20,16 +21,36 @@ CONTROL_MEASURES = {"customer_360": "total_revenue", "product_360": "total_reven
                     "monthly_trends": "monthly_profit", "logistics_by_country": "total_units_sold"}
 
 
+#: What the record of arrivals holds: a load day or CSV file, its number of lines and their digest when they were taken in.
+ARRIVALS = "arrival string, lines long, digest decimal(38,0)"
+
+
+def arrivals(lines: DataFrame) -> DataFrame:
+    """One row per ``arrival`` with its number of lines and a digest of them that doesn't depend on their order."""
+    columns = [f.name for f in FACT_SALES.fields]
+    line = F.xxhash64(*columns, *[F.col(c).isNull() for c in columns])
+    return lines.groupBy("arrival").agg(F.count("*").alias("lines"), F.sum(line.cast("decimal(38,0)")).cast("decimal(38,0)").alias("digest"))
+
+
 def load_order_lines(spark: SparkSession, folder: str, root: str) -> DataFrame:
     """Append new order lines and the good lines of new CSV files to the folder's order-line table, and return the table.
 
-    A line that the table already holds is not appended again, so a run that was
-    stopped can be repeated.
+    Only load days and files that have changed since they were last taken in are
+    looked up in the table; the others are only scanned. Late lines change their
+    day, so they are found however late they come. A line that the table already
+    holds is not appended again, and arrivals are recorded after their lines are
+    written, so a run that was stopped can be repeated.
     """
-    target = os.path.join(os.path.dirname(loads.landed_tables(spark, folder, root)["lines"]), "order_lines")
-    exported = loads.load_landed_csv(spark, folder, root).drop("file_name", "line_number")
-    merge_new_lines(read_table(spark, folder, "fact_sales").unionByName(exported, allowMissingColumns=True), target)
-    return spark.read.schema(FACT_SALES).parquet(target)
+    place = os.path.dirname(loads.landed_tables(spark, folder, root)["lines"])
+    target, record = os.path.join(place, "order_lines"), os.path.join(place, "arrivals")
+    booked = read_table(spark, folder, "fact_sales").withColumn("arrival", F.concat(F.lit("day "), F.coalesce(F.to_date("loaded_at").cast("string"), F.lit("unknown"))))
+    exported = loads.load_landed_csv(spark, folder, root).withColumn("arrival", F.concat(F.lit("file "), "file_name")).drop("file_name", "line_number")
+    lines = booked.unionByName(exported, allowMissingColumns=True)
+    changed = materialize(arrivals(lines).join(loads.stored_table(spark, record, ARRIVALS), ["arrival", "lines", "digest"], "left_anti"))
+    if not changed.isEmpty():
+        merge_new_lines(lines.join(broadcast_if_small(changed), "arrival", "left_semi").drop("arrival"), target)
+        changed.write.mode("append").parquet(record)
+    return loads.stored_table(spark, target, FACT_SALES)
 
 
 def nightly_warehouse_refresh(spark: SparkSession, folder: str, root: str | None = None,

@@ -10,8 +10,8 @@ read, leaves the same final table:
 * keyed aggregates (daily sales, weekly country rates, latest CRM state, customers' running value) are stateful streaming aggregations in update mode: Spark's
   state store holds one row per key and each batch upserts the keys it
   changed; the final table is each key's latest row;
-* hourly product demand combines per-batch partials with sums, so the result
-  does not depend on how the stream was cut into batches;
+* hourly product demand hands the sums of hours still open from batch to batch,
+  so the result does not depend on how the stream was cut into batches;
 * deduplication across batches (alerted orders, a customer's orders, repeated change events) uses
   ``dropDuplicates`` in the state store, and the curated order lines look up
   the rows already loaded, so a replayed batch finds its own earlier writes.
@@ -21,7 +21,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, StringType, StructField, StructType, TimestampNTZType
 from pyspark.sql.utils import AnalysisException
@@ -32,7 +32,7 @@ from starmart.operators.physical import join_small, materialize
 from starmart.operators.star_joins import customer_countries
 from starmart.plans.publish import CURATED_FACT, collapse_copies, lines_not_in, with_order_month
 from starmart.sources.schemas import CUSTOMER_ATTRIBUTES, FACT_SALES
-from starmart.streaming.feeds import latest_rows, read_batches, run_until_caught_up, write_batch
+from starmart.streaming.feeds import batch_folder, latest_rows, read_batches, run_until_caught_up, write_batch
 
 MONEY_TOTAL = DecimalType(38, 2)
 
@@ -53,11 +53,12 @@ def _read_curated(spark: SparkSession, target: str) -> DataFrame | None:
 def merge_new_lines(batch: DataFrame, target: str) -> None:
     """Append the batch's lines that the curated table lacks, one row per business combination.
 
-    Copies inside the batch collapse to the earliest load time.
+    Copies inside the batch collapse to the earliest load time. Rows are arranged
+    by month first, so that not every task writes a file for every month.
     """
     existing = _read_curated(batch.sparkSession, target)
     rows = with_order_month(collapse_copies(batch)) if existing is None else lines_not_in(batch, existing)
-    rows.write.mode("append").partitionBy("order_month").parquet(target)
+    rows.hint("rebalance", F.col("order_month")).write.mode("append").partitionBy("order_month").parquet(target)
 
 
 def incremental_fact_load(stream: DataFrame, target: str, checkpoint: str) -> DataFrame:
@@ -213,28 +214,34 @@ def streaming_product_hourly_units(stream: DataFrame, root: str, checkpoint: str
     Each micro-batch is reduced to one row per product and hour, so a hot
     product is aggregated before its rows meet. An hour is complete once the
     latest hour seen is ``allowed_lateness`` past its end; it is then written
-    to ``<root>/complete``, once. Lines that come later still go to
-    ``<root>/late`` and count in the returned table, which covers every line.
+    to ``<root>/complete``, once. Each batch reads only the sums of the hours that
+    the one before left open, from ``<root>/open``. Lines that come later still go
+    to ``<root>/late`` and count in the returned table, which covers every line.
     """
     spark = stream.sparkSession
     schema = _hourly(_empty(spark, FACT_SALES)).schema
-    on_time, late, complete = (os.path.join(root, part) for part in ("on_time", "late", "complete"))
+    still_open, late, complete = (os.path.join(root, part) for part in ("open", "late", "complete"))
     ends = F.col("window_start") + F.expr(f"interval 1 hour + interval {allowed_lateness}")
 
+    def left_open(batch_id: int) -> DataFrame:
+        return spark.read.schema(schema).parquet(batch_folder(still_open, batch_id)) if batch_id >= 0 else _empty(spark, schema)
+
+    def ended_by(hour) -> Column:
+        return F.lit(False) if hour is None else ends <= F.lit(hour)
+
     def handle(batch: DataFrame, batch_id: int) -> None:
-        hours = materialize(_hourly(batch))
-        earlier = read_batches(spark, on_time, schema).where(F.col("batch") < batch_id)
-        before = earlier.agg(F.max("window_start")).first()[0]
-        latest = hours.agg(F.max("window_start")).first()[0]
-        closed = F.lit(False) if before is None else ends <= F.lit(before)
-        write_batch(hours.where(closed), late, batch_id)
-        write_batch(hours.where(~closed), on_time, batch_id)
-        closing = F.lit(False) if latest is None else ends <= F.lit(latest)
-        seen = read_batches(spark, on_time, schema).where((F.col("batch") <= batch_id) & closing & ~closed)
-        write_batch(_hour_totals(seen), complete, batch_id)
+        hours, earlier = materialize(_hourly(batch)), left_open(batch_id - 1)
+        before = earlier.agg(F.max("window_start")).first()[0]  # the latest hour seen is always open
+        latest = max((h for h in (before, hours.agg(F.max("window_start")).first()[0]) if h is not None), default=None)
+        write_batch(hours.where(ended_by(before)), late, batch_id)
+        sums = materialize(_hour_totals(earlier.unionByName(hours.where(~ended_by(before)))))
+        write_batch(sums.where(ended_by(latest)), complete, batch_id)
+        write_batch(sums.where(~ended_by(latest)), still_open, batch_id)
 
     run_until_caught_up(stream, checkpoint, handle)
-    return _hour_totals(read_batches(spark, on_time, schema).unionByName(read_batches(spark, late, schema)))
+    last = read_batches(spark, still_open, schema).agg(F.max("batch")).first()[0]
+    written = read_batches(spark, complete, schema).unionByName(read_batches(spark, late, schema)).drop("batch")
+    return _hour_totals(written.unionByName(left_open(-1 if last is None else last)))
 
 
 def completed_hours(spark: SparkSession, root: str) -> DataFrame:
