@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from starmart.operators.customers import customer_metrics
-from starmart.operators.models import product_recommendations
+from starmart.operators.models import popular_hits, product_recommendations
 from starmart.plans import jobs
 from starmart.sources import read_star
 
@@ -78,6 +78,8 @@ def test_recommendations_are_new_ranked_products(spark, folder):
     sales = spark.read.parquet(os.path.join(folder, "fact_sales.parquet")).where("quantity > 0")
     overlap = recs.join(sales.select("customer_key", "product_key").distinct(), ["customer_key", "product_key"])
     assert overlap.count() == 0
+    products = sales.select("product_key").distinct().count()
+    assert rows[0].holdout_hit_rate > 3 * 5 / products  # drawing 5 products at random finds 5 / products
 
 
 def test_recommendations_take_keys_above_32_bits(spark):
@@ -88,3 +90,11 @@ def test_recommendations_take_keys_above_32_bits(spark):
     assert {r.customer_key for r in rows} == {big + c for c in range(8)}
     assert all((r.customer_key + r.product_key) % 2 == 0 and r.product_key >= big for r in rows)
     assert product_recommendations(sales.limit(0)).count() == 0
+
+
+def test_popular_products_that_a_customer_has_are_passed_over(spark):
+    # item 1 has three buyers, 2 and 3 have two each, 4 has one
+    known = spark.createDataFrame([(1, 1), (1, 2), (2, 1), (2, 3), (3, 1), (3, 2), (4, 3), (4, 4)], "user int, item int")
+    held = spark.createDataFrame([(1, 3), (2, 4), (4, 1), (3, 9)], "user int, item int")
+    assert {tuple(r) for r in popular_hits(known, held, 1).collect()} == {(1, 3), (4, 1)}
+    assert {tuple(r) for r in popular_hits(known, held, 2).collect()} == {(1, 3), (2, 4), (4, 1)}
