@@ -67,7 +67,8 @@ def write_tokens(docs: DataFrame, path: str, tokenizer: str, end_id: int, key: s
 
     ``tokenizer`` is the path of a tokenizers file that drops white space. Every
     document ends with ``end_id``, which is all that a null or empty text has.
-    Null keys come first; repeated rows are written as often as they occur.
+    Null keys come first; repeated rows are written as often as they occur. Rows
+    that share a key, or have none, are spread over tasks by their texts.
     """
     kind = docs.select(key).schema[0].dataType.simpleString()
 
@@ -88,7 +89,7 @@ def write_tokens(docs: DataFrame, path: str, tokenizer: str, end_id: int, key: s
             start += int(ends[-1]) if len(ends) else 0
 
     rows = docs.select(F.col(key).alias("key"), F.col(text).cast("string").alias("text"))
-    rows = rows.repartitionByRange("key").sortWithinPartitions("key")
+    rows = rows.repartitionByRange("key", F.xxhash64("text")).sortWithinPartitions("key")
     encoded = rows.mapInArrow(encode, f"key {kind}, n_tokens long, part int, start_in_part long, tokens array<int>")
     encoded.withColumnRenamed("key", key).write.options(**LAYOUT).parquet(path)
 
