@@ -15,8 +15,12 @@ from starmart.llm.tables import saved
 
 
 def _smallest(pairs: DataFrame) -> DataFrame:
-    """(node, neighbour) rows with ``low``, the node's smallest neighbour or itself; a plain aggregate, so a hub's rows are combined before the shuffle."""
-    low = pairs.groupBy("u").agg(F.min("v").alias("low")).select("u", F.least("u", "low").alias("low"))
+    """(node, neighbour) rows with ``low``, the node's smallest neighbour or itself.
+
+    The aggregate combines a hub's rows before the shuffle. It is written first, as
+    adaptive execution splits a hub's rows over tasks only in a join of two plain shuffles.
+    """
+    low = saved(pairs.groupBy("u").agg(F.min("v").alias("low")).select("u", F.least("u", "low").alias("low")))
     return pairs.join(low, "u")
 
 
@@ -31,7 +35,7 @@ def components(edges: DataFrame) -> DataFrame:
     state = None
     while True:
         both = now.union(now.select(F.col("v").alias("u"), F.col("u").alias("v")))
-        large = _smallest(both).where("v > u").select(F.col("v").alias("u"), F.col("low").alias("v")).where("u <> v").distinct()
+        large = saved(_smallest(both).where("v > u").select(F.col("v").alias("u"), F.col("low").alias("v")).where("u <> v").distinct())
         lowered = _smallest(large)
         small = (lowered.select(F.col("v").alias("u"), F.col("low").alias("v"))
                  .union(lowered.select("u", F.col("low").alias("v"))).where("u <> v").distinct())
