@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.llm import decontaminate, piece_lattice, rule_ledger, secret_scan, simhash
-from starmart.llm.tables import read, saved
+from starmart.llm.tables import keep_newest, listed_tables, read, saved
 
 
 def _beside_text(docs: DataFrame) -> DataFrame:
@@ -73,8 +73,14 @@ STAGES = [
 
 
 def run(spark: SparkSession, folder: str) -> DataFrame:
-    """The last stage's result over the documents of ``folder``."""
+    """The last stage's result over the documents of ``folder``.
+
+    Once a stage's result is written, the tables that led to it are deleted, so that
+    a run leaves one table in the shared folder.
+    """
     docs = read(spark, folder, "documents")
-    for _, stage in STAGES:
-        docs = saved(stage(spark, docs, folder))
+    with listed_tables() as listed:
+        for _, stage in STAGES:
+            docs = saved(stage(spark, docs, folder))
+            keep_newest(spark, listed)
     return docs

@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,10 +25,33 @@ def shared_folder(spark: SparkSession) -> str:
     return f"{root.rstrip('/')}/{uuid.uuid4().hex}"
 
 
+_listed: ContextVar[list[str] | None] = ContextVar("listed", default=None)
+
+
+@contextmanager
+def listed_tables() -> Iterator[list[str]]:
+    """The folders that ``saved`` writes within the block, oldest first."""
+    before = _listed.set([])
+    try:
+        yield _listed.get()
+    finally:
+        _listed.reset(before)
+
+
+def keep_newest(spark: SparkSession, listed: list[str]) -> None:
+    """Deletes all tables of a ``listed_tables`` block but the newest, which must not need the others any more."""
+    for folder in listed[:-1]:
+        path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+        path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).delete(path, True)
+    del listed[:-1]
+
+
 def saved(df: DataFrame) -> DataFrame:
     """``df`` written once as Parquet and read back, so that later steps neither recompute it nor depend on one executor's disk."""
     path = shared_folder(df.sparkSession)
     df.write.parquet(path)
+    if (listed := _listed.get()) is not None:
+        listed.append(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from starmart.llm import decontaminate, piece_lattice, secret_scan
+from starmart.llm.tables import keep_newest, listed_tables, saved
 
 #: Columns whose names operators use for their own results come back unchanged.
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, failed string, kept string, leaks int, secrets string, key long, pieces string"
@@ -73,6 +74,17 @@ def test_the_whole_pipeline_keeps_the_metadata(spark, folder):
     assert found.where("lang = 'xx' AND failed = 'f' AND kept = 'k' AND leaks = 7 AND key = 8 AND size(pieces) > 50").count() == found.count()
 
 
+def test_only_the_newest_of_the_listed_tables_stays(spark):
+    outside = saved(spark.range(2))
+    with listed_tables() as listed:
+        saved(spark.range(3))
+        last = saved(spark.range(4))
+        gone, kept = listed
+        keep_newest(spark, listed)
+    assert listed == [kept] and not os.path.exists(gone.removeprefix("file:"))
+    assert last.count() == 4 and outside.count() == 2
+
+
 def test_short_items_count_only_word_for_word(spark):
     items = spark.createDataFrame([(i, f"what is the w{i}") for i in range(50)], "item_id long, text string")
     texts = spark.createDataFrame([(1, "and what is the matter with it"), (2, "so: What is the W7?"), (3, "w8 is what the dog is")], "doc_id long, text string")
