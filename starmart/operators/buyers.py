@@ -23,36 +23,47 @@ FLAGS = ("all_countries", "all_categories", "all_months")
 #: Base-2 logarithm of a sketch's registers: a standard error below 1%, in about 12 kB a month.
 SKETCH_SIZE = 14
 
+#: Order lines whose combinations one task holds in memory.
+ROWS_PER_TASK = 500_000
 
-def _levels(cell: Column) -> Column:
-    """The eight groups that a combination counts in; a column that a group covers whole is null there."""
-    def group(whole: tuple[bool, ...]) -> Column:
-        values = [F.when(F.lit(not every), cell[name]).alias(name) for name, every in zip(LEVELS, whole)]
-        return F.struct(*values, *[F.lit(every).alias(flag) for flag, every in zip(FLAGS, whole)])
-    return F.array(*map(group, product((False, True), repeat=3)))
 
+def _groups(cells: Column) -> Column:
+    """The groups of all eight levels that ``cells`` count in, each once; a column that a group covers whole is null there."""
+    def level(whole: tuple[bool, ...]) -> Column:
+        def group(cell: Column) -> Column:
+            values = [F.when(F.lit(not every), cell[name]).alias(name) for name, every in zip(LEVELS, whole)]
+            return F.struct(*values, *[F.lit(every).alias(flag) for flag, every in zip(FLAGS, whole)])
+        return F.array_distinct(F.transform(cells, group))
+    return F.concat(*map(level, product((False, True), repeat=3)))
 
-def _count_levels(lines: DataFrame, member: str, name: str) -> DataFrame:
-    """Distinct ``member`` values in every group. A member has few combinations, however many lines."""
-    cells = lines.select(member, *LEVELS).distinct().groupBy(member).agg(F.collect_list(F.struct(*LEVELS)).alias("cells"))
-    groups = F.array_distinct(F.flatten(F.transform("cells", _levels)))
-    return cells.select(F.inline(groups)).groupBy(*LEVELS, *FLAGS).agg(F.count(F.lit(1)).alias(name))
 
+def _count_levels(lines: DataFrame, member: str, name: str, parts: int) -> DataFrame:
+    """Distinct ``member`` values in every group. A member has few combinations, however many lines.
 
-def buyers_by_country_category_month(sales: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
+    Lines are spread over ``parts`` tasks before their combinations are collected.
+    """
+    cells = lines.select(member, *LEVELS).repartition(parts, member, *LEVELS).distinct()
+    per_member = cells.groupBy(member).agg(F.collect_list(F.struct(*LEVELS)).alias("cells"))
+    return per_member.select(F.inline(_groups(F.col("cells")))).groupBy(*LEVELS, *FLAGS).agg(F.count(F.lit(1)).alias(name))
+
+
+def buyers_by_country_category_month(sales: DataFrame, customers: DataFrame, products: DataFrame,
+                                     rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
     """Distinct buyers and orders per country, category and month, and for all subtotals.
 
     ``customers`` and ``products`` have one row per key. Undated lines and lines
     without a customer or product are left out; a null country or category is a
-    group of its own.
+    group of its own. Tasks grow in number, not in size: each takes about
+    ``rows_per_task`` lines.
     """
     lines = (sales.where("order_date IS NOT NULL")
-             .select("order_number", "customer_key", "product_key", month_start("order_date").alias("month_start")).distinct()
+             .select("order_number", "customer_key", "product_key", month_start("order_date").alias("month_start"))
              .join(broadcast_if_small(products.select("product_key", "category"), source=products), "product_key")
              .join(broadcast_if_small(customers.select("customer_key", "country"), source=customers), "customer_key"))
+    parts = sales.count() // rows_per_task + 1
     none = F.lit(0).cast("long")
-    counted = (_count_levels(lines, "customer_key", "buyers").withColumn("orders", none)
-               .unionByName(_count_levels(lines, "order_number", "orders").withColumn("buyers", none)))
+    counted = (_count_levels(lines, "customer_key", "buyers", parts).withColumn("orders", none)
+               .unionByName(_count_levels(lines, "order_number", "orders", parts).withColumn("buyers", none)))
     return counted.groupBy(*LEVELS, *FLAGS).agg(F.sum("buyers").alias("buyers"), F.sum("orders").alias("orders"))
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from compare import assert_same_rows
 from starmart.operators import buyers_sql as sql
-from starmart.operators import duplicates, levels
+from starmart.operators import buyers, duplicates, levels
 from starmart.operators.graphs import connected_components
 from starmart.operators.sequences import next_product_sequences
 from starmart.plans import jobs, loads
@@ -143,3 +143,15 @@ def test_level_changes_name_the_month_and_both_means(spark):
     table = spark.createDataFrame(lines + lines[:5], "product_key long, order_number string, order_date date")
     assert [tuple(row) for row in levels.product_sales_level_changes(table).collect()] == [(1, dt.date(2024, 7, 1), 2.0, 20.0)]
     assert levels.product_sales_level_changes(table.limit(0)).count() == 0
+
+
+def test_lines_of_buyers_are_spread_over_more_tasks_the_more_there_are(spark, capsys):
+    sales = spark.range(100).selectExpr("concat('o', id div 3) AS order_number", "id % 7 AS customer_key", "id % 5 AS product_key",
+                                        "date_add(date'2024-01-01', cast(id AS int)) AS order_date")
+    customers = spark.range(7).selectExpr("id AS customer_key", "if(id < 4, 'A', null) AS country")
+    products = spark.range(5).selectExpr("id AS product_key", "if(id < 3, 'x', 'y') AS category")
+    spread = buyers.buyers_by_country_category_month(sales, customers, products, rows_per_task=9)
+    whole = buyers.buyers_by_country_category_month(sales, customers, products)
+    spread.explain()
+    assert capsys.readouterr().out.count(", 12), REPARTITION_BY_NUM") == 2  # 100 lines, 9 for each task
+    assert sorted(map(str, spread.collect())) == sorted(map(str, whole.collect()))
