@@ -6,11 +6,13 @@ import datetime as dt
 import os
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 from starmart.operators.customers import customer_metrics
 from starmart.operators.models import popular_hits, product_recommendations
+from starmart.operators.top_products import best_in_block, best_new_products
 from starmart.plans import jobs
 from starmart.sources import read_star
 
@@ -98,3 +100,40 @@ def test_popular_products_that_a_customer_has_are_passed_over(spark):
     held = spark.createDataFrame([(1, 3), (2, 4), (4, 1), (3, 9)], "user int, item int")
     assert {tuple(r) for r in popular_hits(known, held, 1).collect()} == {(1, 3), (4, 1)}
     assert {tuple(r) for r in popular_hits(known, held, 2).collect()} == {(1, 3), (2, 4), (4, 1)}
+
+
+def test_best_new_products_are_those_of_rating_everything(spark):
+    rng = np.random.default_rng(3)
+    users, items = rng.normal(size=(60, 4)).astype("f4"), (rng.normal(size=(90, 4)) * rng.exponential(size=(90, 1))).astype("f4")
+    users[7] = 0
+    bought = {(u, int(i)) for u in range(60) for i in rng.choice(90, 1 + u % 5, replace=False)} | {(5, i) for i in range(88)}
+    frame = lambda vectors: spark.createDataFrame([(n, v.tolist()) for n, v in enumerate(vectors)], "id int, features array<float>")
+    got = best_new_products(frame(users), frame(items), spark.createDataFrame(sorted(bought), "user int, item int"), 3,
+                            customers_per_task=20, products_per_block=25).collect()
+    for u in range(60):
+        new = [i for i in range(90) if (u, i) not in bought]
+        want = sorted((float(users[u] @ items[i]) for i in new), reverse=True)[:3]
+        mine = sorted((r for r in got if r.user == u), key=lambda r: r["rank"])
+        assert [r["rank"] for r in mine] == list(range(1, len(want) + 1)) and {r.item for r in mine} <= set(new)
+        assert np.allclose([r.score for r in mine], want, atol=1e-5)
+
+
+def test_products_with_short_vectors_are_not_rated():
+    class Counted(np.ndarray):
+        rated = 0
+
+        def __matmul__(self, other):
+            Counted.rated += self.shape[0] * other.shape[1]
+            return np.asarray(self) @ np.asarray(other)
+
+    lengths = 1 / np.arange(1, 5001)
+    products = pd.DataFrame({"id": np.arange(5000), "place": np.arange(5000), "length": lengths, "features": [np.array([x, 0], "f4") for x in lengths]})
+    customers = pd.DataFrame({"user": [1, 2], "features": [np.array([1, 0], "f4")] * 2, "bought": [np.array([0]), np.array([3])],
+                              "items": [[], []], "scores": [[], []]})
+    stack = np.stack
+    try:
+        np.stack = lambda arrays: stack(arrays).view(Counted)
+        best = best_in_block(customers, products, 2, step=100)
+    finally:
+        np.stack = stack
+    assert [list(i) for i in best["items"]] == [[1, 2], [0, 1]] and Counted.rated == 2 * 100
