@@ -49,38 +49,47 @@ def split_fields(line: Column) -> Column:
     return F.split(F.array_join(marked, '"'), "\n")
 
 
-def _unquote(raw: Column) -> tuple[Column, Column]:
-    """(value, was_quoted): spaces before an opening quote are ignored and the quotes removed."""
-    quoted = raw.rlike(r'^\s*".*"$')
-    inner = F.regexp_extract(raw, r'^\s*"(.*)"$', 1)
-    return F.when(quoted, inner).otherwise(raw), quoted
-
-
 def _field(values: Column, header: Column, name: str) -> Column:
     """The raw text of column ``name``, by its position in the file's header."""
     pos = F.array_position(header, F.lit(name)).cast("int")
     return F.when(pos > 0, F.try_element_at(values, F.greatest(pos, F.lit(1))))
 
 
-def _typed(raw: Column, name: str) -> tuple[Column, Column]:
-    """(typed value, ok) for one field under the ingestion rules."""
-    value, quoted = _unquote(raw)
-    empty = value == ""
+def _typed(name: str) -> Column:
+    """The typed value of one field under the ingestion rules, from its text ``_value_<name>``; null if it breaks them."""
+    value = F.col(f"_value_{name}")
     if name == "order_number":
-        return value, ~empty
+        return value
     if name in KEYS:
-        typed = F.when(value.rlike(r"^-?[0-9]+$"), value.try_cast("bigint"))
-    elif name == "quantity":
-        typed = F.when(value.rlike(r"^-?[0-9]+$"), value.try_cast("int"))
-    elif name in DATES:
-        typed = F.when(value.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"),
-                       F.try_to_timestamp(value, F.lit("yyyy-MM-dd")).cast("date"))
-    else:
-        plain = F.when(quoted, F.regexp_replace(value, ",", "")).otherwise(value)
-        typed = F.when(plain.rlike(r"^-?[0-9]+(\.[0-9]{1,2})?$"), plain.try_cast("decimal(18,2)"))
-    if name in OPTIONAL:
-        return F.when(empty, F.lit(None)).otherwise(typed), empty | typed.isNotNull()
-    return typed, typed.isNotNull()
+        return F.when(value.rlike(r"^-?[0-9]+$"), value.try_cast("bigint"))
+    if name == "quantity":
+        return F.when(value.rlike(r"^-?[0-9]+$"), value.try_cast("int"))
+    if name in DATES:
+        return F.when(value.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), F.try_to_timestamp(value, F.lit("yyyy-MM-dd")).cast("date"))
+    return F.when(value.rlike(r"^-?[0-9]+(\.[0-9]{1,2})?$"), value.try_cast("decimal(18,2)"))
+
+
+def _is_valid(name: str) -> Column:
+    """Whether a field keeps the ingestion rules, from its text and its typed value."""
+    empty = F.col(f"_value_{name}") == ""
+    if name == "order_number":
+        return ~empty
+    return empty | F.col(name).isNotNull() if name in OPTIONAL else F.col(name).isNotNull()
+
+
+def _with_typed_fields(data: DataFrame) -> DataFrame:
+    """Add the nine typed fields. Each step reads columns of the one before, so no text is cut or matched more than once."""
+    def step(df: DataFrame, prefix: str, make) -> DataFrame:
+        return df.withColumns({prefix + name: make(name) for name in CSV_STANDARD_COLUMNS})
+
+    def text(name: str) -> Column:  # spaces before an opening quote are ignored and the quotes removed
+        inner = F.regexp_extract(f"_raw_{name}", r'^\s*"(.*)"$', 1)
+        if name in AMOUNTS:
+            inner = F.regexp_replace(inner, ",", "")
+        return F.when(F.col(f"_raw_{name}").rlike(r'^\s*".*"$'), inner).otherwise(F.col(f"_raw_{name}"))
+
+    raw = step(data, "_raw_", lambda name: _field(F.col("_values"), F.col("_header"), name))
+    return step(step(raw, "_value_", text), "", _typed)
 
 
 def parse_landed_lines(landed: DataFrame) -> DataFrame:
@@ -96,18 +105,12 @@ def parse_landed_lines(landed: DataFrame) -> DataFrame:
     data = (lines.where((F.col("line_number") > 1) & ~_is_blank(F.col("line")))
             .join(broadcast_if_small(headers), "file_name", "left")
             .withColumn("_values", split_fields(F.col("line"))))
-    typed, checks = {}, []
-    for name in CSV_STANDARD_COLUMNS:
-        value, ok = _typed(_field(F.col("_values"), F.col("_header"), name), name)
-        typed[name] = value
-        checks.append((name, ok))
     reason = F.when(F.col("_header").isNull(), F.lit("file has no header line"))
     reason = reason.when(F.size("_values") != 9, F.lit("expected 9 fields"))
-    for name, ok in checks:
-        reason = reason.when(~F.coalesce(ok, F.lit(False)), F.lit(f"invalid {name}"))
-    return (data.select("file_name", "line_number", "line",
-                        *[typed[n].alias(n) for n in CSV_STANDARD_COLUMNS],
-                        reason.alias("reason"))
+    for name in CSV_STANDARD_COLUMNS:
+        reason = reason.when(~F.coalesce(_is_valid(name), F.lit(False)), F.lit(f"invalid {name}"))
+    return (_with_typed_fields(data)
+            .select("file_name", "line_number", "line", *CSV_STANDARD_COLUMNS, reason.alias("reason"))
             .withColumn("is_good", F.col("reason").isNull()))
 
 

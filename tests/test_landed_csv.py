@@ -159,3 +159,9 @@ def test_fields_are_cut_at_commas_with_an_even_number_of_quotes_behind_them(spar
 def test_a_long_junk_line_is_split_in_linear_time(spark):
     junk = spark.range(1).selectExpr("repeat(',x\"', 1000000) AS line")
     assert junk.select(landed_csv.split_fields("line").alias("f")).selectExpr("size(f)").first()[0] == 500_001
+
+
+def test_each_field_is_cut_from_its_line_once(spark, capsys):
+    landed = spark.createDataFrame([("a.csv", 1, landed_csv.STANDARD_HEADER)], "file_name string, line_number int, line string")
+    landed_csv.parse_landed_lines(landed).select("price", "reason").explain()
+    assert 0 < capsys.readouterr().out.count("array_position") <= 2 * len(landed_csv.CSV_STANDARD_COLUMNS)
