@@ -6,14 +6,15 @@ them:
 * order lines by order month, to tell new lines from copies of old ones; only the
   months that arrivals touch are read;
 * which orders each customer and product has, as distinct orders don't add up;
-* each order's shipping figures per customer, from which a country's figures can
-  be taken back when its customers move or are deleted;
+  with a customer's orders, their shipping figures, from which a country's figures
+  can be taken back when its customers move or are deleted;
 * totals per customer, product, month and country, to which new lines are added.
 
 A run writes into a folder of its own, and is recorded only once all of it is
 written. A stopped run leaves nothing that counts, and a run without arrivals is
 not made. The totals are as many as there are customers, products, months and
-countries; ranking them again is all that is done for every row.
+countries; ranking them again is all that is done for every row. The cleaned
+customers and products, which most steps read, are made once a run.
 """
 
 from __future__ import annotations
@@ -35,11 +36,12 @@ from starmart.operators import dimensions as dm
 from starmart.operators import logistics as lo
 from starmart.operators import products as pr
 from starmart.operators import trends as tr
-from starmart.operators.physical import broadcast_if_small, join_small, materialize
+from starmart.operators.physical import broadcast_if_small, join_small, materialize, together
 from starmart.operators.star_joins import customer_countries, lines_with_products
 from starmart.plans.loads import stored_table
 from starmart.plans.publish import CURATED_FACT, collapse_copies, default_root, lines_not_in, publish_table, with_order_month
 from starmart.sources import read_table
+from starmart.sources.schemas import FACT_BUSINESS_COLUMNS
 
 #: The column that tells a reporting table's rows apart, and the measure whose sum is its control total.
 MARTS = {"customer_360": ("customer_key", "total_revenue"), "product_360": ("product_key", "total_revenue"),
@@ -51,9 +53,8 @@ MONEY = DecimalType(38, 2)
 #: What each run adds to, by table; all runs' rows together are the table.
 GROWING = {
     "lines": CURATED_FACT,
-    "customer_orders": "customer_key long, order_number string",
+    "customer_orders": "order_number string, customer_key long, days_to_ship int, units long, known_product boolean",
     "product_orders": "product_key long, order_number string",
-    "shipments": "order_number string, customer_key long, days_to_ship int, units long",
 }
 #: What each run writes whole.
 TOTALS = {
@@ -70,7 +71,8 @@ class History:
 
     def __init__(self, spark: SparkSession, folder: str, root: str, *settings: object):
         self.spark, self.root = spark, root
-        name = hashlib.sha256(repr((folder, *map(str, settings))).encode()).hexdigest()[:16]
+        layout = [*GROWING.items(), *TOTALS.items()]  # a history with other columns isn't gone on from
+        name = hashlib.sha256(repr((folder, *map(str, settings), layout)).encode()).hexdigest()[:16]
         self.place = os.path.join(root, f"mart_history_{name}")
 
     def runs(self) -> list:
@@ -105,6 +107,15 @@ def _added(old: DataFrame, new: DataFrame, key: str, **how) -> DataFrame:
     return old.unionByName(new).groupBy(key).agg(*columns)
 
 
+def customer_orders(lines: DataFrame, products: DataFrame) -> DataFrame:
+    """Per order and customer: the slowest line's days to ship, units, and whether any line's product is known."""
+    known = products.where("product_key IS NOT NULL").select("product_key", F.lit(True).alias("_known")).distinct()
+    return (join_small(lines, known, "product_key", "left", source=products)
+            .groupBy("order_number", "customer_key")
+            .agg(F.max(days_between("order_date", "shipping_date")).alias("days_to_ship"), F.sum("quantity").alias("units"),
+                 (F.count("_known") > 0).alias("known_product")))
+
+
 def _country_sums(shipments: DataFrame, countries: DataFrame, sla_days: int) -> DataFrame:
     """``logistics.country_sums`` of the orders in ``shipments``, by the countries their customers have."""
     orders = (join_small(shipments, countries.where("country IS NOT NULL"), "customer_key", source=countries)
@@ -129,45 +140,52 @@ def take_in(history: History, sales: DataFrame, customers: DataFrame, products:
         df.write.partitionBy(*partitions).parquet(path)
         return spark.read.schema(GROWING.get(table) or TOTALS[table]).parquet(path)
 
-    def new_pairs(df: DataFrame, table: str) -> DataFrame:
-        return _unknown(df.distinct(), before(table)) if runs else df.distinct()
+    def unknown(pairs: DataFrame, known: DataFrame) -> DataFrame:
+        return _unknown(pairs, known.select(pairs.columns)) if runs else pairs
 
-    fresh = lines_not_in(sales, before("lines")) if runs else with_order_month(collapse_copies(sales))
-    lines = write("lines", fresh.hint("rebalance", F.col("order_month")), "order_month")
-    sold = lines_with_products(lines, products)
+    def new_lines() -> DataFrame:
+        # Few lines have copies, so they are only looked for after the shuffle.
+        fresh = lines_not_in(sales, before("lines")) if runs else with_order_month(collapse_copies(sales.repartition(*FACT_BUSINESS_COLUMNS)))
+        return write("lines", fresh.hint("rebalance", F.col("order_month")), "order_month")
 
-    pairs = write("customer_orders", new_pairs(sold.select("customer_key", "order_number"), "customer_orders"))
-    none = F.lit(0).cast("long")
+    lines, customers, products = together(spark, new_lines, lambda: materialize(customers), lambda: materialize(products))
     new_orders = lambda pairs, key, name: pairs.groupBy(key).agg(F.count("*").alias(name))
-    by_customer = sold.groupBy("customer_key").agg(
-        none.alias("total_orders"), F.sum("units_x").alias("units"), F.sum("revenue_x").alias("revenue"), F.sum("profit_x").alias("profit"),
-        F.min("order_date").alias("first_order"), F.max("order_date").alias("last_order"))
-    counted = by_customer.drop("total_orders").join(new_orders(pairs, "customer_key", "total_orders"), "customer_key", "left").fillna(0, ["total_orders"])
-    customer_totals = write("customer_totals", _added(before("customer_totals"), counted, "customer_key", first_order=F.min, last_order=F.max))
+    publish = lambda name, mart: (name, publish_table(mart, name, history.root)[0])
+
+    def publish_customers(orders: DataFrame) -> tuple[str, str]:
+        pairs = unknown(orders.where("known_product").select("customer_key", "order_number"), before("customer_orders").where("known_product"))
+        by_customer = lines_with_products(lines, products).groupBy("customer_key").agg(
+            F.sum("units_x").alias("units"), F.sum("revenue_x").alias("revenue"), F.sum("profit_x").alias("profit"),
+            F.min("order_date").alias("first_order"), F.max("order_date").alias("last_order"))
+        counted = by_customer.join(new_orders(pairs, "customer_key", "total_orders"), "customer_key", "left").fillna(0, ["total_orders"])
+        totals = write("customer_totals", _added(before("customer_totals"), counted, "customer_key", first_order=F.min, last_order=F.max))
+        return publish("customer_360", cu.customer_360_of_totals(totals, customers, as_of))
+
+    def publish_countries(orders: DataFrame) -> tuple[str, str]:
+        countries = write("customers", customer_countries(customers, keep_null_country=True))
+        totals = write("country_totals", _moved_totals(before, orders, countries, sla_days) if runs else _country_sums(orders, countries, sla_days))
+        return publish("logistics_by_country", lo.country_rates(totals))
 
-    pairs = write("product_orders", new_pairs(lines.select("product_key", "order_number"), "product_orders"))
-    by_product = lines.groupBy("product_key").agg(F.sum("quantity").alias("units"), F.sum("sales_amount").alias("revenue"))
-    counted = by_product.join(new_orders(pairs, "product_key", "order_count"), "product_key", "left").fillna(0, ["order_count"])
-    product_totals = write("product_totals", _added(before("product_totals"), counted, "product_key"))
+    def publish_of_orders() -> list[tuple[str, str]]:
+        orders = write("customer_orders", customer_orders(lines, products))
+        return together(spark, lambda: publish_customers(orders), lambda: publish_countries(orders))
 
-    month_totals = write("month_totals", _added(before("month_totals"), tr.monthly_profit(lines, products), "month_start"))
+    def publish_products() -> list[tuple[str, str]]:
+        pairs = write("product_orders", unknown(lines.select("product_key", "order_number").distinct(), before("product_orders")))
+        by_product = lines.groupBy("product_key").agg(F.sum("quantity").alias("units"), F.sum("sales_amount").alias("revenue"))
+        counted = by_product.join(new_orders(pairs, "product_key", "order_count"), "product_key", "left").fillna(0, ["order_count"])
+        totals = write("product_totals", _added(before("product_totals"), counted, "product_key"))
+        return [publish("product_360", pr.product_360_of_totals(totals, products))]
 
-    shipments = write("shipments", lines.groupBy("order_number", "customer_key").agg(
-        F.max(days_between("order_date", "shipping_date")).alias("days_to_ship"), F.sum("quantity").alias("units")))
-    countries = write("customers", customer_countries(customers, keep_null_country=True))
-    country_totals = write("country_totals", _moved_totals(before, shipments, countries, sla_days) if runs else _country_sums(shipments, countries, sla_days))
+    def publish_months() -> list[tuple[str, str]]:
+        totals = write("month_totals", _added(before("month_totals"), tr.monthly_profit(lines, products), "month_start"))
+        return [publish("monthly_trends", tr.growth(totals))]
 
-    marts = {
-        "customer_360": cu.customer_360_of_totals(customer_totals, customers, as_of),
-        "product_360": pr.product_360_of_totals(product_totals, products),
-        "monthly_trends": tr.growth(month_totals),
-        "logistics_by_country": lo.country_rates(country_totals),
-    }
-    history.record(until, folder, {name: publish_table(mart, name, history.root)[0] for name, mart in marts.items()})
+    history.record(until, folder, dict(sum(together(spark, publish_of_orders, publish_products, publish_months), [])))
 
 
-def _moved_totals(before: Callable[[str], DataFrame], shipments: DataFrame, countries: DataFrame, sla_days: int) -> DataFrame:
-    """Country totals after new ``shipments`` and changes of customers' countries.
+def _moved_totals(before: Callable[[str], DataFrame], orders: DataFrame, countries: DataFrame, sla_days: int) -> DataFrame:
+    """Country totals after new ``orders`` and changes of customers' countries.
 
     Only orders with new lines, or of customers who moved, came or went, are
     taken out of the totals as they were and put back as they are.
@@ -176,14 +194,14 @@ def _moved_totals(before: Callable[[str], DataFrame], shipments: DataFrame, coun
     was = countries_before.select("customer_key", F.struct("country").alias("was"))
     now = countries.select("customer_key", F.struct("country").alias("now"))
     changed = materialize(was.join(now, "customer_key", "full").where(~F.col("was").eqNullSafe(F.col("now"))).select("customer_key"))
-    old = before("shipments")
-    touched = materialize(shipments.select("order_number").union(
+    old = before("customer_orders")
+    touched = materialize(orders.select("order_number").union(
         old.join(broadcast_if_small(changed), "customer_key", "left_semi").select("order_number")).distinct())
     of_touched = old.join(broadcast_if_small(touched), "order_number", "left_semi")
     sums = before("country_totals")
     taken = _country_sums(of_touched, countries_before, sla_days)
     taken = taken.select("country", *[(-F.col(name)).alias(name) for name in sums.columns[1:]])
-    changed_sums = taken.unionByName(_country_sums(of_touched.unionByName(shipments), countries, sla_days))
+    changed_sums = taken.unionByName(_country_sums(of_touched.unionByName(orders), countries, sla_days))
     unknown: Column = F.when(F.col("_counted") > 0, F.col("total_units_sold"))
     return _added(sums, changed_sums, "country").where("total_orders > 0").withColumn("total_units_sold", unknown)
 
